@@ -63,3 +63,25 @@ def load_unique_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prediction log with rows sharing a prediction_id collapsed to one."""
     return nulls_for_nan(read_table(spark, data_dir, "prediction_log").drop("input_features")) \
         .dropDuplicates(["prediction_id"])
+
+
+# Reference SQL (DuckDB dialect) for the readings view used by the query checks:
+# one row per reading_id, NaN as NULL in every double column.
+READINGS_CTE_SQL = """
+WITH readings AS (
+  SELECT DISTINCT ON (reading_id) reading_id, "timestamp", vehicle_id, vehicle_type,
+    CASE WHEN isnan(soh) THEN NULL ELSE soh END AS soh,
+    CASE WHEN isnan(voltage) THEN NULL ELSE voltage END AS voltage,
+    CASE WHEN isnan("current") THEN NULL ELSE "current" END AS "current",
+    CASE WHEN isnan(power) THEN NULL ELSE power END AS power,
+    CASE WHEN isnan(temperature) THEN NULL ELSE temperature END AS temperature,
+    CASE WHEN isnan(humidity) THEN NULL ELSE humidity END AS humidity,
+    CASE WHEN isnan(internal_resistance) THEN NULL ELSE internal_resistance END AS internal_resistance,
+    cycle_count,
+    CASE WHEN isnan(depth_of_discharge) THEN NULL ELSE depth_of_discharge END AS depth_of_discharge,
+    CASE WHEN isnan(energy_consumed) THEN NULL ELSE energy_consumed END AS energy_consumed,
+    CASE WHEN isnan(battery_capacity) THEN NULL ELSE battery_capacity END AS battery_capacity,
+    age_days, created_at
+  FROM telemetry
+)
+"""
