@@ -51,8 +51,13 @@ def rate_of_change(readings: DataFrame, cols: list[str] = CHANGE_COLUMNS, period
     return blocks.select("reading_id", "_halo", *outs).filter(~F.col("_halo")).drop("_halo")
 
 
-def lag_features(readings: DataFrame, cols: list[str] = LAG_COLUMNS, lags: list[int] = LAGS) -> DataFrame:
-    """Lagged values, each gap back-filled from the nearest later lagged value of the vehicle."""
+def lag_wide(readings: DataFrame, cols: list[str] = LAG_COLUMNS, lags: list[int] = LAGS) -> DataFrame:
+    """Lagged values as columns ``{c}_lag_{k}``, gaps back-filled within the vehicle.
+
+    value = the raw lag if present, else the nearest later reading's raw lag:
+    that is the first non-null value at or after position ``pos - k`` (or 1),
+    provided it lies within the first ``n - k`` readings.
+    """
     numbered = with_positions(readings.select("reading_id", "vehicle_id", "timestamp", *cols))
     tagged = numbered.select("*", *[F.when(F.col(c).isNotNull(), F.struct(F.col("pos").alias("p"), F.col(c).alias("v")))
                                     .alias(f"_pv_{c}") for c in cols])
@@ -68,13 +73,17 @@ def lag_features(readings: DataFrame, cols: list[str] = LAG_COLUMNS, lags: list[
             src = F.when(F.col("pos") > k, F.lag(f"_pv_{c}_filled", k).over(w)).otherwise(F.col(f"_first_{c}"))
             lagged.append(src.alias(f"_src_{c}_{k}"))
     staged = joined.select("reading_id", "vehicle_id", "n", "_halo", *lagged).filter(~F.col("_halo"))
-    rows = []
-    for c in cols:
-        for k in lags:
-            src = F.col(f"_src_{c}_{k}")
-            rows.append(F.struct(F.lit(c).alias("variable"), F.lit(k).alias("lag"),
-                                 F.when(src["p"] <= F.col("n") - k, src["v"]).alias("value")))
-    out = staged.select("reading_id", "vehicle_id", F.explode(F.array(*rows)).alias("r"))
+    values = [F.when(F.col(f"_src_{c}_{k}")["p"] <= F.col("n") - k, F.col(f"_src_{c}_{k}")["v"]).alias(f"{c}_lag_{k}")
+              for c in cols for k in lags]
+    return staged.select("reading_id", "vehicle_id", *values)
+
+
+def lag_features(readings: DataFrame, cols: list[str] = LAG_COLUMNS, lags: list[int] = LAGS) -> DataFrame:
+    """Long format of ``lag_wide``: one row per reading, variable and lag."""
+    wide = lag_wide(readings, cols, lags)
+    rows = [F.struct(F.lit(c).alias("variable"), F.lit(k).alias("lag"), F.col(f"{c}_lag_{k}").alias("value"))
+            for c in cols for k in lags]
+    out = wide.select("reading_id", "vehicle_id", F.explode(F.array(*rows)).alias("r"))
     return out.select("reading_id", "vehicle_id", "r.variable", "r.lag", "r.value")
 
 

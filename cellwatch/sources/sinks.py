@@ -105,3 +105,9 @@ def write_parquet(spark: SparkSession, df: DataFrame, job: str, out_dir: str | N
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, for any Hadoop file system URI."""
+    fs, target = _hadoop_fs(spark, path)
+    return bool(fs.exists(target))
