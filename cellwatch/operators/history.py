@@ -33,11 +33,12 @@ def cumulative_change(readings: DataFrame, cols: list[str] = CHANGE_COLUMNS) ->
     return joined.select("reading_id", *outs)
 
 
-def rate_of_change(readings: DataFrame, cols: list[str] = CHANGE_COLUMNS, periods: int = 24) -> DataFrame:
+def rate_of_change(readings: DataFrame, cols: list[str] = CHANGE_COLUMNS, periods: int = 24,
+                   block_rows: int = BLOCK_ROWS) -> DataFrame:
     """filled / filled ``periods`` readings earlier - 1 over forward-filled values."""
     numbered = with_positions(readings.select("reading_id", "vehicle_id", "timestamp", *cols))
-    filled = carry_forward(numbered, cols, BLOCK_ROWS)
-    blocks = halo_blocks(filled, periods, BLOCK_ROWS)
+    filled = carry_forward(numbered, cols, block_rows)
+    blocks = halo_blocks(filled, periods, max(block_rows, periods))
     w = block_window()
     outs = []
     for c in cols:
@@ -51,7 +52,8 @@ def rate_of_change(readings: DataFrame, cols: list[str] = CHANGE_COLUMNS, period
     return blocks.select("reading_id", "_halo", *outs).filter(~F.col("_halo")).drop("_halo")
 
 
-def lag_wide(readings: DataFrame, cols: list[str] = LAG_COLUMNS, lags: list[int] = LAGS) -> DataFrame:
+def lag_wide(readings: DataFrame, cols: list[str] = LAG_COLUMNS, lags: list[int] = LAGS,
+             block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Lagged values as columns ``{c}_lag_{k}``, gaps back-filled within the vehicle.
 
     value = the raw lag if present, else the nearest later reading's raw lag:
@@ -61,10 +63,10 @@ def lag_wide(readings: DataFrame, cols: list[str] = LAG_COLUMNS, lags: list[int]
     numbered = with_positions(readings.select("reading_id", "vehicle_id", "timestamp", *cols))
     tagged = numbered.select("*", *[F.when(F.col(c).isNotNull(), F.struct(F.col("pos").alias("p"), F.col(c).alias("v")))
                                     .alias(f"_pv_{c}") for c in cols])
-    filled = carry_backward(tagged, [f"_pv_{c}" for c in cols], BLOCK_ROWS)
+    filled = carry_backward(tagged, [f"_pv_{c}" for c in cols], block_rows)
     first = filled.filter(F.col("pos") == 1).select(
         F.col("vehicle_id").alias("_fv"), *[F.col(f"_pv_{c}_filled").alias(f"_first_{c}") for c in cols])
-    blocks = halo_blocks(filled, max(lags), BLOCK_ROWS)
+    blocks = halo_blocks(filled, max(lags), max(block_rows, max(lags)))
     joined = blocks.join(first, blocks["vehicle_id"] == first["_fv"], "left")
     w = block_window()
     lagged = []
@@ -78,9 +80,10 @@ def lag_wide(readings: DataFrame, cols: list[str] = LAG_COLUMNS, lags: list[int]
     return staged.select("reading_id", "vehicle_id", *values)
 
 
-def lag_features(readings: DataFrame, cols: list[str] = LAG_COLUMNS, lags: list[int] = LAGS) -> DataFrame:
+def lag_features(readings: DataFrame, cols: list[str] = LAG_COLUMNS, lags: list[int] = LAGS,
+                 block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Long format of ``lag_wide``: one row per reading, variable and lag."""
-    wide = lag_wide(readings, cols, lags)
+    wide = lag_wide(readings, cols, lags, block_rows)
     rows = [F.struct(F.lit(c).alias("variable"), F.lit(k).alias("lag"), F.col(f"{c}_lag_{k}").alias("value"))
             for c in cols for k in lags]
     out = wide.select("reading_id", "vehicle_id", F.explode(F.array(*rows)).alias("r"))
@@ -119,9 +122,10 @@ def rolling_wide(numbered: DataFrame, window_days: list[int] = (7, 30), rows_per
     return out
 
 
-def training_sequences(readings: DataFrame, features: list[str] = SEQUENCE_FEATURES, length: int = 24) -> DataFrame:
+def training_sequences(readings: DataFrame, features: list[str] = SEQUENCE_FEATURES, length: int = 24,
+                       block_rows: int = BLOCK_ROWS) -> DataFrame:
     numbered = with_positions(readings.select("reading_id", "vehicle_id", "timestamp", *features))
-    blocks = halo_blocks(numbered, length, max(BLOCK_ROWS, length))
+    blocks = halo_blocks(numbered, length, max(block_rows, length))
     frame = block_window().rowsBetween(-length, -1)
     seq = F.collect_list(F.array(*[F.col(c).cast("double") for c in features])).over(frame)
     out = blocks.select("vehicle_id", "reading_id", F.col("soh").alias("label"), "pos", "_halo", seq.alias("sequence"))
