@@ -21,8 +21,12 @@ def norm_type(c: str | Column = "vehicle_type") -> Column:
 
 
 def round_half_up(c: str | Column, digits: int) -> Column:
-    """Round half away from zero on the decimal value (Spark's ``round``)."""
-    return F.round(col(c), digits)
+    """Round half away from zero on the value as written in decimal.
+
+    The double is first taken to nine decimals, so 95.555 stored as
+    95.55499999999999 still rounds up to 95.56.
+    """
+    return F.round(col(c).cast("decimal(38,9)"), digits).cast("double")
 
 
 def safe_div(num: str | Column, den: str | Column) -> Column:

@@ -48,3 +48,35 @@ def anomaly_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def anomaly_severity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.severity_counts(A.anomaly_feed(_readings(spark, data_dir)))
+
+
+# ---- reference SQL (DuckDB) for the query checks ------------------------------------------
+from cellwatch.sources.tables import READINGS_CTE_SQL as _R  # noqa: E402
+
+SOH_DROP_EVENTS_SQL = _R + """
+, c AS (SELECT *, soh - lag(soh) OVER (PARTITION BY vehicle_id ORDER BY "timestamp", reading_id) AS chg
+        FROM readings)
+SELECT 'Sudden SoH Drop' AS type, reading_id, "timestamp", vehicle_id, chg AS value,
+  CASE WHEN chg < -10 THEN 'High' ELSE 'Medium' END AS severity
+FROM c WHERE chg < -5
+"""
+
+TEMPERATURE_EXTREMES_SQL = _R + """
+SELECT 'Temperature Extreme' AS type, reading_id, "timestamp", vehicle_id, temperature AS value,
+  CASE WHEN abs(temperature) > 50 THEN 'High' ELSE 'Medium' END AS severity
+FROM readings WHERE temperature < -20 OR temperature > 60
+"""
+
+VOLTAGE_ANOMALIES_SQL = _R + """
+, s AS (SELECT vehicle_id, avg(voltage) AS mu, stddev_samp(voltage) AS sd, count(voltage) AS n
+        FROM readings GROUP BY vehicle_id)
+SELECT 'Voltage Anomaly' AS type, reading_id, "timestamp", r.vehicle_id, voltage AS value, 'Medium' AS severity
+FROM readings r JOIN s USING (vehicle_id)
+WHERE s.n >= 2 AND s.sd > 0 AND abs(voltage - s.mu) > 3 * s.sd
+"""
+
+POWER_INCONSISTENCIES_SQL = _R + """
+SELECT 'Power Inconsistency' AS type, reading_id, "timestamp", vehicle_id,
+  abs(power - voltage * "current" / 1000) AS value, 'Low' AS severity
+FROM readings WHERE abs(power - voltage * "current" / 1000) > 10
+"""

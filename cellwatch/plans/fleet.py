@@ -107,3 +107,65 @@ def regional_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def composite_health_score(spark: SparkSession, data_dir: str) -> DataFrame:
     cols = ["vehicle_id", "timestamp", "soh", "temperature", "voltage", "depth_of_discharge"]
     return fleet.composite_health(load_readings(spark, data_dir, cols))
+
+
+# ---- reference SQL (DuckDB) for the query checks ------------------------------------------
+from cellwatch.sources.tables import NORM_TYPE_SQL as _T, SNAPSHOT_CTE_SQL as _S  # noqa: E402
+
+LATEST_SNAPSHOT_SQL = _S + "SELECT * FROM snapshot"
+
+FLEET_HEALTH_BY_TYPE_SQL = _S + f"""
+SELECT {_T} AS vehicle_type, count(*) AS vehicles, avg(soh) AS avg_soh,
+  CAST(count(*) FILTER (WHERE soh > 85) AS BIGINT) AS healthy,
+  CAST(count(*) FILTER (WHERE soh > 80 AND soh <= 85) AS BIGINT) AS warning,
+  CAST(count(*) FILTER (WHERE soh <= 80) AS BIGINT) AS critical,
+  sum(battery_capacity) AS total_capacity
+FROM snapshot GROUP BY 1
+"""
+
+CAPACITY_BY_TYPE_SQL = _S + f"""
+SELECT {_T} AS vehicle_type, avg(battery_capacity) AS avg_capacity, sum(battery_capacity) AS total_capacity,
+  count(*) AS vehicles
+FROM snapshot GROUP BY 1
+"""
+
+BEST_WORST_VEHICLE_SQL = _S + """
+SELECT * FROM (SELECT 'best' AS which, vehicle_id, vehicle_type, soh FROM snapshot WHERE soh IS NOT NULL
+               ORDER BY soh DESC, vehicle_id LIMIT 1)
+UNION ALL
+SELECT * FROM (SELECT 'worst', vehicle_id, vehicle_type, soh FROM snapshot WHERE soh IS NOT NULL
+               ORDER BY soh ASC, vehicle_id LIMIT 1)
+"""
+
+MAINTENANCE_ALERTS_SQL = _S + """
+SELECT vehicle_id, vehicle_type, soh,
+  CASE WHEN soh > 80 THEN 'Warning' ELSE 'Critical' END AS status,
+  CASE WHEN soh > 80 THEN 'SCHEDULE MAINTENANCE' ELSE 'IMMEDIATE MAINTENANCE' END AS action,
+  CASE WHEN soh > 80 THEN 'MEDIUM' ELSE 'HIGH' END AS priority
+FROM snapshot WHERE soh <= 85
+"""
+
+MAINTENANCE_REPORT_SQL = _S + """
+, r AS (SELECT vehicle_id, vehicle_type, soh, concat_ws('; ',
+    CASE WHEN soh <= 80 THEN 'Battery replacement required' WHEN soh <= 85 THEN 'Battery inspection recommended' END,
+    CASE WHEN temperature > 40 THEN 'Cooling system check' WHEN temperature < 0 THEN 'Heating system check' END,
+    CASE WHEN cycle_count > 5000 THEN 'High-cycle maintenance check' END,
+    CASE WHEN age_days > 1000 THEN 'Comprehensive inspection due to age' END) AS recommendations,
+  CASE WHEN soh <= 80 THEN 'High' WHEN soh <= 85 THEN 'Medium' ELSE 'Low' END AS urgency
+  FROM snapshot)
+SELECT * FROM r WHERE recommendations <> ''
+"""
+
+VEHICLE_SUMMARY_WORST_FIRST_SQL = _S + """
+SELECT vehicle_id, vehicle_type, soh, age_days, battery_capacity, cycle_count, temperature,
+  CASE WHEN soh IS NULL THEN NULL WHEN soh > 85 THEN 'Healthy' WHEN soh > 80 THEN 'Warning' ELSE 'Critical' END
+    AS status,
+  row_number() OVER (ORDER BY soh ASC NULLS LAST, vehicle_id) AS position
+FROM snapshot
+"""
+
+POWER_PER_CAPACITY_SQL = _S + """
+SELECT vehicle_id, vehicle_type,
+  CASE WHEN battery_capacity > 0 THEN abs(power) / battery_capacity ELSE 0.0 END AS power_per_capacity
+FROM snapshot
+"""

@@ -144,3 +144,65 @@ def forecast_outlook(spark: SparkSession, data_dir: str, warning: float = 85.0,
 
 
 __all__ = [n for n in dir() if not n.startswith("_")]
+
+
+# ---- reference SQL (DuckDB) for the query checks ------------------------------------------
+_SCORED_SQL = """
+WITH p AS (SELECT DISTINCT ON (prediction_id) * FROM prediction_log),
+ s AS (SELECT prediction_id, vehicle_id, model_name AS model, actual_soh, predicted_soh,
+         actual_soh - predicted_soh AS e FROM p WHERE actual_soh IS NOT NULL)
+"""
+
+REGRESSION_METRICS_SQL = _SCORED_SQL + """
+SELECT model, count(*) AS n, avg(abs(e)) AS mae, avg(e * e) AS mse, sqrt(avg(e * e)) AS rmse,
+  CASE WHEN var_pop(actual_soh) > 0 THEN 1 - sum(e * e) / (var_pop(actual_soh) * count(*))
+       WHEN sum(e * e) = 0 THEN 1.0 ELSE 0.0 END AS r2,
+  100 * avg(CASE WHEN actual_soh <> 0 THEN abs(e / actual_soh) END) AS mape,
+  greatest(0.0, 100 - avg(abs(e))) AS accuracy
+FROM s GROUP BY model
+"""
+
+RESIDUAL_SUMMARY_SQL = _SCORED_SQL + """
+SELECT model, count(*) AS n, avg(e) AS mean_residual, stddev_samp(e) AS std_residual, max(abs(e)) AS max_abs_residual,
+  100.0 * count(*) FILTER (WHERE abs(e) <= 2) / count(*) AS within_2_pct
+FROM s GROUP BY model
+"""
+
+LOGGED_ERROR_PER_VEHICLE_SQL = _SCORED_SQL + """
+SELECT vehicle_id, avg(abs(e)) AS mean_error, max(abs(e)) AS max_error, count(*) AS predictions FROM s GROUP BY vehicle_id
+"""
+
+_LATEST_RUN_SQL = """
+WITH top AS (SELECT max(run_id) AS r FROM model_results),
+ m AS (SELECT DISTINCT ON (model_name) * FROM model_results WHERE run_id = (SELECT r FROM top)
+       ORDER BY model_name, result_id)
+"""
+
+LEADERBOARD_SQL = _LATEST_RUN_SQL + """
+SELECT model_name, test_r2, mae, rmse, accuracy_percentage AS accuracy, accuracy_percentage > 95 AS meets_target,
+  CAST(row_number() OVER (ORDER BY accuracy_percentage DESC, model_name) AS INTEGER) AS rank_accuracy,
+  CAST(row_number() OVER (ORDER BY test_r2 DESC, model_name) AS INTEGER) AS rank_r2,
+  CAST(row_number() OVER (ORDER BY mae ASC, model_name) AS INTEGER) AS rank_mae,
+  CAST(row_number() OVER (ORDER BY rmse ASC, model_name) AS INTEGER) AS rank_rmse
+FROM m
+"""
+
+TOP_FEATURES_SQL = _LATEST_RUN_SQL + """
+, f AS (SELECT model_name, unnest(map_keys(feature_importance)) AS feature,
+          unnest(map_values(feature_importance)) AS importance FROM m),
+ r AS (SELECT *, row_number() OVER (PARTITION BY model_name ORDER BY importance DESC, feature) AS position FROM f)
+SELECT model_name, CAST(position AS INTEGER) AS position, feature, importance FROM r WHERE position <= 10
+"""
+
+DEGRADATION_FORECAST_SQL = """
+WITH p AS (SELECT DISTINCT ON (prediction_id) * FROM prediction_log),
+ q AS (SELECT request_id, vehicle_id, coalesce(model_name, 'XGBoost') AS model, requested_at,
+         coalesce(days_ahead, 30) AS horizon FROM score_requests),
+ a AS (SELECT q.request_id, q.vehicle_id, q.horizon,
+         arg_max(p.predicted_soh, struct_pack(t := p.prediction_timestamp, i := p.prediction_id)) AS p
+       FROM q JOIN p ON p.vehicle_id = q.vehicle_id AND p.model_name = q.model
+                    AND p.prediction_timestamp <= q.requested_at
+       GROUP BY ALL)
+SELECT request_id, vehicle_id, CAST(d AS INTEGER) AS days_ahead, round(greatest(70, p - 0.01 * d), 2) AS predicted_soh
+FROM a, range(1, a.horizon + 1) t(d)
+"""

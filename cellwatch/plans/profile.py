@@ -108,3 +108,78 @@ def zscore_in_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 __all__ = [n for n in dir() if not n.startswith("_")]
+
+
+# ---- reference SQL (DuckDB) for the query checks ------------------------------------------
+from cellwatch.sources.tables import NORM_TYPE_SQL as _T, READINGS_CTE_SQL as _R  # noqa: E402
+
+DATASET_SUMMARY_SQL = _R + """
+SELECT count(*) AS readings, count(DISTINCT vehicle_id) AS vehicles, avg(soh) AS avg_soh, min(soh) AS min_soh,
+  max(soh) AS max_soh, min(age_days) AS min_age_days, max(age_days) AS max_age_days,
+  min("timestamp") AS first_timestamp, max("timestamp") AS last_timestamp,
+  CAST(floor((epoch_us(max("timestamp")) - epoch_us(min("timestamp"))) / 86400e6) AS BIGINT) AS span_days
+FROM readings
+"""
+
+READINGS_PER_TYPE_SQL = _R + f"""
+SELECT {_T} AS vehicle_type, count(*) AS readings, count(DISTINCT vehicle_id) AS vehicles FROM readings GROUP BY 1
+"""
+
+MEAN_SOH_BY_TYPE_SQL = _R + f"""
+SELECT {_T} AS vehicle_type, avg(soh) AS avg_soh, count(*) AS readings FROM readings GROUP BY 1
+"""
+
+DAILY_HEALTH_BY_TYPE_SQL = _R + f"""
+SELECT CAST("timestamp" AS DATE) AS date, {_T} AS vehicle_type, avg(soh) AS avg_soh, count(*) AS readings
+FROM readings GROUP BY 1, 2
+"""
+
+HISTOGRAM_BINS_SQL = _R + """
+, v AS (SELECT temperature AS x FROM readings WHERE temperature IS NOT NULL),
+ b AS (SELECT min(x) AS lo, max(x) AS hi, (max(x) - min(x)) / 30 AS w FROM v),
+ c AS (SELECT CASE WHEN b.hi = b.lo THEN 1 ELSE least(CAST(floor((x - b.lo) / b.w) AS BIGINT) + 1, 30) END AS bin,
+         count(*) AS n FROM v, b GROUP BY 1)
+SELECT CAST(s.bin AS INTEGER) AS bin, b.lo + (s.bin - 1) * b.w AS lower, b.lo + s.bin * b.w AS upper,
+  CAST(coalesce(c.n, 0) AS BIGINT) AS count
+FROM range(1, 31) s(bin) CROSS JOIN b LEFT JOIN c ON c.bin = s.bin
+"""
+
+TIME_FEATURES_SQL = _R + """
+SELECT reading_id, CAST(hour("timestamp") AS INTEGER) AS hour, CAST(isodow("timestamp") - 1 AS INTEGER) AS day_of_week,
+  CAST(month("timestamp") AS INTEGER) AS month, CAST(floor((month("timestamp") % 12) / 3) AS INTEGER) AS season,
+  sin(2 * pi() * hour("timestamp") / 24) AS hour_sin, cos(2 * pi() * hour("timestamp") / 24) AS hour_cos,
+  sin(2 * pi() * (isodow("timestamp") - 1) / 7) AS day_sin, cos(2 * pi() * (isodow("timestamp") - 1) / 7) AS day_cos
+FROM readings
+"""
+
+STRESS_FLAGS_SQL = _R + """
+SELECT reading_id,
+  CASE WHEN energy_consumed > 0 THEN power / energy_consumed ELSE 0.0 END AS energy_efficiency,
+  CASE WHEN temperature < 0 OR temperature > 40 THEN 1 ELSE 0 END AS temp_stress,
+  CASE WHEN depth_of_discharge > 0.8 THEN 1 ELSE 0 END AS cycle_stress
+FROM readings
+"""
+
+INTERACTION_FEATURES_SQL = _R + """
+SELECT reading_id, temperature * power AS temp_power_interaction,
+  CAST(age_days AS DOUBLE) * cycle_count AS age_cycle_interaction,
+  depth_of_discharge * temperature AS dod_temp_interaction,
+  CASE WHEN voltage > 0 THEN internal_resistance / voltage ELSE 0.0 END AS resistance_voltage_ratio,
+  CASE WHEN voltage > 0 AND "current" IS NULL THEN NULL
+       WHEN voltage > 0 AND "current" <> 0 THEN power / (voltage * abs("current")) ELSE 0.0 END AS power_efficiency
+FROM readings
+"""
+
+ZSCORE_IN_TYPE_SQL = _R + f"""
+, t AS (SELECT *, {_T} AS ty FROM readings),
+ s AS (SELECT ty, avg(battery_capacity) AS mb, stddev_samp(battery_capacity) AS sb, avg(cycle_count) AS mc,
+         stddev_samp(cycle_count) AS sc, avg(age_days) AS ma, stddev_samp(age_days) AS sa FROM t GROUP BY ty)
+SELECT reading_id,
+  CASE WHEN battery_capacity IS NULL THEN NULL WHEN sb IS NULL OR sb = 0 THEN 0.0 ELSE (battery_capacity - mb) / sb END
+    AS battery_capacity_zscore,
+  CASE WHEN cycle_count IS NULL THEN NULL WHEN sc IS NULL OR sc = 0 THEN 0.0 ELSE (cycle_count - mc) / sc END
+    AS cycle_count_zscore,
+  CASE WHEN age_days IS NULL THEN NULL WHEN sa IS NULL OR sa = 0 THEN 0.0 ELSE (age_days - ma) / sa END
+    AS age_days_zscore
+FROM t JOIN s ON t.ty IS NOT DISTINCT FROM s.ty
+"""

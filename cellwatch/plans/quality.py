@@ -76,3 +76,31 @@ def telemetry_clean(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in ("F", "Q", "DataFrame", "SparkSession")]
+
+
+# ---- reference SQL (DuckDB) for the query checks ------------------------------------------
+from cellwatch.sources.tables import READINGS_CTE_SQL as _R  # noqa: E402
+
+DUPLICATE_COUNT_SQL = """
+WITH r AS (SELECT DISTINCT ON (reading_id) * FROM telemetry),
+ g AS (SELECT count(*) AS c FROM r GROUP BY "timestamp", vehicle_id, vehicle_type, soh, voltage, "current", power,
+         temperature, humidity, internal_resistance, cycle_count, depth_of_discharge, energy_consumed,
+         battery_capacity, age_days)
+SELECT CAST(sum(c) AS BIGINT) AS total_rows, count(*) AS distinct_rows, CAST(sum(c) - count(*) AS BIGINT) AS duplicate_rows,
+  100.0 * (sum(c) - count(*)) / sum(c) AS duplicate_percentage
+FROM g
+"""
+
+TIME_GAP_COUNT_SQL = _R + """
+, i AS (SELECT vehicle_id, (epoch_us("timestamp") - epoch_us(lag("timestamp") OVER
+          (PARTITION BY vehicle_id ORDER BY "timestamp", reading_id))) / 1e6 AS iv FROM readings),
+ m AS (SELECT vehicle_id, count(*) AS readings, count(iv) AS intervals, quantile_cont(iv, 0.5) AS med
+       FROM i GROUP BY vehicle_id)
+SELECT m.vehicle_id, m.readings, m.intervals, m.med AS median_interval_seconds,
+  CAST(count(*) FILTER (WHERE i.iv > 2 * m.med) AS BIGINT) AS gaps
+FROM m JOIN i USING (vehicle_id) GROUP BY ALL
+"""
+
+CLAMP_SOH_SQL = _R + """
+SELECT reading_id, CASE WHEN soh IS NULL THEN NULL ELSE least(greatest(soh, 70), 100) END AS soh FROM readings
+"""

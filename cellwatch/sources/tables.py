@@ -85,3 +85,19 @@ WITH readings AS (
   FROM telemetry
 )
 """
+
+# DuckDB expression equal to ``norm_type``: trim white space, lower-case.
+NORM_TYPE_SQL = "lower(trim(vehicle_type, chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)))"
+
+# Reference SQL view of the latest per-vehicle snapshot over ``readings``.
+SNAPSHOT_CTE_SQL = READINGS_CTE_SQL + """
+, snapshot AS (
+  SELECT vehicle_id, max("timestamp") AS "timestamp",
+""" + ",\n".join(
+    f"    arg_max({c}, struct_pack(t := \"timestamp\", r := reading_id)) FILTER (WHERE {c} IS NOT NULL) AS {c}"
+    for c in ["vehicle_type", "soh", "voltage", '"current"', "power", "temperature", "humidity",
+              "internal_resistance", "cycle_count", "depth_of_discharge", "energy_consumed", "battery_capacity",
+              "age_days"]) + """
+  FROM readings GROUP BY vehicle_id
+)
+"""
