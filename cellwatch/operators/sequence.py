@@ -49,10 +49,21 @@ def with_previous(df: DataFrame, cols: list[str], key: str = KEY, prefix: str =
     return (joined.select(*df.columns, *[filled[c].alias(prefix + c) for c in cols]))
 
 
-def with_positions(df: DataFrame, key: str = KEY, name: str = "pos") -> DataFrame:
-    """Add ``pos`` (1..n in event order) and ``n`` (readings of the vehicle)."""
+def with_positions(df: DataFrame, key: str = KEY, name: str = "pos", materialize: bool = True) -> DataFrame:
+    """Add ``pos`` (1..n in event order) and ``n`` (readings of the vehicle).
+
+    The numbered table feeds several windows, carries and joins downstream, so by
+    default it is checkpointed to the shared folder once: later stages read it
+    instead of repeating the deduplication and numbering, and a lost executor
+    does not send the lineage back to the raw scan.
+    """
     out = positions(df.withColumn("_b", hour_index(TS)), [key], _order(), name)
-    return out.withColumnRenamed("_n", "n").drop("_b")
+    out = out.withColumnRenamed("_n", "n").drop("_b")
+    if materialize:
+        from cellwatch.session import shared_dir
+        shared_dir(df.sparkSession)
+        out = out.checkpoint(eager=True)
+    return out
 
 
 def halo_blocks(numbered: DataFrame, lookback: int, block_rows: int, key: str = KEY,
@@ -63,14 +74,15 @@ def halo_blocks(numbered: DataFrame, lookback: int, block_rows: int, key: str =
     """
     if block_rows < lookback:
         raise ValueError("block_rows must be at least lookback")
-    blk = F.floor((F.col(pos) - 1) / block_rows)
-    base = numbered.withColumn("_blk", blk.cast("long")).withColumn("_halo", F.lit(False))
+    blk = F.floor((F.col(pos) - 1) / block_rows).cast("long")
+    own = F.struct(blk.alias("_blk"), F.lit(False).alias("_halo"))
     if lookback == 0:
-        return base
-    offset = (F.col(pos) - 1) - F.col("_blk") * block_rows
-    halo = (base.filter(offset >= block_rows - lookback)
-            .withColumn("_blk", F.col("_blk") + 1).withColumn("_halo", F.lit(True)))
-    return base.unionByName(halo)
+        return numbered.select("*", own.alias("_c")).select(*numbered.columns, "_c._blk", "_c._halo")
+    offset = (F.col(pos) - 1) - blk * block_rows
+    copy = F.when(offset >= block_rows - lookback, F.struct((blk + 1).alias("_blk"), F.lit(True).alias("_halo")))
+    # One pass over the input emits each row once, plus its copy for the next block.
+    out = numbered.select("*", F.explode(F.array_compact(F.array(own, copy))).alias("_c"))
+    return out.select(*numbered.columns, "_c._blk", "_c._halo")
 
 
 def block_window(key: str = KEY, pos: str = "pos"):
@@ -88,11 +100,14 @@ def _carry(numbered: DataFrame, cols: list[str], block_rows: int, key: str, pos:
         across = Window.partitionBy(key).orderBy("_cblk").rowsBetween(Window.unboundedPreceding, -1)
         carried = [F.last(F.col(f"_s_{c}"), ignorenulls=True).over(across).alias(f"_c_{c}") for c in cols]
     else:
-        frame = Window.partitionBy(key, "_cblk").orderBy(pos).rowsBetween(0, Window.unboundedFollowing)
-        inner = [F.first(F.col(c), ignorenulls=True).over(frame).alias(f"_in_{c}") for c in cols]
+        # Frames ending at "unbounded following" are re-aggregated row by row; a running
+        # frame over the reversed order gives the same values incrementally.
+        frame = Window.partitionBy(key, "_cblk").orderBy(F.col(pos).desc()).rowsBetween(
+            Window.unboundedPreceding, 0)
+        inner = [F.last(F.col(c), ignorenulls=True).over(frame).alias(f"_in_{c}") for c in cols]
         summary = [F.min_by(F.col(c), F.when(F.col(c).isNotNull(), F.col(pos))).alias(f"_s_{c}") for c in cols]
-        across = Window.partitionBy(key).orderBy("_cblk").rowsBetween(1, Window.unboundedFollowing)
-        carried = [F.first(F.col(f"_s_{c}"), ignorenulls=True).over(across).alias(f"_c_{c}") for c in cols]
+        across = Window.partitionBy(key).orderBy(F.col("_cblk").desc()).rowsBetween(Window.unboundedPreceding, -1)
+        carried = [F.last(F.col(f"_s_{c}"), ignorenulls=True).over(across).alias(f"_c_{c}") for c in cols]
     x = x.select("*", *inner)
     blocks = x.groupBy(key, "_cblk").agg(*summary)
     carry = blocks.select(F.col(key).alias("_ck"), F.col("_cblk").alias("_cb"), *carried)
