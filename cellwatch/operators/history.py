@@ -34,10 +34,14 @@ def cumulative_change(readings: DataFrame, cols: list[str] = CHANGE_COLUMNS) ->
 
 
 def rate_of_change(readings: DataFrame, cols: list[str] = CHANGE_COLUMNS, periods: int = 24,
-                   block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """filled / filled ``periods`` readings earlier - 1 over forward-filled values."""
-    numbered = with_positions(readings.select("reading_id", "vehicle_id", "timestamp", *cols))
-    filled = carry_forward(numbered, cols, block_rows)
+                   block_rows: int = BLOCK_ROWS, numbered: DataFrame | None = None) -> DataFrame:
+    """filled / filled ``periods`` readings earlier - 1 over forward-filled values.
+
+    ``numbered`` may pass readings already numbered by ``with_positions``.
+    """
+    if numbered is None:
+        numbered = with_positions(readings.select("reading_id", "vehicle_id", "timestamp", *cols))
+    filled = carry_forward(numbered.select("reading_id", "vehicle_id", "pos", "n", *cols), cols, block_rows)
     blocks = halo_blocks(filled, periods, max(block_rows, periods))
     w = block_window()
     outs = []
@@ -53,15 +57,16 @@ def rate_of_change(readings: DataFrame, cols: list[str] = CHANGE_COLUMNS, period
 
 
 def lag_wide(readings: DataFrame, cols: list[str] = LAG_COLUMNS, lags: list[int] = LAGS,
-             block_rows: int = BLOCK_ROWS) -> DataFrame:
+             block_rows: int = BLOCK_ROWS, numbered: DataFrame | None = None) -> DataFrame:
     """Lagged values as columns ``{c}_lag_{k}``, gaps back-filled within the vehicle.
 
     value = the raw lag if present, else the nearest later reading's raw lag:
     that is the first non-null value at or after position ``pos - k`` (or 1),
     provided it lies within the first ``n - k`` readings.
     """
-    numbered = with_positions(readings.select("reading_id", "vehicle_id", "timestamp", *cols))
-    tagged = numbered.select("*", *[F.when(F.col(c).isNotNull(), F.struct(F.col("pos").alias("p"), F.col(c).alias("v")))
+    if numbered is None:
+        numbered = with_positions(readings.select("reading_id", "vehicle_id", "timestamp", *cols))
+    tagged = numbered.select("reading_id", "vehicle_id", "pos", "n", *[F.when(F.col(c).isNotNull(), F.struct(F.col("pos").alias("p"), F.col(c).alias("v")))
                                     .alias(f"_pv_{c}") for c in cols])
     filled = carry_backward(tagged, [f"_pv_{c}" for c in cols], block_rows)
     first = filled.filter(F.col("pos") == 1).select(

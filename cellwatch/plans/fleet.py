@@ -12,7 +12,14 @@ from cellwatch.sources.tables import load_readings, load_telemetry, read_table
 
 
 def _snapshot(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
-    return latest_snapshot(filter_readings(load_telemetry(spark, data_dir), **filters))
+    """Snapshot of the readings passing the fleet filter.
+
+    The filter runs on the stored values, before NaN becomes null, so its range
+    tests reach the Parquet scan; a NaN fails a range test just as a null does.
+    """
+    from cellwatch.sources.tables import nulls_for_nan
+    raw = read_table(spark, data_dir, "telemetry")
+    return latest_snapshot(nulls_for_nan(filter_readings(raw, **filters)))
 
 
 def latest_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,14 @@ def _registry(spark, data_dir):
 
 
 def _scored(spark, data_dir):
-    return E.scored(load_unique_predictions(spark, data_dir))
+    """Unique predictions with a measured soh.
+
+    The null test runs before the deduplication (copies are identical), so it is
+    pushed into the Parquet scan.
+    """
+    from cellwatch.sources.tables import nulls_for_nan
+    log = read_table(spark, data_dir, "prediction_log").drop("input_features").filter(F.col("actual_soh").isNotNull())
+    return E.scored(nulls_for_nan(log).dropDuplicates(["prediction_id"]))
 
 
 def active_models(spark: SparkSession, data_dir: str) -> DataFrame:
