@@ -117,7 +117,7 @@ def composite_health_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---- reference SQL (DuckDB) for the query checks ------------------------------------------
-from cellwatch.sources.tables import NORM_TYPE_SQL as _T, SNAPSHOT_CTE_SQL as _S  # noqa: E402
+from cellwatch.sources.tables import NORM_TYPE_SQL as _T, READINGS_CTE_SQL as _R, SNAPSHOT_CTE_SQL as _S  # noqa: E402
 
 LATEST_SNAPSHOT_SQL = _S + "SELECT * FROM snapshot"
 
@@ -176,3 +176,89 @@ SELECT vehicle_id, vehicle_type,
   CASE WHEN battery_capacity > 0 THEN abs(power) / battery_capacity ELSE 0.0 END AS power_per_capacity
 FROM snapshot
 """
+
+_RND = "CAST(round(CAST({} AS DECIMAL(38, 9)), 2) AS DOUBLE)"
+
+FLEET_KPIS_SQL = _S + """
+, k AS (SELECT count(*) AS vehicles, avg(soh) AS avg_soh,
+          CAST(count(*) FILTER (WHERE soh > 85) AS BIGINT) AS healthy,
+          CAST(count(*) FILTER (WHERE soh > 80 AND soh <= 85) AS BIGINT) AS warning,
+          CAST(count(*) FILTER (WHERE soh <= 80) AS BIGINT) AS critical,
+          avg(age_days) AS avg_age_days, sum(battery_capacity) AS total_capacity FROM snapshot)
+SELECT vehicles, avg_soh, healthy, warning, critical,
+  CASE WHEN vehicles > 0 THEN 100.0 * healthy / vehicles ELSE 0.0 END AS healthy_share,
+  warning + critical AS active_alerts, avg_age_days, total_capacity,
+  (SELECT avg(temperature) FROM readings) AS avg_temperature
+FROM k
+"""
+
+PERFORMANCE_BY_TYPE_SQL = _S + f"""
+SELECT {_T} AS vehicle_type, {_RND.format('avg(soh)')} AS avg_soh, {_RND.format('min(soh)')} AS min_soh,
+  {_RND.format('max(soh)')} AS max_soh, {_RND.format('stddev_samp(soh)')} AS std_soh,
+  {_RND.format('avg(age_days)')} AS avg_age_days, {_RND.format('avg(cycle_count)')} AS avg_cycle_count,
+  {_RND.format('avg(battery_capacity)')} AS avg_capacity, count(*) AS vehicles
+FROM snapshot GROUP BY 1
+"""
+
+TYPE_SCORECARD_SQL = _S + f"""
+, g AS (SELECT {_T} AS vehicle_type, {_RND.format('avg(soh)')} AS avg_soh, {_RND.format('stddev_samp(soh)')} AS std_soh,
+          {_RND.format('avg(age_days)')} AS avg_age_days, {_RND.format('avg(cycle_count)')} AS avg_cycle_count,
+          {_RND.format('avg(battery_capacity)')} AS avg_capacity, {_RND.format('avg(temperature)')} AS avg_temperature,
+          count(*) AS vehicles FROM snapshot GROUP BY 1),
+ s AS (SELECT *, CASE WHEN std_soh IS NOT NULL THEN avg_soh END AS health_score, 100 - std_soh AS reliability_score
+       FROM g)
+SELECT *, (health_score + reliability_score) / 2 AS overall_score,
+  CAST(row_number() OVER (ORDER BY (health_score + reliability_score) / 2 DESC NULLS LAST, vehicle_type NULLS LAST)
+       AS INTEGER) AS rank
+FROM s
+"""
+
+BENCHMARK_GAPS_SQL = _S + f"""
+, p AS (SELECT {_T} AS vehicle_type, avg(soh) AS performance FROM snapshot GROUP BY 1),
+ t AS (SELECT 'Target SoH' AS benchmark, 90.0 AS target UNION ALL SELECT 'Warning Threshold', 85.0
+       UNION ALL SELECT 'Critical Threshold', 80.0 UNION ALL SELECT 'Fleet Average', (SELECT avg(soh) FROM snapshot))
+SELECT vehicle_type, benchmark, performance, CAST(target AS DOUBLE) AS target, performance - target AS gap FROM p, t
+"""
+
+HEALTH_BY_TYPE_AND_AGE_SQL = _S + f"""
+, s AS (SELECT * FROM snapshot WHERE age_days IS NOT NULL),
+ b AS (SELECT min(age_days) AS lo, max(age_days) AS hi FROM s),
+ x AS (SELECT {_T} AS vehicle_type, soh, CASE WHEN lo = hi THEN 3
+         WHEN age_days <= lo + (hi - lo) / 5.0 * 1 THEN 1 WHEN age_days <= lo + (hi - lo) / 5.0 * 2 THEN 2
+         WHEN age_days <= lo + (hi - lo) / 5.0 * 3 THEN 3 WHEN age_days <= lo + (hi - lo) / 5.0 * 4 THEN 4 ELSE 5 END AS band
+       FROM s, b)
+SELECT vehicle_type, avg(soh) FILTER (WHERE band = 1) AS very_new, avg(soh) FILTER (WHERE band = 2) AS new,
+  avg(soh) FILTER (WHERE band = 3) AS medium, avg(soh) FILTER (WHERE band = 4) AS old,
+  avg(soh) FILTER (WHERE band = 5) AS very_old
+FROM x GROUP BY 1
+"""
+
+REGIONAL_SUMMARY_SQL = _S + f"""
+SELECT region, {_RND.format('avg(soh)')} AS avg_soh, count(*) AS vehicles,
+  {_RND.format('avg(temperature)')} AS avg_temperature
+FROM snapshot JOIN vehicle_regions USING (vehicle_id) GROUP BY region
+"""
+
+MAINTENANCE_WORKLOAD_SQL = MAINTENANCE_REPORT_SQL.replace("SELECT * FROM r WHERE recommendations <> ''", f"""
+, w AS (SELECT * FROM r WHERE recommendations <> ''),
+ g AS (SELECT {_T} AS vehicle_type, urgency FROM w)
+SELECT vehicle_type, CAST(count(*) FILTER (WHERE urgency = 'High') AS BIGINT) AS high,
+  CAST(count(*) FILTER (WHERE urgency = 'Medium') AS BIGINT) AS medium,
+  CAST(count(*) FILTER (WHERE urgency = 'Low') AS BIGINT) AS low, count(*) AS total
+FROM g GROUP BY 1
+UNION ALL
+SELECT 'all', CAST(count(*) FILTER (WHERE urgency = 'High') AS BIGINT),
+  CAST(count(*) FILTER (WHERE urgency = 'Medium') AS BIGINT), CAST(count(*) FILTER (WHERE urgency = 'Low') AS BIGINT),
+  count(*)
+FROM g
+""")
+
+COMPOSITE_HEALTH_SCORE_SQL = _R.replace("WITH readings AS", "WITH readings AS", 1) + """
+, g AS (SELECT vehicle_id,
+          arg_max(soh, struct_pack(t := "timestamp", r := reading_id)) FILTER (WHERE soh IS NOT NULL) AS current_soh,
+          100 - least(100, 2 * abs(avg(temperature) - 25)) AS temperature_score,
+          100 - 100 * CASE WHEN avg(voltage) <> 0 THEN stddev_samp(voltage) / avg(voltage) END AS stability_score,
+          100 - 50 * avg(depth_of_discharge) AS cycle_score
+        FROM readings GROUP BY vehicle_id)
+SELECT *, 0.4 * current_soh + 0.2 * temperature_score + 0.2 * stability_score + 0.2 * cycle_score AS overall_score FROM g
+"""

@@ -145,3 +145,72 @@ SELECT vehicle_id, 'tail', CAST(t AS INTEGER), reading_id, "timestamp", soh FROM
 TRAINING_SEQUENCES_COUNT_SQL = _R + """
 SELECT vehicle_id, count(*) - 24 AS sequences FROM readings GROUP BY vehicle_id HAVING count(*) > 24
 """
+
+from cellwatch.sources.tables import CLEAN_CTE_SQL as _C  # noqa: E402
+
+HOLDOUT_SPLIT_SQL = _C + """
+, p AS (SELECT reading_id, vehicle_id,
+          row_number() OVER (PARTITION BY vehicle_id ORDER BY "timestamp", reading_id) AS position,
+          count(*) OVER (PARTITION BY vehicle_id) AS n
+        FROM clean WHERE soh IS NOT NULL)
+SELECT reading_id, vehicle_id, position, CASE WHEN position > n - ceil(n * 0.2) THEN 'test' ELSE 'train' END AS split
+FROM p
+"""
+
+DEGRADATION_METRICS_SQL = _C + """
+, p AS (SELECT *, row_number() OVER (PARTITION BY vehicle_id ORDER BY "timestamp", reading_id) AS pos
+        FROM clean WHERE soh IS NOT NULL),
+ g AS (SELECT vehicle_id,
+         arg_max(vehicle_type, struct_pack(t := "timestamp", r := reading_id)) FILTER (WHERE vehicle_type IS NOT NULL)
+           AS vehicle_type,
+         arg_min(soh, struct_pack(t := "timestamp", r := reading_id)) AS first_soh,
+         arg_max(soh, struct_pack(t := "timestamp", r := reading_id)) AS last_soh,
+         CAST(floor((epoch_us(max("timestamp")) - epoch_us(min("timestamp"))) / 86400e6) AS BIGINT) AS span_days,
+         regr_slope(soh, pos) AS slope, count(*) AS n
+       FROM p GROUP BY vehicle_id HAVING count(*) >= 2),
+ r AS (SELECT *, first_soh - last_soh AS soh_loss,
+         CASE WHEN span_days = 0 THEN 0.0 ELSE (first_soh - last_soh) / span_days * 365 END AS annual_rate FROM g)
+SELECT vehicle_id, vehicle_type, CAST(round(CAST(first_soh AS DECIMAL(38, 9)), 2) AS DOUBLE) AS first_soh,
+  CAST(round(CAST(last_soh AS DECIMAL(38, 9)), 2) AS DOUBLE) AS last_soh,
+  CAST(round(CAST(soh_loss AS DECIMAL(38, 9)), 2) AS DOUBLE) AS soh_loss, span_days,
+  CAST(round(CAST(annual_rate AS DECIMAL(38, 9)), 2) AS DOUBLE) AS annual_rate,
+  CAST(round(CAST(slope AS DECIMAL(38, 9)), 4) AS DOUBLE) AS slope,
+  CASE WHEN annual_rate > 0 THEN CAST(round(CAST((last_soh - 80) / annual_rate AS DECIMAL(38, 9)), 1) AS DOUBLE) END
+    AS remaining_years,
+  NOT (annual_rate > 0) AS unbounded,
+  CASE WHEN last_soh >= 95 THEN 'Excellent' WHEN last_soh >= 90 THEN 'Good' WHEN last_soh >= 85 THEN 'Fair'
+       WHEN last_soh >= 80 THEN 'Poor' ELSE 'Critical' END AS health_status
+FROM r
+"""
+
+ANNUAL_DEGRADATION_RATE_SQL = _C + """
+, g AS (SELECT vehicle_id,
+          arg_min(vehicle_type, struct_pack(t := "timestamp", r := reading_id)) FILTER (WHERE vehicle_type IS NOT NULL)
+            AS vehicle_type,
+          arg_min(soh, struct_pack(t := "timestamp", r := reading_id)) AS f,
+          arg_max(soh, struct_pack(t := "timestamp", r := reading_id)) AS l,
+          floor((epoch_us(max("timestamp")) - epoch_us(min("timestamp"))) / 86400e6) AS span, count(*) AS n
+        FROM clean WHERE soh IS NOT NULL GROUP BY vehicle_id)
+SELECT vehicle_id, vehicle_type, (f - l) / span * 365 AS annual_rate FROM g WHERE n >= 2 AND span >= 1
+"""
+
+HOURLY_RESAMPLE_SQL = _C + """
+, h AS (SELECT *, date_trunc('hour', "timestamp") AS bucket_start FROM clean),
+ a AS (SELECT vehicle_id, bucket_start, count(*) AS readings, avg(soh) AS soh, avg(voltage) AS voltage,
+         avg("current") AS "current", avg(power) AS power, avg(temperature) AS temperature, avg(humidity) AS humidity,
+         avg(internal_resistance) AS internal_resistance, avg(depth_of_discharge) AS depth_of_discharge,
+         coalesce(sum(energy_consumed), 0.0) AS energy_consumed,
+         arg_max(cycle_count, struct_pack(t := "timestamp", r := reading_id)) FILTER (WHERE cycle_count IS NOT NULL)
+           AS cycle_count,
+         arg_max(age_days, struct_pack(t := "timestamp", r := reading_id)) FILTER (WHERE age_days IS NOT NULL)
+           AS age_days,
+         arg_min(battery_capacity, struct_pack(t := "timestamp", r := reading_id))
+           FILTER (WHERE battery_capacity IS NOT NULL) AS battery_capacity
+       FROM h GROUP BY vehicle_id, bucket_start),
+ s AS (SELECT vehicle_id, unnest(generate_series(min(bucket_start), max(bucket_start), INTERVAL 1 HOUR)) AS bucket_start
+       FROM a GROUP BY vehicle_id)
+SELECT s.vehicle_id, s.bucket_start, CAST(coalesce(a.readings, 0) AS BIGINT) AS readings, a.soh, a.voltage, a."current",
+  a.power, a.temperature, a.humidity, a.internal_resistance, a.depth_of_discharge,
+  coalesce(a.energy_consumed, 0.0) AS energy_consumed, a.cycle_count, a.age_days, a.battery_capacity
+FROM s LEFT JOIN a USING (vehicle_id, bucket_start)
+"""

@@ -213,3 +213,124 @@ WITH p AS (SELECT DISTINCT ON (prediction_id) * FROM prediction_log),
 SELECT request_id, vehicle_id, CAST(d AS INTEGER) AS days_ahead, round(greatest(70, p - 0.01 * d), 2) AS predicted_soh
 FROM a, range(1, a.horizon + 1) t(d)
 """
+
+_BANDED_SQL = DEGRADATION_FORECAST_SQL.split("SELECT request_id, vehicle_id, CAST(d AS INTEGER)")[0].replace(
+    "SELECT q.request_id, q.vehicle_id, q.horizon,", "SELECT q.request_id, q.vehicle_id, q.horizon, q.requested_at,")
+
+BANDED_FORECAST_SQL = _BANDED_SQL + """
+, d AS (SELECT request_id, CAST(day AS INTEGER) AS day, CAST(requested_at AS DATE) + CAST(day AS INTEGER) AS date,
+          greatest(70, p - 0.01 * day) AS soh FROM a, range(0, a.horizon + 1) t(day))
+SELECT request_id, day, date, soh, greatest(70, soh - 2) AS lower, least(100, soh + 2) AS upper FROM d
+"""
+
+FORECAST_OUTLOOK_SQL = _BANDED_SQL + """
+, o AS (SELECT request_id, horizon, greatest(70, p) AS start_soh, greatest(70, p - 0.01 * horizon) AS end_soh FROM a),
+ l AS (SELECT *, start_soh - end_soh AS total_loss,
+         CASE WHEN horizon = 0 THEN 0.0 ELSE (start_soh - end_soh) / horizon END AS daily_loss FROM o)
+SELECT request_id, start_soh, end_soh, total_loss, daily_loss,
+  CASE WHEN daily_loss > 0 THEN greatest(0, (start_soh - 85) / daily_loss) END AS days_to_warning,
+  NOT (daily_loss > 0) AS unbounded,
+  CASE WHEN end_soh < 80 THEN 'Critical' WHEN end_soh < 85 THEN 'Warning' ELSE 'Healthy' END AS advice
+FROM l
+"""
+
+BEST_MODELS_SQL = _LATEST_RUN_SQL + """
+SELECT arg_min(model_name, struct_pack(a := -accuracy_percentage, n := model_name)) AS best_by_accuracy,
+  arg_min(model_name, struct_pack(a := -test_r2, n := model_name)) AS best_by_r2,
+  arg_min(model_name, struct_pack(a := mae, n := model_name)) AS best_by_mae,
+  CAST(count(*) FILTER (WHERE accuracy_percentage > 95) AS BIGINT) AS models_above_target,
+  avg(accuracy_percentage) AS mean_accuracy
+FROM m
+"""
+
+OVERFITTING_CHECK_SQL = _LATEST_RUN_SQL + """
+SELECT model_name, train_r2, test_r2, train_r2 - test_r2 AS gap, train_r2 - test_r2 > 0.1 AS overfitting FROM m
+"""
+
+NORMALISED_SCORES_SQL = _LATEST_RUN_SQL + """
+SELECT model_name, accuracy_percentage AS accuracy_score, 100 * test_r2 AS r2_score,
+  100 - 100 * mae / nullif(max(mae) OVER (), 0) AS mae_score, 100 - 100 * rmse / nullif(max(rmse) OVER (), 0) AS rmse_score
+FROM m
+"""
+
+MODEL_RECOMMENDATION_SQL = _LATEST_RUN_SQL + """
+, s AS (SELECT model_name,
+          0.4 * least(100, accuracy_percentage) + 0.3 * 100 * test_r2 + 0.3 * greatest(0, 100 - 10 * mae) AS performance,
+          CASE model_name WHEN 'Random Forest' THEN 85.0 WHEN 'XGBoost' THEN 90.0 WHEN 'LSTM' THEN 70.0 ELSE 75.0 END
+            AS practical FROM m),
+ o AS (SELECT *, 0.7 * performance + 0.3 * practical AS overall FROM s)
+SELECT *, CAST(row_number() OVER (ORDER BY overall DESC, model_name) AS INTEGER) AS rank,
+  row_number() OVER (ORDER BY overall DESC, model_name) = 1 AS recommended
+FROM o
+"""
+
+_TOP_SQL = _LATEST_RUN_SQL + """
+, f AS (SELECT model_name, unnest(map_keys(feature_importance)) AS feature,
+          unnest(map_values(feature_importance)) AS importance FROM m),
+ r AS (SELECT *, row_number() OVER (PARTITION BY model_name ORDER BY importance DESC, feature) AS position FROM f),
+ tops AS (SELECT * FROM r WHERE position <= 10),
+ mi AS (SELECT count(*) AS k FROM m WHERE cardinality(feature_importance) > 0),
+ common AS (SELECT feature, avg(importance) AS mean_importance FROM tops GROUP BY feature
+            HAVING count(DISTINCT model_name) = (SELECT k FROM mi))
+"""
+
+COMMON_TOP_FEATURES_SQL = _TOP_SQL + "SELECT * FROM common"
+
+IMPORTANCE_RANK_SQL = _TOP_SQL + """
+, ranked AS (SELECT model_name, feature, importance,
+               CAST(rank() OVER (PARTITION BY model_name ORDER BY importance DESC) AS INTEGER) AS rank FROM tops)
+SELECT * FROM ranked WHERE feature IN (SELECT feature FROM common)
+"""
+
+IMPORTANCE_BY_CATEGORY_SQL = _TOP_SQL + """
+, c AS (SELECT model_name, importance, unnest(list_filter([
+          CASE WHEN contains(feature, 'rolling') THEN 'Rolling' END,
+          CASE WHEN contains(feature, 'lag') THEN 'Lag' END,
+          CASE WHEN contains(feature, '_interaction') OR contains(feature, '_ratio') THEN 'Interaction' END,
+          CASE WHEN contains(feature, 'normalized') OR contains(feature, 'zscore') OR contains(feature, 'rate_of_change')
+                 OR contains(feature, 'cumulative') THEN 'Derived' END,
+          CASE WHEN NOT (contains(feature, 'rolling') OR contains(feature, 'lag') OR contains(feature, '_interaction')
+                 OR contains(feature, 'normalized') OR contains(feature, 'zscore') OR contains(feature, 'rate_of_change'))
+               THEN 'Original' END], lambda x: x IS NOT NULL)) AS category FROM tops)
+SELECT model_name, category, count(*) AS features, sum(importance) AS importance FROM c GROUP BY ALL
+"""
+
+METRICS_BY_TYPE_SQL = _SCORED_SQL + """
+, vt AS (SELECT vehicle_id, lower(trim(arg_max(vehicle_type, struct_pack(t := "timestamp", r := reading_id))
+           FILTER (WHERE vehicle_type IS NOT NULL), chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)))
+           AS vehicle_type FROM telemetry GROUP BY vehicle_id),
+ j AS (SELECT s.*, vt.vehicle_type FROM s LEFT JOIN vt USING (vehicle_id))
+SELECT vehicle_type, model, count(*) AS n, avg(abs(e)) AS mae, avg(e * e) AS mse, sqrt(avg(e * e)) AS rmse,
+  CASE WHEN var_pop(actual_soh) > 0 THEN 1 - sum(e * e) / (var_pop(actual_soh) * count(*))
+       WHEN sum(e * e) = 0 THEN 1.0 ELSE 0.0 END AS r2,
+  100 * avg(CASE WHEN actual_soh <> 0 THEN abs(e / actual_soh) END) AS mape,
+  greatest(0.0, 100 - avg(abs(e))) AS accuracy
+FROM j GROUP BY vehicle_type, model
+"""
+
+LOGGED_ERROR_PER_MODEL_SQL = _SCORED_SQL + """
+SELECT model AS model_name, CAST(round(CAST(avg(abs(e)) AS DECIMAL(38, 9)), 2) AS DOUBLE) AS mean_error,
+  CAST(round(CAST(stddev_samp(abs(e)) AS DECIMAL(38, 9)), 2) AS DOUBLE) AS std_error, count(*) AS predictions,
+  100 - CAST(round(CAST(avg(abs(e)) AS DECIMAL(38, 9)), 2) AS DOUBLE) AS accuracy
+FROM s GROUP BY model
+"""
+
+ERROR_BY_HEALTH_BAND_SQL = _SCORED_SQL + """
+, b AS (SELECT model, min(actual_soh) AS lo, max(actual_soh) AS hi FROM s GROUP BY model),
+ x AS (SELECT s.model, abs(e) AS err, CASE WHEN lo = hi THEN 3
+         WHEN actual_soh <= lo + (hi - lo) / 5 * 1 THEN 1 WHEN actual_soh <= lo + (hi - lo) / 5 * 2 THEN 2
+         WHEN actual_soh <= lo + (hi - lo) / 5 * 3 THEN 3 WHEN actual_soh <= lo + (hi - lo) / 5 * 4 THEN 4 ELSE 5 END AS k
+       FROM s JOIN b USING (model))
+SELECT model, CASE k WHEN 1 THEN 'Very Low' WHEN 2 THEN 'Low' WHEN 3 THEN 'Medium' WHEN 4 THEN 'High'
+                     ELSE 'Very High' END AS band,
+  count(*) AS n, avg(err) AS mean_error, min(err) AS min_error, quantile_cont(err, 0.25) AS q1,
+  quantile_cont(err, 0.5) AS median, quantile_cont(err, 0.75) AS q3, max(err) AS max_error
+FROM x GROUP BY model, k
+"""
+
+RECENT_PREDICTIONS_SQL = """
+WITH p AS (SELECT DISTINCT ON (prediction_id) * FROM prediction_log)
+SELECT CAST(row_number() OVER (ORDER BY prediction_timestamp DESC, prediction_id DESC) AS INTEGER) AS position,
+  vehicle_id, model_name, predicted_soh, actual_soh, confidence_lower, confidence_upper, prediction_timestamp
+FROM p ORDER BY prediction_timestamp DESC, prediction_id DESC LIMIT 100
+"""

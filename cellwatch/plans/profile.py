@@ -183,3 +183,86 @@ SELECT reading_id,
     AS age_days_zscore
 FROM t JOIN s ON t.ty IS NOT DISTINCT FROM s.ty
 """
+
+_NUMERIC = ["soh", "voltage", '"current"', "power", "temperature", "humidity", "internal_resistance", "cycle_count",
+            "depth_of_discharge", "energy_consumed", "battery_capacity", "age_days"]
+
+DESCRIBE_COLUMNS_SQL = _R + "\nUNION ALL ".join(
+    f"""SELECT '{c.strip(chr(34))}' AS column_name, count({c}) AS count, avg({c}) AS mean, stddev_samp({c}) AS std,
+  CAST(min({c}) AS DOUBLE) AS min, quantile_cont({c}, 0.25) AS p25, quantile_cont({c}, 0.5) AS p50,
+  quantile_cont({c}, 0.75) AS p75, CAST(max({c}) AS DOUBLE) AS max FROM readings""" for c in _NUMERIC)
+
+EQUAL_WIDTH_BANDS_SQL = _R + """
+, b AS (SELECT min(soh) AS lo, max(soh) AS hi FROM readings),
+ x AS (SELECT reading_id, soh, CASE WHEN soh IS NULL THEN NULL WHEN lo = hi THEN 3
+         WHEN soh <= lo + (hi - lo) / 5 * 1 THEN 1 WHEN soh <= lo + (hi - lo) / 5 * 2 THEN 2
+         WHEN soh <= lo + (hi - lo) / 5 * 3 THEN 3 WHEN soh <= lo + (hi - lo) / 5 * 4 THEN 4 ELSE 5 END AS band
+       FROM readings, b)
+SELECT reading_id, soh, CAST(band AS INTEGER) AS band,
+  CASE band WHEN 1 THEN 'Very Low' WHEN 2 THEN 'Low' WHEN 3 THEN 'Medium' WHEN 4 THEN 'High' WHEN 5 THEN 'Very High' END
+    AS label
+FROM x
+"""
+
+HEALTH_STATUS_BANDS_SQL = _R + """
+SELECT reading_id, soh,
+  CASE WHEN soh IS NULL THEN NULL WHEN soh >= 95 THEN 'Excellent' WHEN soh >= 90 THEN 'Good' WHEN soh >= 85 THEN 'Fair'
+       WHEN soh >= 80 THEN 'Poor' ELSE 'Critical' END AS health_status,
+  CASE WHEN soh IS NULL THEN NULL WHEN soh > 85 THEN 'Healthy' WHEN soh > 80 THEN 'Warning' ELSE 'Critical' END
+    AS fleet_band,
+  CASE WHEN soh IS NULL THEN NULL WHEN soh < 80 THEN 'Critical' WHEN soh < 85 THEN 'Warning' ELSE 'Healthy' END
+    AS alert_band
+FROM readings
+"""
+
+TYPE_ENCODING_SQL = _R + f"""
+, t AS (SELECT reading_id, {_T} AS vehicle_type FROM readings),
+ k AS (SELECT vehicle_type, CAST(row_number() OVER (ORDER BY vehicle_type) - 1 AS INTEGER) AS code
+       FROM (SELECT DISTINCT vehicle_type FROM t WHERE vehicle_type IS NOT NULL))
+SELECT reading_id, t.vehicle_type, k.code AS vehicle_type_encoded FROM t LEFT JOIN k USING (vehicle_type)
+"""
+
+CAPACITY_RATIOS_SQL = _R + """
+SELECT reading_id, CASE WHEN battery_capacity <> 0 THEN power / battery_capacity END AS power_density,
+  CASE WHEN battery_capacity <> 0 THEN energy_consumed / battery_capacity END AS capacity_utilization
+FROM readings
+"""
+
+PERCENTILE_RANK_IN_TYPE_SQL = _R + f"""
+, t AS (SELECT *, {_T} AS ty FROM readings)
+SELECT reading_id,
+  CASE WHEN battery_capacity IS NULL THEN NULL ELSE
+    ((SELECT count(*) FROM t u WHERE u.ty IS NOT DISTINCT FROM t.ty AND u.battery_capacity < t.battery_capacity)
+     + ((SELECT count(*) FROM t u WHERE u.ty IS NOT DISTINCT FROM t.ty AND u.battery_capacity = t.battery_capacity) + 1) / 2.0)
+    / (SELECT count(battery_capacity) FROM t u WHERE u.ty IS NOT DISTINCT FROM t.ty) END AS battery_capacity_normalized,
+  CASE WHEN cycle_count IS NULL THEN NULL ELSE
+    ((SELECT count(*) FROM t u WHERE u.ty IS NOT DISTINCT FROM t.ty AND u.cycle_count < t.cycle_count)
+     + ((SELECT count(*) FROM t u WHERE u.ty IS NOT DISTINCT FROM t.ty AND u.cycle_count = t.cycle_count) + 1) / 2.0)
+    / (SELECT count(cycle_count) FROM t u WHERE u.ty IS NOT DISTINCT FROM t.ty) END AS cycle_count_normalized,
+  CASE WHEN age_days IS NULL THEN NULL ELSE
+    ((SELECT count(*) FROM t u WHERE u.ty IS NOT DISTINCT FROM t.ty AND u.age_days < t.age_days)
+     + ((SELECT count(*) FROM t u WHERE u.ty IS NOT DISTINCT FROM t.ty AND u.age_days = t.age_days) + 1) / 2.0)
+    / (SELECT count(age_days) FROM t u WHERE u.ty IS NOT DISTINCT FROM t.ty) END AS age_days_normalized
+FROM t
+"""
+
+VEHICLE_LIST_SQL = _R + f"""
+SELECT vehicle_id,
+  lower(trim(arg_max(vehicle_type, struct_pack(t := "timestamp", r := reading_id)) FILTER (WHERE vehicle_type IS NOT NULL),
+             chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11))) AS vehicle_type,
+  min("timestamp") AS first_seen, max("timestamp") AS last_seen, count(*) AS readings,
+  vehicle_id IN (SELECT vehicle_id FROM vehicle_profiles) AS has_profile
+FROM readings GROUP BY vehicle_id
+"""
+
+SENSOR_LONG_FORMAT_SQL = _R + """
+SELECT reading_id, vehicle_id, "timestamp", u.variable, u.value
+FROM readings UNPIVOT INCLUDE NULLS (value FOR variable IN (soh, voltage, "current", power, temperature, humidity,
+                                                         internal_resistance, depth_of_discharge, energy_consumed)) u
+"""
+
+LAST_HOUR_MEANS_SQL = _R + """
+SELECT count(*) AS readings, count(DISTINCT vehicle_id) AS vehicles, avg(soh) AS avg_soh,
+  avg(temperature) AS avg_temperature, avg(power) AS avg_power
+FROM readings WHERE "timestamp" >= (SELECT max("timestamp") FROM readings) - INTERVAL 1 HOUR
+"""

@@ -104,3 +104,45 @@ FROM m JOIN i USING (vehicle_id) GROUP BY ALL
 CLAMP_SOH_SQL = _R + """
 SELECT reading_id, CASE WHEN soh IS NULL THEN NULL ELSE least(greatest(soh, 70), 100) END AS soh FROM readings
 """
+
+_NUMERIC = ["soh", "voltage", '"current"', "power", "temperature", "humidity", "internal_resistance", "cycle_count",
+            "depth_of_discharge", "energy_consumed", "battery_capacity", "age_days"]
+
+MEDIAN_IMPUTE_SQL = _R + """
+, m AS (SELECT """ + ", ".join(f"quantile_cont({c}, 0.5) AS m_{c.strip(chr(34))}" for c in _NUMERIC) + """ FROM readings)
+SELECT reading_id, """ + ", ".join(
+    (f"CAST(coalesce({c}, round(CAST(m_{c} AS DECIMAL(38, 9)), 0)) AS INTEGER) AS {c}" if c in ("cycle_count", "age_days")
+     else f"coalesce({c}, m_{c.strip(chr(34))}) AS {c}") for c in _NUMERIC) + """
+FROM readings, m
+"""
+
+IQR_OUTLIER_PROFILE_SQL = _R + """
+, q AS (""" + "\nUNION ALL ".join(
+    f"SELECT '{c.strip(chr(34))}' AS column_name, quantile_cont({c}, 0.25) AS q1, quantile_cont({c}, 0.75) AS q3 FROM readings"
+    for c in _NUMERIC) + """),
+ b AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lower_bound, q3 + 1.5 * (q3 - q1) AS upper_bound FROM q),
+ c AS (""" + "\nUNION ALL ".join(
+    f"SELECT '{c.strip(chr(34))}' AS column_name, count(*) FILTER (WHERE {c} < b.lower_bound OR {c} > b.upper_bound) AS n"
+    f" FROM readings, b WHERE b.column_name = '{c.strip(chr(34))}'" for c in _NUMERIC) + """)
+SELECT b.column_name, q1, q3, lower_bound, upper_bound, CAST(c.n AS BIGINT) AS outlier_count,
+  CAST(round(CAST(100.0 * c.n / (SELECT count(*) FROM readings) AS DECIMAL(38, 9)), 2) AS DOUBLE) AS outlier_percentage
+FROM b JOIN c USING (column_name)
+"""
+
+WINSORISE_READINGS_SQL = _R + """
+, p AS (SELECT """ + ", ".join(f"quantile_cont({c}, 0.01) AS lo_{c.strip(chr(34))}, quantile_cont({c}, 0.99) AS hi_{c.strip(chr(34))}"
+                          for c in ["soh", "voltage", '"current"', "power", "temperature"]) + """ FROM readings)
+SELECT reading_id, """ + ", ".join(
+    f"CASE WHEN {c} IS NULL THEN NULL ELSE least(greatest({c}, lo_{c.strip(chr(34))}), hi_{c.strip(chr(34))}) END AS {c}"
+    for c in ["soh", "voltage", '"current"', "power", "temperature"]) + """
+FROM readings, p
+"""
+
+MODE_IMPUTE_SQL = """
+WITH r AS (SELECT DISTINCT ON (reading_id) reading_id, vehicle_id, vehicle_type FROM telemetry),
+ mi AS (SELECT vehicle_id AS v FROM r WHERE vehicle_id IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, v LIMIT 1),
+ mt AS (SELECT vehicle_type AS v FROM r WHERE vehicle_type IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, v LIMIT 1)
+SELECT reading_id, coalesce(vehicle_id, (SELECT v FROM mi)) AS vehicle_id,
+  coalesce(vehicle_type, (SELECT v FROM mt)) AS vehicle_type
+FROM r
+"""

@@ -101,3 +101,28 @@ SNAPSHOT_CTE_SQL = READINGS_CTE_SQL + """
   FROM readings GROUP BY vehicle_id
 )
 """
+
+# Reference SQL view of the readings kept by ingest validation (see operators.ingest).
+_WS = "chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)"
+CLEAN_CTE_SQL = f"""
+WITH clean AS (
+  SELECT DISTINCT ON (reading_id) reading_id, "timestamp", vehicle_id,
+    CASE WHEN lower(trim(vehicle_type, {_WS})) IN ('car', 'bus', 'truck', 'motorcycle')
+         THEN lower(trim(vehicle_type, {_WS})) END AS vehicle_type,
+    CASE WHEN isnan(soh) THEN NULL ELSE soh END AS soh,
+    CASE WHEN isnan(voltage) THEN NULL ELSE voltage END AS voltage,
+    CASE WHEN isnan("current") THEN NULL ELSE "current" END AS "current",
+    CASE WHEN isnan(power) THEN NULL ELSE power END AS power,
+    CASE WHEN isnan(temperature) THEN NULL ELSE temperature END AS temperature,
+    CASE WHEN isnan(humidity) THEN NULL ELSE humidity END AS humidity,
+    CASE WHEN isnan(internal_resistance) THEN NULL ELSE internal_resistance END AS internal_resistance,
+    cycle_count,
+    CASE WHEN isnan(depth_of_discharge) THEN NULL ELSE depth_of_discharge END AS depth_of_discharge,
+    CASE WHEN isnan(energy_consumed) THEN NULL ELSE energy_consumed END AS energy_consumed,
+    CASE WHEN isnan(battery_capacity) THEN NULL ELSE battery_capacity END AS battery_capacity,
+    age_days, created_at
+  FROM telemetry
+  WHERE reading_id IS NOT NULL AND vehicle_id IS NOT NULL AND trim(vehicle_id, {_WS}) <> ''
+    AND "timestamp" <= created_at + INTERVAL 1 HOUR AND "timestamp" >= created_at - INTERVAL 30 DAY
+)
+"""

@@ -43,6 +43,45 @@ CASES = [
     (history.cumulative_change, history.CUMULATIVE_CHANGE_SQL),
     (history.rate_of_change, history.RATE_OF_CHANGE_SQL),
     (history.history_head_tail, history.HISTORY_HEAD_TAIL_SQL),
+    (quality.median_impute, quality.MEDIAN_IMPUTE_SQL),
+    (quality.iqr_outlier_profile, quality.IQR_OUTLIER_PROFILE_SQL),
+    (quality.winsorise_readings, quality.WINSORISE_READINGS_SQL),
+    (quality.mode_impute, quality.MODE_IMPUTE_SQL),
+    (profile.describe_columns, profile.DESCRIBE_COLUMNS_SQL),
+    (profile.equal_width_bands, profile.EQUAL_WIDTH_BANDS_SQL),
+    (profile.health_status_bands, profile.HEALTH_STATUS_BANDS_SQL),
+    (profile.type_encoding, profile.TYPE_ENCODING_SQL),
+    (profile.capacity_ratios, profile.CAPACITY_RATIOS_SQL),
+    (profile.percentile_rank_in_type, profile.PERCENTILE_RANK_IN_TYPE_SQL),
+    (profile.vehicle_list, profile.VEHICLE_LIST_SQL),
+    (profile.sensor_long_format, profile.SENSOR_LONG_FORMAT_SQL),
+    (profile.last_hour_means, profile.LAST_HOUR_MEANS_SQL),
+    (fleet.fleet_kpis, fleet.FLEET_KPIS_SQL),
+    (fleet.performance_by_type, fleet.PERFORMANCE_BY_TYPE_SQL),
+    (fleet.type_scorecard, fleet.TYPE_SCORECARD_SQL),
+    (fleet.benchmark_gaps, fleet.BENCHMARK_GAPS_SQL),
+    (fleet.health_by_type_and_age, fleet.HEALTH_BY_TYPE_AND_AGE_SQL),
+    (fleet.regional_summary, fleet.REGIONAL_SUMMARY_SQL),
+    (fleet.maintenance_workload, fleet.MAINTENANCE_WORKLOAD_SQL),
+    (fleet.composite_health_score, fleet.COMPOSITE_HEALTH_SCORE_SQL),
+    (fleet.maintenance_report, fleet.MAINTENANCE_REPORT_SQL),
+    (history.holdout_split, history.HOLDOUT_SPLIT_SQL),
+    (history.degradation_metrics, history.DEGRADATION_METRICS_SQL),
+    (history.annual_degradation_rate, history.ANNUAL_DEGRADATION_RATE_SQL),
+    (history.hourly_resample, history.HOURLY_RESAMPLE_SQL),
+    (models.banded_forecast, models.BANDED_FORECAST_SQL),
+    (models.forecast_outlook, models.FORECAST_OUTLOOK_SQL),
+    (models.best_models, models.BEST_MODELS_SQL),
+    (models.overfitting_check, models.OVERFITTING_CHECK_SQL),
+    (models.normalised_scores, models.NORMALISED_SCORES_SQL),
+    (models.model_recommendation, models.MODEL_RECOMMENDATION_SQL),
+    (models.common_top_features, models.COMMON_TOP_FEATURES_SQL),
+    (models.importance_rank, models.IMPORTANCE_RANK_SQL),
+    (models.importance_by_category, models.IMPORTANCE_BY_CATEGORY_SQL),
+    (models.metrics_by_type, models.METRICS_BY_TYPE_SQL),
+    (models.logged_error_per_model, models.LOGGED_ERROR_PER_MODEL_SQL),
+    (models.error_by_health_band, models.ERROR_BY_HEALTH_BAND_SQL),
+    (models.recent_predictions, models.RECENT_PREDICTIONS_SQL),
 ]
 
 
