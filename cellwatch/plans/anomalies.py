@@ -80,3 +80,19 @@ SELECT 'Power Inconsistency' AS type, reading_id, "timestamp", vehicle_id,
   abs(power - voltage * "current" / 1000) AS value, 'Low' AS severity
 FROM readings WHERE abs(power - voltage * "current" / 1000) > 10
 """
+
+ANOMALY_SEVERITY_COUNTS_SQL = _R + """
+, c AS (SELECT *, soh - lag(soh) OVER (PARTITION BY vehicle_id ORDER BY "timestamp", reading_id) AS chg FROM readings),
+ s AS (SELECT vehicle_id, avg(voltage) AS mu, stddev_samp(voltage) AS sd, count(voltage) AS n FROM readings GROUP BY 1),
+ e AS (
+  SELECT CASE WHEN chg < -10 THEN 'High' ELSE 'Medium' END AS severity FROM c WHERE chg < -5
+  UNION ALL SELECT CASE WHEN abs(temperature) > 50 THEN 'High' ELSE 'Medium' END FROM readings
+            WHERE temperature < -20 OR temperature > 60
+  UNION ALL SELECT 'Medium' FROM readings r JOIN s USING (vehicle_id) WHERE s.n >= 2 AND s.sd > 0
+            AND abs(voltage - s.mu) > 3 * s.sd
+  UNION ALL SELECT 'Low' FROM readings WHERE abs(power - voltage * "current" / 1000) > 10)
+SELECT CAST(count(*) FILTER (WHERE severity = 'High') AS BIGINT) AS high,
+  CAST(count(*) FILTER (WHERE severity = 'Medium') AS BIGINT) AS medium,
+  CAST(count(*) FILTER (WHERE severity = 'Low') AS BIGINT) AS low, count(*) AS total
+FROM e
+"""

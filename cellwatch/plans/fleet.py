@@ -262,3 +262,9 @@ COMPOSITE_HEALTH_SCORE_SQL = _R.replace("WITH readings AS", "WITH readings AS",
         FROM readings GROUP BY vehicle_id)
 SELECT *, 0.4 * current_soh + 0.2 * temperature_score + 0.2 * stability_score + 0.2 * cycle_score AS overall_score FROM g
 """
+
+LATEST_READING_SQL = _R + """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY vehicle_id ORDER BY "timestamp" DESC, reading_id DESC) AS rn FROM readings)
+WHERE rn = 1
+"""

@@ -214,3 +214,17 @@ SELECT s.vehicle_id, s.bucket_start, CAST(coalesce(a.readings, 0) AS BIGINT) AS
   coalesce(a.energy_consumed, 0.0) AS energy_consumed, a.cycle_count, a.age_days, a.battery_capacity
 FROM s LEFT JOIN a USING (vehicle_id, bucket_start)
 """
+
+FLEET_MEAN_RESAMPLE_SQL = _C + """
+, a AS (SELECT date_trunc('hour', "timestamp") AS bucket_start, count(*) AS readings, avg(soh) AS soh,
+          avg(voltage) AS voltage, avg("current") AS "current", avg(power) AS power, avg(temperature) AS temperature,
+          avg(humidity) AS humidity, avg(internal_resistance) AS internal_resistance, avg(cycle_count) AS cycle_count,
+          avg(depth_of_discharge) AS depth_of_discharge, avg(energy_consumed) AS energy_consumed,
+          avg(battery_capacity) AS battery_capacity, avg(age_days) AS age_days
+        FROM clean GROUP BY 1),
+ s AS (SELECT unnest(generate_series(min(bucket_start), max(bucket_start), INTERVAL 1 HOUR)) AS bucket_start FROM a)
+SELECT s.bucket_start, CAST(coalesce(a.readings, 0) AS BIGINT) AS readings, a.soh, a.voltage, a."current", a.power,
+  a.temperature, a.humidity, a.internal_resistance, a.cycle_count, a.depth_of_discharge, a.energy_consumed,
+  a.battery_capacity, a.age_days
+FROM s LEFT JOIN a USING (bucket_start)
+"""

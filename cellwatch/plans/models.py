@@ -334,3 +334,18 @@ SELECT CAST(row_number() OVER (ORDER BY prediction_timestamp DESC, prediction_id
   vehicle_id, model_name, predicted_soh, actual_soh, confidence_lower, confidence_upper, prediction_timestamp
 FROM p ORDER BY prediction_timestamp DESC, prediction_id DESC LIMIT 100
 """
+
+ACCURACY_BY_TYPE_PIVOT_SQL = METRICS_BY_TYPE_SQL.replace(
+    "FROM j GROUP BY vehicle_type, model\n", "FROM j GROUP BY vehicle_type, model\n").replace(
+    "SELECT vehicle_type, model, count(*) AS n,", ", bt AS (SELECT vehicle_type, model, count(*) AS n,").rstrip() + """)
+SELECT vehicle_type, max(accuracy) FILTER (WHERE model = 'Random Forest') AS random_forest,
+  max(accuracy) FILTER (WHERE model = 'XGBoost') AS xgboost, max(accuracy) FILTER (WHERE model = 'LSTM') AS lstm
+FROM bt GROUP BY vehicle_type
+"""
+
+ACTIVE_MODELS_SQL = _LATEST_RUN_SQL + """
+SELECT run_id, model_name, model_type, accuracy_percentage, test_r2, train_r2, mae, rmse,
+  unnest(CASE WHEN cardinality(feature_importance) > 0 THEN map_keys(feature_importance) ELSE [NULL] END) AS feature,
+  unnest(CASE WHEN cardinality(feature_importance) > 0 THEN map_values(feature_importance) ELSE [NULL] END) AS importance
+FROM m
+"""

@@ -266,3 +266,40 @@ SELECT count(*) AS readings, count(DISTINCT vehicle_id) AS vehicles, avg(soh) AS
   avg(temperature) AS avg_temperature, avg(power) AS avg_power
 FROM readings WHERE "timestamp" >= (SELECT max("timestamp") FROM readings) - INTERVAL 1 HOUR
 """
+
+_CORR = ["soh", "voltage", '"current"', "power", "temperature", "internal_resistance", "cycle_count", "age_days"]
+
+CORRELATION_MATRIX_SQL = _R + "\nUNION ALL\n".join(
+    f"""SELECT '{a.strip(chr(34))}' AS x, '{b.strip(chr(34))}' AS y, regr_count({a}, {b}) AS n,
+  CASE WHEN regr_count({a}, {b}) >= 2 AND regr_sxx({a}, {b}) > 0 AND regr_syy({a}, {b}) > 0
+       THEN {'1.0' if a == b else f'greatest(-1.0, least(1.0, regr_sxy({a}, {b}) / sqrt(regr_sxx({a}, {b}) * regr_syy({a}, {b}))))'}
+  END AS r FROM readings""" for a in _CORR for b in _CORR)
+
+TREND_LINES_SQL = _R + f"""
+, t AS (SELECT *, {_T} AS ty FROM readings),
+ g AS (SELECT CASE WHEN grouping(ty) = 1 THEN 'all' ELSE ty END AS vehicle_type,
+""" + ",\n".join(
+    f"""    regr_count(soh, {x}) AS n_{x}, regr_slope(soh, {x}) AS s_{x}, regr_intercept(soh, {x}) AS i_{x},
+    regr_r2(soh, {x}) AS r_{x}, regr_sxx(soh, {x}) AS v_{x}""" for x in ["temperature", "cycle_count", "age_days"]) + """
+  FROM t GROUP BY GROUPING SETS ((ty), ()))
+""" + "\nUNION ALL\n".join(
+    f"""SELECT vehicle_type, '{x}' AS x_column, n_{x} AS n,
+  CASE WHEN n_{x} >= 2 AND v_{x} > 0 THEN s_{x} END AS slope,
+  CASE WHEN n_{x} >= 2 AND v_{x} > 0 THEN i_{x} END AS intercept,
+  CASE WHEN n_{x} >= 2 AND v_{x} > 0 THEN r_{x} END AS r2 FROM g""" for x in ["temperature", "cycle_count", "age_days"])
+
+GROUPED_DISTRIBUTION_SQL = _R + f"""
+, l AS (SELECT {_T} AS vehicle_type, u.variable, u.value
+        FROM readings UNPIVOT (value FOR variable IN (soh, voltage, "current", power, temperature,
+                                                      internal_resistance)) u),
+ s AS (SELECT vehicle_type, variable, count(*) AS n, min(value) AS min, quantile_cont(value, 0.25) AS q1,
+         quantile_cont(value, 0.5) AS median, quantile_cont(value, 0.75) AS q3, max(value) AS max
+       FROM l GROUP BY ALL)
+SELECT s.vehicle_type, s.variable, s.n, s.min, s.q1, s.median, s.q3, s.max,
+  min(l.value) FILTER (WHERE l.value >= s.q1 - 1.5 * (s.q3 - s.q1)) AS lower_whisker,
+  max(l.value) FILTER (WHERE l.value <= s.q3 + 1.5 * (s.q3 - s.q1)) AS upper_whisker,
+  CAST(count(*) FILTER (WHERE l.value < s.q1 - 1.5 * (s.q3 - s.q1) OR l.value > s.q3 + 1.5 * (s.q3 - s.q1)) AS BIGINT)
+    AS outliers
+FROM s JOIN l ON l.vehicle_type IS NOT DISTINCT FROM s.vehicle_type AND l.variable = s.variable
+GROUP BY ALL
+"""

@@ -146,3 +146,23 @@ SELECT reading_id, coalesce(vehicle_id, (SELECT v FROM mi)) AS vehicle_id,
   coalesce(vehicle_type, (SELECT v FROM mt)) AS vehicle_type
 FROM r
 """
+
+_READING_COLS = ['"timestamp"', "vehicle_id", "vehicle_type", "soh", "voltage", '"current"', "power", "temperature",
+                 "humidity", "internal_resistance", "cycle_count", "depth_of_discharge", "energy_consumed",
+                 "battery_capacity", "age_days"]
+_TYPES = {'"timestamp"': "timestamp_ntz", "vehicle_id": "string", "vehicle_type": "string", "cycle_count": "int",
+          "age_days": "int"}
+
+MISSING_VALUE_PROFILE_SQL = """
+WITH r AS (SELECT DISTINCT ON (reading_id) * FROM telemetry)
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{c.strip(chr(34))}' AS column_name, '{_TYPES.get(c, 'double')}' AS data_type, "
+    f"CAST(count(*) FILTER (WHERE {c} IS NULL" + (f" OR isnan({c})" if c not in _TYPES else "") + ") AS BIGINT) AS null_count, "
+    f"CAST(round(CAST(100.0 * count(*) FILTER (WHERE {c} IS NULL" + (f" OR isnan({c})" if c not in _TYPES else "")
+    + ") / count(*) AS DECIMAL(38, 9)), 2) AS DOUBLE) AS null_percentage FROM r" for c in _READING_COLS)
+
+DEDUPLICATE_READINGS_SQL = """
+WITH r AS (SELECT DISTINCT ON (reading_id) * FROM telemetry)
+SELECT DISTINCT ON (""" + ", ".join(_READING_COLS) + """) *
+FROM r ORDER BY """ + ", ".join(_READING_COLS) + """, reading_id
+"""

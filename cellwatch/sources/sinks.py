@@ -49,9 +49,17 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     return line
 
 
-def table_root(spark: SparkSession, name: str) -> str:
-    """Stable location of a managed table below the shared folder."""
-    return os.path.join(shared_dir(spark), "cellwatch", "tables", name)
+def table_root(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """Stable location of a managed table below the shared folder.
+
+    With ``source`` (the folder a job reads from) each source keeps its own copy,
+    so reruns over one source are idempotent and never mix with another source.
+    """
+    root = os.path.join(shared_dir(spark), "cellwatch", "tables", name)
+    if source:
+        import hashlib
+        root = os.path.join(root, hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:16])
+    return root
 
 
 def write_version(spark: SparkSession, df: DataFrame, root: str, partition_by: list[str] | None = None,

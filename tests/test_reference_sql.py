@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from cellwatch.plans import anomalies, fleet, history, models, profile, quality
+from cellwatch.plans import anomalies, fleet, history, models, profile, quality, store
 
 TABLES = ["telemetry", "vehicle_profiles", "vehicle_regions", "model_results", "prediction_log", "score_requests"]
 
@@ -43,6 +43,16 @@ CASES = [
     (history.cumulative_change, history.CUMULATIVE_CHANGE_SQL),
     (history.rate_of_change, history.RATE_OF_CHANGE_SQL),
     (history.history_head_tail, history.HISTORY_HEAD_TAIL_SQL),
+    (fleet.latest_reading_job, fleet.LATEST_READING_SQL),
+    (anomalies.anomaly_severity_counts, anomalies.ANOMALY_SEVERITY_COUNTS_SQL),
+    (quality.missing_value_profile, quality.MISSING_VALUE_PROFILE_SQL),
+    (quality.deduplicate_readings, quality.DEDUPLICATE_READINGS_SQL),
+    (profile.correlation_matrix, profile.CORRELATION_MATRIX_SQL),
+    (profile.trend_lines, profile.TREND_LINES_SQL),
+    (profile.grouped_distribution, profile.GROUPED_DISTRIBUTION_SQL),
+    (history.fleet_mean_resample, history.FLEET_MEAN_RESAMPLE_SQL),
+    (models.accuracy_by_type_pivot, models.ACCURACY_BY_TYPE_PIVOT_SQL),
+    (models.active_models, models.ACTIVE_MODELS_SQL),
     (quality.median_impute, quality.MEDIAN_IMPUTE_SQL),
     (quality.iqr_outlier_profile, quality.IQR_OUTLIER_PROFILE_SQL),
     (quality.winsorise_readings, quality.WINSORISE_READINGS_SQL),
@@ -85,6 +95,16 @@ CASES = [
 ]
 
 
+# Store jobs write into the test's own folder; their returned tables are compared.
+STORE_CASES = [
+    (store.telemetry_ingest, store.TELEMETRY_INGEST_SQL),
+    (store.store_statistics, store.STORE_STATISTICS_SQL),
+    (store.retention_cleanup, store.RETENTION_CLEANUP_SQL),
+    (store.prediction_log_dedup, store.PREDICTION_LOG_DEDUP_SQL),
+    (store.profile_upsert, store.PROFILE_UPSERT_SQL),
+]
+
+
 def _norm(v):
     return None if isinstance(v, float) and math.isnan(v) else v
 
@@ -124,3 +144,27 @@ def test_query_matches_reference_sql(spark, data_root, job, sql):
         assert len(got) == len(exp), data_dir
         for a, b in zip(got, exp):
             assert all(_same(x, y) for x, y in zip(a, b)), (data_dir, a, b)
+
+
+@pytest.mark.parametrize("job,sql", STORE_CASES, ids=[c[0].__name__ for c in STORE_CASES])
+def test_store_job_matches_reference_sql(spark, data_root, tmp_path, job, sql):
+    import inspect
+    params = inspect.signature(job).parameters
+    kwargs = {}
+    if "table" in params:
+        kwargs["table"] = str(tmp_path / "table")
+    if "out_dir" in params:
+        kwargs["out_dir"] = str(tmp_path / "out")
+    data_dir = os.path.join(data_root, "sf0.01")
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+    got_df = job(spark, data_dir, **kwargs)
+    cols = got_df.columns
+    got = sorted((tuple(_norm(x) for x in r) for r in got_df.collect()), key=_key)
+    rel = con.sql(sql)
+    idx = [rel.columns.index(c) for c in cols]
+    exp = sorted((tuple(_norm(r[i]) for i in idx) for r in rel.fetchall()), key=_key)
+    assert len(got) == len(exp)
+    for a, b in zip(got, exp):
+        assert all(_same(x, y) for x, y in zip(a, b)), (a, b)
