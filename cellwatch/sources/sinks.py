@@ -11,6 +11,7 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cellwatch.session import job_dir, shared_dir
 
@@ -119,3 +120,53 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, for any Hadoop file system URI."""
     fs, target = _hadoop_fs(spark, path)
     return bool(fs.exists(target))
+
+
+def rename(spark: SparkSession, src: str, dst: str) -> None:
+    fs, s = _hadoop_fs(spark, src)
+    _, d = _hadoop_fs(spark, dst)
+    parent = d.getParent()
+    if not fs.exists(parent):
+        fs.mkdirs(parent)
+    if not fs.rename(s, d):
+        raise IOError(f"could not move {src} to {dst}")
+
+
+def list_dirs(spark: SparkSession, root: str, prefix: str) -> list[str]:
+    fs, path = _hadoop_fs(spark, root)
+    if not fs.exists(path):
+        return []
+    return sorted(s.getPath().toString() for s in fs.listStatus(path)
+                  if s.isDirectory() and s.getPath().getName().startswith(prefix))
+
+
+def append_part(spark: SparkSession, df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
+    """Append ``df`` to an append-only table as one new part folder.
+
+    The part is written under ``_staging`` (ignored by readers) and then renamed
+    into place, so a failed run leaves no partial part visible.
+    """
+    name = f"part={uuid.uuid4().hex}"
+    staging = os.path.join(root, "_staging", name)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(staging)
+    final = os.path.join(root, name)
+    rename(spark, staging, final)
+    return final
+
+
+def read_parts(spark: SparkSession, root: str, schema=None, dates: list | None = None,
+               date_col: str = "event_date") -> DataFrame | None:
+    """All committed parts of an append-only table; ``dates`` prunes to those partitions."""
+    parts = list_dirs(spark, root, "part=")
+    if not parts:
+        return None
+    reader = spark.read.option("basePath", root)
+    if schema is not None:
+        reader = reader.schema(schema)
+    df = reader.parquet(*parts).drop("part")
+    if dates is not None:
+        df = df.filter(F.col(date_col).isin(dates))
+    return df

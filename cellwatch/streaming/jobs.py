@@ -41,9 +41,12 @@ def telemetry_stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | N
         checked = ingest.with_reason(batch)
         good = (checked.filter(F.col("reason").isNull()).select(*TELEMETRY_COLUMNS)
                 .dropDuplicates(["reading_id"]).withColumn("event_date", F.to_date("timestamp")))
+        # Copies share the event date, so only the stored partitions of this batch's dates are compared.
         seen = committed(spark, clean_root, before=batch_id)
         if seen is not None:
-            good = good.join(seen.select("reading_id"), "reading_id", "left_anti")
+            dates = [r[0] for r in good.select("event_date").distinct().collect()]
+            seen = seen.filter(F.col("event_date").isin(dates))
+            good = good.join(seen.select("event_date", "reading_id"), ["event_date", "reading_id"], "left_anti")
         write_batch(good, clean_root, batch_id, ["event_date"])
         bad = checked.filter(F.col("reason").isNotNull()).dropDuplicates(["reading_id", "reason"])
         seen_bad = committed(spark, bad_root, before=batch_id)
@@ -152,8 +155,10 @@ def prediction_log_stream(spark: SparkSession, data_dir: str, out_dir: str | Non
         rows = dedup_predictions(batch.select(*LOG_COLUMNS))
         seen = committed(spark, log_root, before=batch_id)
         if seen is not None:
-            rows = rows.join(seen.select("vehicle_id", "prediction_timestamp"),
-                             ["vehicle_id", "prediction_timestamp"], "left_anti")
+            dates = [r[0] for r in rows.select("date").distinct().collect()]
+            seen = seen.filter(F.col("date").isin(dates))
+            rows = rows.join(seen.select("date", "vehicle_id", "prediction_timestamp"),
+                             ["date", "vehicle_id", "prediction_timestamp"], "left_anti")
         write_batch(rows, log_root, batch_id, ["date"])
 
     q = (table_stream(spark, data_dir, "prediction_log").writeStream.foreachBatch(process)
