@@ -50,3 +50,11 @@ def quarantined_rows(raw: DataFrame) -> DataFrame:
     """Rows that fail, one per reading_id (rows without an id are all kept), with the reason."""
     bad = with_reason(raw).filter(F.col("reason").isNotNull())
     return bad.dropDuplicates(["reading_id", "reason", "created_at", "timestamp", "vehicle_id"])
+
+
+def combine_batches(*batches: DataFrame) -> DataFrame:
+    """Union of telemetry batches by column name, typed to the declared schema (all rows kept)."""
+    out = typed(batches[0])
+    for b in batches[1:]:
+        out = out.unionByName(typed(b))
+    return out

@@ -170,3 +170,15 @@ def read_parts(spark: SparkSession, root: str, schema=None, dates: list | None =
     if dates is not None:
         df = df.filter(F.col(date_col).isin(dates))
     return df
+
+
+def create_tables(spark: SparkSession, root: str | None = None) -> dict[str, str]:
+    """Declare the six stored tables as empty first versions where none exists yet."""
+    from cellwatch.sources.schemas import TABLES
+    out = {}
+    for name, schema in TABLES.items():
+        table = os.path.join(root, name) if root else table_root(spark, name)
+        if current_version(spark, table) is None:
+            write_version(spark, spark.createDataFrame([], schema), table)
+        out[name] = table
+    return out

@@ -104,3 +104,15 @@ def test_inject_fault_rates(spark, data_root):
     for flag, rate in (("missing_injected", 0.02), ("outlier_injected", 0.01)):
         share = out.filter(F.col(flag)).count() / n
         assert abs(share - rate) <= 4 * (rate * (1 - rate) / n) ** 0.5
+
+
+def test_create_tables_and_combine(spark, small, tmp_path):
+    from cellwatch.operators.ingest import combine_batches
+    from cellwatch.sources.sinks import create_tables, read_current
+    made = create_tables(spark, str(tmp_path / "store"))
+    assert set(made) == {"telemetry", "vehicle_profiles", "vehicle_regions", "model_results", "prediction_log",
+                         "score_requests"}
+    assert read_current(spark, made["telemetry"]).count() == 0
+    t = read_table(spark, small, "telemetry")
+    both = combine_batches(t.limit(10), t)
+    assert both.count() == t.count() + 10
