@@ -83,13 +83,13 @@ def approx_quantiles(readings: DataFrame, columns: list[str] = NUMERIC_COLUMNS,
 
 
 def describe(readings: DataFrame, columns: list[str] = NUMERIC_COLUMNS) -> DataFrame:
+    from cellwatch.operators.quantiles import quantile_row
     aggs = []
     for c in columns:
         v = F.col(c).cast("double")
         aggs += [F.count(v).alias(f"count__{c}"), F.avg(v).alias(f"mean__{c}"),
-                 F.stddev_samp(v).alias(f"std__{c}"), F.min(v).alias(f"min__{c}"), F.max(v).alias(f"max__{c}"),
-                 F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"_q__{c}")]
-    one = readings.agg(*aggs)
+                 F.stddev_samp(v).alias(f"std__{c}"), F.min(v).alias(f"min__{c}"), F.max(v).alias(f"max__{c}")]
+    one = readings.agg(*aggs).crossJoin(quantile_row(readings, columns, [0.25, 0.5, 0.75]))
     one = one.select("*", *[F.col(f"_q__{c}")[i].alias(f"{n}__{c}")
                             for c in columns for i, n in enumerate(["p25", "p50", "p75"])])
     return _unpivot_numeric(one, ["count", "mean", "std", "min", "p25", "p50", "p75", "max"], columns)

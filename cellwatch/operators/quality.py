@@ -2,10 +2,8 @@
 
 Table-wide statistics (quantiles, medians, modes) are single-row aggregates;
 they are cross-joined back as one broadcast row, which has a constant size.
-Exact quantiles use Spark's ``percentile`` (linear interpolation); its
-partial aggregates hold one entry per distinct value, so memory follows the
-number of distinct values, not rows. ``approx_quantiles`` is the
-bounded-memory alternative.
+Table-wide quantiles are exact (linear interpolation) and found by bracket
+narrowing in ``operators.quantiles``, so no task holds all distinct values.
 """
 
 from __future__ import annotations
@@ -56,12 +54,9 @@ def duplicate_summary(readings: DataFrame, columns: list[str] = READING_COLUMNS)
 
 
 def quartile_bounds(readings: DataFrame, columns: list[str] = NUMERIC_COLUMNS) -> DataFrame:
-    """One row: q1__c and q3__c for each column (linear interpolation)."""
-    aggs = []
-    for c in columns:
-        q = F.percentile(F.col(c).cast("double"), F.array(F.lit(0.25), F.lit(0.75)))
-        aggs.append(q.alias(f"_q__{c}"))
-    one = readings.agg(*aggs)
+    """One row: q1__c and q3__c for each column (exact, linear interpolation, bounded memory)."""
+    from cellwatch.operators.quantiles import quantile_row
+    one = quantile_row(readings, columns, [0.25, 0.75])
     return one.select(*[F.col(f"_q__{c}")[0].alias(f"q1__{c}") for c in columns],
                       *[F.col(f"_q__{c}")[1].alias(f"q3__{c}") for c in columns])
 
@@ -146,7 +141,8 @@ def deduplicate(readings: DataFrame, columns: list[str] = READING_COLUMNS) -> Da
 
 def median_impute(readings: DataFrame, columns: list[str] = NUMERIC_COLUMNS) -> DataFrame:
     """Nulls become the column's median (ints rounded half up); all-null columns stay null."""
-    med = readings.agg(*[F.percentile(F.col(c).cast("double"), 0.5).alias(f"_med__{c}") for c in columns])
+    from cellwatch.operators.quantiles import quantile_row
+    med = quantile_row(readings, columns, [0.5]).select(*[F.col(f"_q__{c}")[0].alias(f"_med__{c}") for c in columns])
     joined = readings.crossJoin(F.broadcast(med))
     out = []
     for f in readings.schema.fields:
@@ -172,8 +168,8 @@ def mode_impute(readings: DataFrame, columns: list[str] = TEXT_IMPUTED) -> DataF
 def winsorise(readings: DataFrame, columns: list[str] = WINSORISED, low: float = 0.01,
               high: float = 0.99) -> DataFrame:
     """Clip each column to its own ``low`` and ``high`` percentiles; nulls stay null."""
-    bounds = readings.agg(*[F.percentile(F.col(c), F.array(F.lit(low), F.lit(high))).alias(f"_p__{c}")
-                            for c in columns])
+    from cellwatch.operators.quantiles import quantile_row
+    bounds = quantile_row(readings, columns, [low, high], prefix="_p__")
     joined = readings.crossJoin(F.broadcast(bounds))
     out = []
     for c in readings.columns:
