@@ -224,3 +224,23 @@ def fleet_mean_resample(readings: DataFrame, columns: list[str]) -> DataFrame:
              .select(F.explode(F.sequence("_a", "_z", F.expr("INTERVAL 1 HOUR"))).alias("bucket_start")))
     out = spine.join(agg, "bucket_start", "left")
     return out.select("bucket_start", F.coalesce("readings", F.lit(0)).cast("long").alias("readings"), *columns)
+
+
+def degradation_vs_expected(readings: DataFrame, profiles: DataFrame, factor: float = 1.5) -> DataFrame:
+    """Observed yearly soh loss of each vehicle against the rate its current profile expects.
+
+    The current profile is the latest version by (created_at, profile_id). A vehicle
+    is flagged when it loses soh more than ``factor`` times faster than expected.
+    Vehicles without a profile or without a one-day observed span are left out.
+    """
+    observed = annual_rate(readings)
+    current = (profiles.groupBy("vehicle_id")
+               .agg(F.max_by(F.struct("degradation_rate", "usage_pattern"), F.struct("created_at", "profile_id"))
+                    .alias("_p"))
+               .select("vehicle_id", F.col("_p.degradation_rate").alias("expected_rate"),
+                       F.col("_p.usage_pattern").alias("usage_pattern")))
+    joined = observed.join(current, "vehicle_id", "inner")
+    ratio = F.try_divide(F.col("annual_rate"), F.col("expected_rate"))
+    return joined.select("vehicle_id", "vehicle_type", "usage_pattern", F.col("annual_rate").alias("observed_rate"),
+                         "expected_rate", (F.col("annual_rate") - F.col("expected_rate")).alias("excess_rate"),
+                         ratio.alias("rate_ratio"), F.coalesce(ratio > factor, F.lit(False)).alias("faster_than_expected"))

@@ -8,6 +8,7 @@ from cellwatch.operators import anomalies as A
 from cellwatch.sources.sinks import write_parquet
 from cellwatch.session import job_dir
 from cellwatch.sources.tables import load_readings
+from cellwatch.sources.tables import READINGS_CTE_SQL as _R
 
 COLS = ["timestamp", "vehicle_id", "soh", "voltage", "current", "power", "temperature"]
 
@@ -51,7 +52,6 @@ def anomaly_severity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---- reference SQL (DuckDB) for the query checks ------------------------------------------
-from cellwatch.sources.tables import READINGS_CTE_SQL as _R  # noqa: E402
 
 SOH_DROP_EVENTS_SQL = _R + """
 , c AS (SELECT *, soh - lag(soh) OVER (PARTITION BY vehicle_id ORDER BY "timestamp", reading_id) AS chg

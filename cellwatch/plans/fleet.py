@@ -9,6 +9,7 @@ from cellwatch.functions.bands import CRITICAL, WARNING
 from cellwatch.operators import fleet
 from cellwatch.operators.snapshot import filter_readings, latest_reading, latest_snapshot
 from cellwatch.sources.tables import load_readings, load_telemetry, read_table
+from cellwatch.sources.tables import NORM_TYPE_SQL as _T, READINGS_CTE_SQL as _R, SNAPSHOT_CTE_SQL as _S
 
 
 def _snapshot(spark: SparkSession, data_dir: str, **filters) -> DataFrame:
@@ -117,7 +118,6 @@ def composite_health_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---- reference SQL (DuckDB) for the query checks ------------------------------------------
-from cellwatch.sources.tables import NORM_TYPE_SQL as _T, READINGS_CTE_SQL as _R, SNAPSHOT_CTE_SQL as _S  # noqa: E402
 
 LATEST_SNAPSHOT_SQL = _S + "SELECT * FROM snapshot"
 

@@ -8,6 +8,8 @@ from cellwatch.operators import history as H
 from cellwatch.operators.ingest import clean_rows
 from cellwatch.sources.schemas import NUMERIC_COLUMNS
 from cellwatch.sources.tables import load_readings, read_table
+from cellwatch.sources.tables import READINGS_CTE_SQL as _R
+from cellwatch.sources.tables import CLEAN_CTE_SQL as _C
 
 
 def ingested(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +68,6 @@ __all__ = [n for n in dir() if not n.startswith("_")]
 
 
 # ---- reference SQL (DuckDB) for the query checks ------------------------------------------
-from cellwatch.sources.tables import READINGS_CTE_SQL as _R  # noqa: E402
 
 CUMULATIVE_CHANGE_SQL = _R + """
 , f AS (SELECT *, first_value(soh) OVER w AS fs, first_value(internal_resistance) OVER w AS fi,
@@ -146,7 +147,6 @@ TRAINING_SEQUENCES_COUNT_SQL = _R + """
 SELECT vehicle_id, count(*) - 24 AS sequences FROM readings GROUP BY vehicle_id HAVING count(*) > 24
 """
 
-from cellwatch.sources.tables import CLEAN_CTE_SQL as _C  # noqa: E402
 
 HOLDOUT_SPLIT_SQL = _C + """
 , p AS (SELECT reading_id, vehicle_id,
@@ -228,3 +228,20 @@ SELECT s.bucket_start, CAST(coalesce(a.readings, 0) AS BIGINT) AS readings, a.so
   a.battery_capacity, a.age_days
 FROM s LEFT JOIN a USING (bucket_start)
 """
+
+
+def degradation_vs_expected(spark: SparkSession, data_dir: str, factor: float = 1.5) -> DataFrame:
+    """Observed against expected yearly degradation per vehicle, flagging fast degraders."""
+    return H.degradation_vs_expected(ingested(spark, data_dir), read_table(spark, data_dir, "vehicle_profiles"), factor)
+
+
+DEGRADATION_VS_EXPECTED_SQL = ANNUAL_DEGRADATION_RATE_SQL.replace(
+    "SELECT vehicle_id, vehicle_type, (f - l) / span * 365 AS annual_rate FROM g WHERE n >= 2 AND span >= 1",
+    """, o AS (SELECT vehicle_id, vehicle_type, (f - l) / span * 365 AS annual_rate FROM g WHERE n >= 2 AND span >= 1),
+ p AS (SELECT DISTINCT ON (vehicle_id) vehicle_id, degradation_rate, usage_pattern FROM vehicle_profiles
+       ORDER BY vehicle_id, created_at DESC, profile_id DESC)
+SELECT vehicle_id, vehicle_type, usage_pattern, annual_rate AS observed_rate, degradation_rate AS expected_rate,
+  annual_rate - degradation_rate AS excess_rate,
+  CASE WHEN degradation_rate <> 0 THEN annual_rate / degradation_rate END AS rate_ratio,
+  coalesce(CASE WHEN degradation_rate <> 0 THEN annual_rate / degradation_rate END > 1.5, false) AS faster_than_expected
+FROM o JOIN p USING (vehicle_id)""")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cellwatch.operators import features as X
 from cellwatch.operators import profile as P
 from cellwatch.sources.tables import load_readings, load_telemetry, read_table
+from cellwatch.sources.tables import NORM_TYPE_SQL as _T, READINGS_CTE_SQL as _R
 
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +112,6 @@ __all__ = [n for n in dir() if not n.startswith("_")]
 
 
 # ---- reference SQL (DuckDB) for the query checks ------------------------------------------
-from cellwatch.sources.tables import NORM_TYPE_SQL as _T, READINGS_CTE_SQL as _R  # noqa: E402
 
 DATASET_SUMMARY_SQL = _R + """
 SELECT count(*) AS readings, count(DISTINCT vehicle_id) AS vehicles, avg(soh) AS avg_soh, min(soh) AS min_soh,

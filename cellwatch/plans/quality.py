@@ -11,6 +11,7 @@ from cellwatch.session import job_dir
 from cellwatch.sources.schemas import NUMERIC_COLUMNS, TELEMETRY_COLUMNS
 from cellwatch.sources.sinks import write_parquet
 from cellwatch.sources.tables import load_readings, read_table, readings
+from cellwatch.sources.tables import READINGS_CTE_SQL as _R
 
 
 def _raw_unique(spark, data_dir):
@@ -79,7 +80,6 @@ __all__ = [n for n in dir() if not n.startswith("_") and n not in ("F", "Q", "Da
 
 
 # ---- reference SQL (DuckDB) for the query checks ------------------------------------------
-from cellwatch.sources.tables import READINGS_CTE_SQL as _R  # noqa: E402
 
 DUPLICATE_COUNT_SQL = """
 WITH r AS (SELECT DISTINCT ON (reading_id) * FROM telemetry),

@@ -1,13 +1,16 @@
 """Writers: exports and versioned tables below the shared folder.
 
-A table that readers use is never overwritten in place. Each write goes to a
-new version folder and a small pointer file is switched afterwards, so a
-failed write leaves the previous version readable.
+A table that readers use is never overwritten in place and nothing is deleted.
+Each write goes to a new version folder whose name sorts by time; a version
+counts once Spark's commit marker (``_SUCCESS``) is in it, and readers take the
+newest committed version. A failed write therefore leaves the previous version
+readable.
 """
 
 from __future__ import annotations
 
 import os
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cellwatch.session import job_dir, shared_dir
 
-POINTER = "_CURRENT"
+COMMITTED = "_SUCCESS"
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -26,28 +29,17 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically (write aside, then rename)."""
+    """Write a new small text file (fails if it exists): written aside, then renamed."""
     fs, target = _hadoop_fs(spark, path)
+    if fs.exists(target):
+        raise FileExistsError(path)
     jvm = spark.sparkContext._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(path + f".{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
+    out = fs.create(tmp, False)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    fs.rename(tmp, target)
-
-
-def read_text(spark: SparkSession, path: str) -> str | None:
-    fs, target = _hadoop_fs(spark, path)
-    if not fs.exists(target):
-        return None
-    stream = fs.open(target)
-    reader = spark.sparkContext._jvm.java.io.BufferedReader(
-        spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    line = reader.readLine()
-    reader.close()
-    return line
+    if not fs.rename(tmp, target):
+        raise IOError(f"could not commit {path}")
 
 
 def table_root(spark: SparkSession, name: str, source: str | None = None) -> str:
@@ -65,18 +57,26 @@ def table_root(spark: SparkSession, name: str, source: str | None = None) -> str
 
 def write_version(spark: SparkSession, df: DataFrame, root: str, partition_by: list[str] | None = None,
                   fmt: str = "parquet") -> str:
-    """Write ``df`` as a new version under ``root`` and switch the pointer to it."""
-    version = os.path.join(root, f"v-{uuid.uuid4().hex}")
+    """Write ``df`` as a new, time-ordered version under ``root``; it becomes current on commit."""
+    version = os.path.join(root, f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
     writer = df.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(version)
-    write_text(spark, os.path.join(root, POINTER), version)
     return version
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:
-    return read_text(spark, os.path.join(root, POINTER))
+    """The newest version folder of ``root`` that carries the commit marker."""
+    fs, path = _hadoop_fs(spark, root)
+    if not fs.exists(path):
+        return None
+    names = sorted((s.getPath().getName() for s in fs.listStatus(path)
+                    if s.isDirectory() and s.getPath().getName().startswith("v-")), reverse=True)
+    for name in names:
+        if fs.exists(_hadoop_fs(spark, os.path.join(root, name, COMMITTED))[1]):
+            return os.path.join(root, name)
+    return None
 
 
 def read_current(spark: SparkSession, root: str, schema=None, fmt: str = "parquet") -> DataFrame | None:

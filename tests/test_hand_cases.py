@@ -1,4 +1,4 @@
-"""Hand-computed expectations on tiny inputs built in the tests."""
+"""Hand-computed expectations on tiny inputs built in the tests (all values are made up for the tests)."""
 
 import math
 

@@ -43,6 +43,7 @@ CASES = [
     (history.cumulative_change, history.CUMULATIVE_CHANGE_SQL),
     (history.rate_of_change, history.RATE_OF_CHANGE_SQL),
     (history.history_head_tail, history.HISTORY_HEAD_TAIL_SQL),
+    (history.degradation_vs_expected, history.DEGRADATION_VS_EXPECTED_SQL),
     (fleet.latest_reading_job, fleet.LATEST_READING_SQL),
     (anomalies.anomaly_severity_counts, anomalies.ANOMALY_SEVERITY_COUNTS_SQL),
     (quality.missing_value_profile, quality.MISSING_VALUE_PROFILE_SQL),
