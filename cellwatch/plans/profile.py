@@ -270,7 +270,7 @@ FROM readings WHERE "timestamp" >= (SELECT max("timestamp") FROM readings) - INT
 _CORR = ["soh", "voltage", '"current"', "power", "temperature", "internal_resistance", "cycle_count", "age_days"]
 
 CORRELATION_MATRIX_SQL = _R + "\nUNION ALL\n".join(
-    f"""SELECT '{a.strip(chr(34))}' AS x, '{b.strip(chr(34))}' AS y, regr_count({a}, {b}) AS n,
+    f"""SELECT '{a.strip(chr(34))}' AS x, '{b.strip(chr(34))}' AS y, CAST(regr_count({a}, {b}) AS BIGINT) AS n,
   CASE WHEN regr_count({a}, {b}) >= 2 AND regr_sxx({a}, {b}) > 0 AND regr_syy({a}, {b}) > 0
        THEN {'1.0' if a == b else f'greatest(-1.0, least(1.0, regr_sxy({a}, {b}) / sqrt(regr_sxx({a}, {b}) * regr_syy({a}, {b}))))'}
   END AS r FROM readings""" for a in _CORR for b in _CORR)
@@ -283,7 +283,7 @@ TREND_LINES_SQL = _R + f"""
     regr_r2(soh, {x}) AS r_{x}, regr_sxx(soh, {x}) AS v_{x}""" for x in ["temperature", "cycle_count", "age_days"]) + """
   FROM t GROUP BY GROUPING SETS ((ty), ()))
 """ + "\nUNION ALL\n".join(
-    f"""SELECT vehicle_type, '{x}' AS x_column, n_{x} AS n,
+    f"""SELECT vehicle_type, '{x}' AS x_column, CAST(n_{x} AS BIGINT) AS n,
   CASE WHEN n_{x} >= 2 AND v_{x} > 0 THEN s_{x} END AS slope,
   CASE WHEN n_{x} >= 2 AND v_{x} > 0 THEN i_{x} END AS intercept,
   CASE WHEN n_{x} >= 2 AND v_{x} > 0 THEN r_{x} END AS r2 FROM g""" for x in ["temperature", "cycle_count", "age_days"])
