@@ -12,7 +12,7 @@ bracket around its rank, with passes shared by all columns:
 * finish: exact ``percentile`` over the values inside each bracket only.
 
 Each narrowing round shrinks a bracket by a factor of about ``accuracy / 6``,
-so at 1e12 values two rounds reach the limit. Between passes only a few scalars
+so at 1e12 values about three rounds reach the limit. Between passes only a few scalars
 per column reach the driver.
 """
 
@@ -23,7 +23,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ACCURACY = 100_000
+ACCURACY = 10_000
 LIMIT = 1_000_000
 MAX_ROUNDS = 6
 
@@ -65,14 +65,25 @@ def _exact(df: DataFrame, columns: list[str], probs: list[float], limit: int, ac
         wide = [t for t in targets if t["inside"] > limit]
         if not wide:
             break
+        # Targets of one column that share a bracket share one summary.
+        groups: dict[tuple, list] = {}
+        for t in wide:
+            groups.setdefault((t["c"], t["lo"], t["hi"]), []).append(t)
         props = []
-        for j, t in enumerate(wide):
-            inside = F.when((cols[t["c"]] >= t["lo"]) & (cols[t["c"]] <= t["hi"]), cols[t["c"]])
-            rel_lo = max(0.0, (t["k"] - t["below"]) / max(t["inside"] - 1, 1) - margin)
-            rel_hi = min(1.0, (t["k2"] - t["below"]) / max(t["inside"] - 1, 1) + margin)
-            props.append(F.percentile_approx(inside, [rel_lo, rel_hi], accuracy).alias(f"p{j}"))
+        for g, (key, members) in enumerate(groups.items()):
+            c, lo, hi = key
+            inside = F.when((cols[c] >= lo) & (cols[c] <= hi), cols[c])
+            rels = []
+            for t in members:
+                span = max(t["inside"] - 1, 1)
+                rels += [max(0.0, (t["k"] - t["below"]) / span - margin), min(1.0, (t["k2"] - t["below"]) / span + margin)]
+            props.append(F.percentile_approx(inside, rels, accuracy).alias(f"p{g}"))
         got = _one(df.agg(*props))
-        proposals = [(t, got[f"p{j}"][0], got[f"p{j}"][1]) for j, t in enumerate(wide)]
+        proposals = []
+        for g, (key, members) in enumerate(groups.items()):
+            values = got[f"p{g}"]
+            for m, t in enumerate(members):
+                proposals.append((t, values[2 * m], values[2 * m + 1]))
         counts = _one(df.agg(*[F.count_if(cols[t["c"]] < lo).alias(f"b{j}") for j, (t, lo, _) in enumerate(proposals)],
                              *[F.count_if((cols[t["c"]] >= lo) & (cols[t["c"]] <= hi)).alias(f"w{j}")
                                for j, (t, lo, hi) in enumerate(proposals)]))
