@@ -13,7 +13,7 @@ bracket around its rank, with passes shared by all columns:
 
 Each narrowing round shrinks a bracket by a factor of about ``accuracy / 6``,
 so at 1e12 values about three rounds reach the limit. Between passes only a few scalars
-per column reach the driver.
+per column reach the Spark driver.
 """
 
 from __future__ import annotations
