@@ -96,25 +96,26 @@ def describe(readings: DataFrame, columns: list[str] = NUMERIC_COLUMNS) -> DataF
 
 
 def correlation(readings: DataFrame, columns: list[str] = CORRELATED) -> DataFrame:
-    """Pearson r for every ordered pair over pairwise-complete rows, in one pass."""
+    """Pearson r for every ordered pair over pairwise-complete rows.
+
+    Each reading is unpivoted into one row per unordered pair and a single grouped
+    aggregate of four ``regr_*`` moments runs per pair. Spark combines it map-side
+    right after the unpivot, so only (pairs x tasks) rows are shuffled, and the
+    four-function aggregate stays inside whole-stage code generation.
+    """
     pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
-    aggs = []
-    for a, b in pairs:
-        y, x = F.col(a).cast("double"), F.col(b).cast("double")
-        k = f"{a}__{b}"
-        aggs += [F.regr_count(y, x).alias(f"n_{k}"), F.regr_sxy(y, x).alias(f"sxy_{k}"),
-                 F.regr_sxx(y, x).alias(f"sxx_{k}"), F.regr_syy(y, x).alias(f"syy_{k}")]
-    one = readings.agg(*aggs)
-    rows = []
-    for a, b in pairs:
-        k = f"{a}__{b}"
-        n, sxy, sxx, syy = (F.col(f"{p}_{k}") for p in ("n", "sxy", "sxx", "syy"))
-        r = F.when((n >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
-        r = F.when(F.lit(a == b) & r.isNotNull(), F.lit(1.0)).otherwise(F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
-        rows.append(F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), n.alias("n"), r.alias("r")))
-        if a != b:
-            rows.append(F.struct(F.lit(b).alias("x"), F.lit(a).alias("y"), n.alias("n"), r.alias("r")))
-    return one.select(F.explode(F.array(*rows)).alias("p")).select("p.*")
+    arr = F.array(*[F.struct(F.lit(a).alias("x"), F.lit(b).alias("y"), F.col(a).cast("double").alias("va"),
+                             F.col(b).cast("double").alias("vb")) for a, b in pairs])
+    long = readings.select(F.explode(arr).alias("p")).select("p.*")
+    g = long.groupBy("x", "y").agg(F.regr_count("va", "vb").alias("n"), F.regr_sxy("va", "vb").alias("sxy"),
+                                   F.regr_sxx("va", "vb").alias("sxx"), F.regr_syy("va", "vb").alias("syy"))
+    n, sxy, sxx, syy = F.col("n"), F.col("sxy"), F.col("sxx"), F.col("syy")
+    r = F.when((n >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
+    r = F.when((F.col("x") == F.col("y")) & r.isNotNull(), F.lit(1.0)).otherwise(
+        F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
+    upper = g.select("x", "y", n.alias("n"), r.alias("r"))
+    lower = upper.filter(F.col("x") != F.col("y")).select(F.col("y").alias("x"), F.col("x").alias("y"), "n", "r")
+    return upper.unionByName(lower)
 
 
 def trend_lines(readings: DataFrame, xs: list[str] = TREND_X) -> DataFrame:
