@@ -213,7 +213,7 @@ def composite_health(readings: DataFrame) -> DataFrame:
         F.max_by("soh", F.when(F.col("soh").isNotNull(), event_order())).alias("current_soh"),
         F.avg("temperature").alias("mt"), F.stddev_samp("voltage").alias("sv"),
         F.avg("voltage").alias("mv"), F.avg("depth_of_discharge").alias("md"))
-    temperature = 100 - F.least(F.lit(100.0), 2 * F.abs(F.col("mt") - 25))
+    temperature = F.when(F.col("mt").isNotNull(), 100 - F.least(F.lit(100.0), 2 * F.abs(F.col("mt") - 25)))
     stability = 100 - 100 * safe_div("sv", "mv")
     cycle = 100 - 50 * F.col("md")
     out = g.select("vehicle_id", "current_soh", temperature.alias("temperature_score"),

@@ -112,7 +112,7 @@ def correlation(readings: DataFrame, columns: list[str] = CORRELATED) -> DataFra
     n, sxy, sxx, syy = F.col("n"), F.col("sxy"), F.col("sxx"), F.col("syy")
     r = F.when((n >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
     r = F.when((F.col("x") == F.col("y")) & r.isNotNull(), F.lit(1.0)).otherwise(
-        F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)))
+        F.when(r.isNotNull(), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))))
     upper = g.select("x", "y", n.alias("n"), r.alias("r"))
     lower = upper.filter(F.col("x") != F.col("y")).select(F.col("y").alias("x"), F.col("x").alias("y"), "n", "r")
     return upper.unionByName(lower)

@@ -256,7 +256,7 @@ FROM g
 COMPOSITE_HEALTH_SCORE_SQL = _R.replace("WITH readings AS", "WITH readings AS", 1) + """
 , g AS (SELECT vehicle_id,
           arg_max(soh, struct_pack(t := "timestamp", r := reading_id)) FILTER (WHERE soh IS NOT NULL) AS current_soh,
-          100 - least(100, 2 * abs(avg(temperature) - 25)) AS temperature_score,
+          CASE WHEN avg(temperature) IS NOT NULL THEN 100 - least(100, 2 * abs(avg(temperature) - 25)) END AS temperature_score,
           100 - 100 * CASE WHEN avg(voltage) <> 0 THEN stddev_samp(voltage) / avg(voltage) END AS stability_score,
           100 - 50 * avg(depth_of_discharge) AS cycle_score
         FROM readings GROUP BY vehicle_id)

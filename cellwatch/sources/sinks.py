@@ -90,9 +90,13 @@ def read_current(spark: SparkSession, root: str, schema=None, fmt: str = "parque
 
 
 def write_csv(spark: SparkSession, df: DataFrame, job: str, out_dir: str | None = None) -> str:
-    """CSV with a header line and no index column, in a new folder."""
+    """CSV with a header line and no index column, in a new folder; text keeps its white space and times their microseconds."""
     path = out_dir or job_dir(spark, job)
-    df.write.mode("errorifexists").option("header", True).csv(path)
+    (df.write.mode("errorifexists").option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+     .csv(path))
     return path
 
 

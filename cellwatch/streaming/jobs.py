@@ -64,20 +64,28 @@ def telemetry_stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def live_alerts_stream(spark: SparkSession, data_dir: str, warning: float = WARNING, critical: float = CRITICAL,
                        out_dir: str | None = None) -> DataFrame:
-    """Append an alert for each logged prediction below the warning threshold (file sink, exactly once)."""
+    """Append an alert for each logged prediction below the warning threshold, once per prediction, however late it comes."""
     root = _root(spark, "live_alerts_stream", out_dir)
-    preds = (table_stream(spark, data_dir, "prediction_log")
-             .withColumn("_et", as_event_time("prediction_timestamp"))
-             .withWatermark("_et", "1 day")
-             .dropDuplicatesWithinWatermark(["prediction_id"]))
-    alerts = (preds.filter(F.col("predicted_soh") < warning)
-              .select("prediction_id", "vehicle_id", "model_name", "predicted_soh", "prediction_timestamp",
-                      alert_band("predicted_soh", warning, critical).alias("band")))
-    q = (alerts.writeStream.format("parquet").option("path", os.path.join(root, "alerts"))
-         .option("checkpointLocation", os.path.join(root, "_checkpoint"))
-         .outputMode("append").trigger(availableNow=True).start())
-    run_available(q)
-    return spark.read.schema(alerts.schema).parquet(os.path.join(root, "alerts")).dropDuplicates(["prediction_id"])
+    alerts_root = os.path.join(root, "alerts")
+
+    def alerts_of(preds: DataFrame) -> DataFrame:
+        return preds.filter(F.col("predicted_soh") < warning).select(
+            "prediction_id", "vehicle_id", "model_name", "predicted_soh", "prediction_timestamp",
+            alert_band("predicted_soh", warning, critical).alias("band"))
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        alerts = alerts_of(batch).dropDuplicates(["prediction_id"])
+        seen = committed(spark, alerts_root, before=batch_id)
+        if seen is not None:
+            alerts = alerts.join(seen.select("prediction_id"), "prediction_id", "left_anti")
+        write_batch(alerts, alerts_root, batch_id)
+
+    preds = table_stream(spark, data_dir, "prediction_log")
+    run_available(preds.writeStream.foreachBatch(process).option("checkpointLocation", os.path.join(root, "_checkpoint"))
+                  .trigger(availableNow=True).start())
+    columns = alerts_of(preds).schema
+    alerts = committed(spark, alerts_root, columns)
+    return spark.createDataFrame([], columns) if alerts is None else alerts
 
 
 def _merge_rows(spark: SparkSession, table: str, updates: DataFrame, keys: list[str]) -> DataFrame:
