@@ -26,10 +26,12 @@ from pyspark.sql import functions as F
 from cellwatch.llm.text import read, training_row, words
 
 FREQUENT_WORDS = 1 << 22
-BUCKET_TOKENS = 3_000_000
+BUCKET_TOKENS = 1_000_000
+PARTITION_BUCKETS = 4
+PENDING_SUMS = 1_000_000
 DELETED_PARTS = 10
 SMOOTHING = 0.1
-BATCH_DOCS = 1 << 16
+BATCH_DOCS = 2000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 RATIO_STEPS = 8
 RATIO_BINS = 1024
@@ -40,56 +42,65 @@ PACKED_TYPES = [np.int64, np.uint8, np.uint64, np.uint16, np.uint64, np.uint16,
 SUMS = "doc_id long, known long, base double, score double"
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of each text's words and of the end behind them (0), and where texts begin."""
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """64-bit hashes of the different words (first the end of a text, 0), each token's place among them, and where texts begin."""
     flat, offsets = words(texts)
     encoded = flat.dictionary_encode()
-    known = np.array([xxhash.xxh64_intdigest(w) | 1 for w in encoded.dictionary.to_pylist()], np.uint64)
+    hashes = np.array([0, *(xxhash.xxh64_intdigest(w) | 1 for w in encoded.dictionary.to_pylist())], np.uint64)
     ends = offsets + np.arange(len(offsets))
-    tokens = np.zeros(ends[-1], np.uint64)
+    tokens = np.zeros(ends[-1], np.int32)
     inside = np.ones(len(tokens), bool)
     inside[ends[1:] - 1] = False
-    tokens[inside] = known[encoded.indices.to_numpy()] if len(flat) else 0
-    return tokens, ends
+    tokens[inside] = encoded.indices.to_numpy() + 1 if len(flat) else 0
+    return hashes, tokens, ends
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of few documents, which bound the memory of the arrays made from them."""
+    return (batch.slice(at, BATCH_DOCS) for batch in batches for at in range(0, len(batch), BATCH_DOCS))
+
+
+def _find(table: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of each hash in the table of frequent words, and whether it is missing there."""
+    place = np.minimum(np.searchsorted(table, hashes), len(table) - 1)
+    return place, table[place] != hashes
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        tokens, ends = _tokens(batch["text"])
-        found, at = np.unique(tokens, return_inverse=True)
+    for batch in _slices(batches):
+        hashes, tokens, ends = _tokens(batch["text"])
         kept = np.repeat(batch["part"].to_numpy() == KEPT, np.diff(ends))
-        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(np.bincount(at, minlength=len(found)).astype(np.int64)),
-                                          pa.array(np.bincount(at, kept, len(found)).astype(np.int64))], names=["word", "n", "kept"])
+        counts = [np.bincount(some, minlength=len(hashes)) for some in (tokens, tokens[kept])]
+        yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), *map(pa.array, counts)], names=["word", "n", "kept"])
 
 
 def _deal_batches(batches: Iterator[pa.RecordBatch], frequent, buckets: int) -> Iterator[pa.RecordBatch]:
     """One row per bucket with the rare words, the pairs after frequent words and those after rare words of many documents."""
     table = frequent.value[0]
-    for whole in batches:
-        for start in range(0, len(whole), BATCH_DOCS):
-            batch = whole.slice(start, BATCH_DOCS)
-            tokens, ends = _tokens(batch["text"])
-            docs = np.repeat(np.arange(len(batch), dtype=np.uint16), np.diff(ends))
-            place = np.minimum(np.searchsorted(table, tokens), len(table) - 1)
-            rare = table[place] != tokens
-            before = np.concatenate([tokens[-1:], tokens[:-1]])
-            place_before, rare_before = np.concatenate([place[-1:], place[:-1]]), np.concatenate([rare[-1:], rare[:-1]])
-            own = np.where(rare, (tokens >> np.uint64(24)) | np.uint64(1 << 40), place.astype(np.uint64))
-            pair = (place_before.astype(np.uint64) << np.uint64(41)) | own
-            groups = [(tokens[rare], [tokens[rare], docs[rare]]), ((pair * MIX)[~rare_before], [pair[~rare_before], docs[~rare_before]]),
-                      (before[rare_before], [before[rare_before], own[rare_before], docs[rare_before]])]
-            dealt = []
-            for key, arrays in groups:
-                bucket = ((key >> np.uint64(20)) % np.uint64(buckets)).astype(np.int32)
-                order = np.argsort(bucket, kind="stable")
-                cuts = np.searchsorted(bucket[order], np.arange(1, buckets))
-                dealt += [np.split(a[order], cuts) for a in arrays]
-            ids, part = batch["doc_id"].to_numpy(zero_copy_only=False).astype(np.int64).tobytes(), batch["part"].to_numpy().astype(np.uint8).tobytes()
-            for at in range(0, buckets, 64):
-                own = range(at, min(buckets, at + 64))
-                columns = [pa.array(own, pa.int32()), pa.array([ids] * len(own), pa.binary()), pa.array([part] * len(own), pa.binary())]
-                columns += [pa.array([arrays[k].tobytes() for k in own], pa.binary()) for arrays in dealt]
-                yield pa.RecordBatch.from_arrays(columns, names=[field.split()[0] for field in PACKED.split(", ")])
+    small = np.int16 if buckets < 1 << 15 else np.int32
+    for batch in _slices(batches):
+        hashes, codes, ends = _tokens(batch["text"])
+        place, rare = _find(table, hashes)
+        own = np.where(rare, (hashes >> np.uint64(24)) | np.uint64(1 << 40), place.astype(np.uint64))[codes]
+        docs = np.repeat(np.arange(len(batch), dtype=np.uint16), np.diff(ends))
+        codes_before = np.concatenate([codes[-1:], codes[:-1]])
+        tokens, before = hashes[codes], hashes[codes_before]
+        pair = (place.astype(np.uint64) << np.uint64(41))[codes_before] | own
+        rare, rare_before = rare[codes], rare[codes_before]
+        groups = [(tokens[rare], [tokens[rare], docs[rare]]), ((pair * MIX)[~rare_before], [pair[~rare_before], docs[~rare_before]]),
+                  (before[rare_before], [before[rare_before], own[rare_before], docs[rare_before]])]
+        dealt = []
+        for key, arrays in groups:
+            bucket = ((key >> np.uint64(20)) % np.uint64(buckets)).astype(small)
+            order = np.argsort(bucket, kind="stable")
+            cuts = np.searchsorted(bucket[order], np.arange(1, buckets, dtype=small))
+            dealt += [np.split(a[order], cuts) for a in arrays]
+        ids, part = batch["doc_id"].to_numpy(zero_copy_only=False).astype(np.int64).tobytes(), batch["part"].to_numpy().astype(np.uint8).tobytes()
+        for at in range(0, buckets, 64):
+            own = range(at, min(buckets, at + 64))
+            columns = [pa.array(own, pa.int32()), pa.array([ids] * len(own), pa.binary()), pa.array([part] * len(own), pa.binary())]
+            columns += [pa.array([arrays[k].tobytes() for k in own], pa.binary()) for arrays in dealt]
+            yield pa.RecordBatch.from_arrays(columns, names=[field.split()[0] for field in PACKED.split(", ")])
 
 
 class _Bucket:
@@ -160,7 +171,14 @@ def mixture_weights(counts: np.ndarray, rounds: int = 200) -> np.ndarray:
 
 
 def _score(rows, frequent, weights) -> Iterator[tuple[bytes]]:
-    """Sums of each document's logarithms over the tokens of a bucket, packed."""
+    """Sums of each document's logarithms over the tokens of some buckets, packed."""
+    pending, waiting = [], 0
+
+    def merged():
+        ids, at = np.unique(np.concatenate([sums[0] for sums in pending]), return_inverse=True)
+        known, base, score = (np.bincount(at, np.concatenate([sums[k] for sums in pending]), len(ids)) for k in (1, 2, 3))
+        return np.stack([ids, known.astype(np.int64), base.view(np.int64), score.view(np.int64)]).tobytes()
+
     for bucket in _by_bucket(rows, frequent):
         size = len(bucket.ids)
         pairs, contexts = bucket.counts([KEPT, DELETED])
@@ -171,7 +189,13 @@ def _score(rows, frequent, weights) -> Iterator[tuple[bytes]]:
         n = np.bincount(at, (bucket.part != UNSEEN)[bucket.rare_doc], len(found))[at] if len(found) else np.zeros(0)
         known, base = np.bincount(bucket.rare_doc, n > 0, size), np.bincount(bucket.rare_doc, np.log10(n + SMOOTHING), size)
         some = (score != 0) | (base != 0)
-        yield (np.stack([bucket.ids[some], known[some].astype(np.int64), base[some].view(np.int64), score[some].view(np.int64)]).tobytes(),)
+        pending.append((bucket.ids[some], known[some], base[some], score[some]))
+        waiting += np.count_nonzero(some)
+        if waiting >= PENDING_SUMS:
+            yield (merged(),)
+            pending, waiting = [], 0
+    if pending:
+        yield (merged(),)
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,11 +209,10 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _frequent_sums(batches: Iterator[pa.RecordBatch], frequent) -> Iterator[pa.RecordBatch]:
     """Token counts, and the part of the sums that frequent words give."""
     table, n = frequent.value[:2]
-    for batch in batches:
-        tokens, ends = _tokens(batch["text"])
-        place = np.minimum(np.searchsorted(table, tokens), len(table) - 1)
-        hit = table[place] == tokens
-        logs = np.where(hit, np.log10(n[place] + SMOOTHING), 0.0)
+    for batch in _slices(batches):
+        hashes, tokens, ends = _tokens(batch["text"])
+        place, rare = _find(table, hashes)
+        logs, hit = np.where(rare, 0.0, np.log10(n[place] + SMOOTHING))[tokens], ~rare[tokens]
         yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(np.diff(ends)), pa.array(np.add.reduceat(hit.astype(np.int64), ends[:-1])),
                                           pa.array(np.add.reduceat(logs, ends[:-1]))], names=["doc_id", "n_tokens", "known", "base"])
 
@@ -219,8 +242,8 @@ def scored(docs: DataFrame) -> DataFrame:
     frequent = spark.sparkContext.broadcast((table[order], n, kept, rare_share, everything))
     buckets = 1 + total // BUCKET_TOKENS
     dealt = (docs.mapInArrow(lambda batches: _deal_batches(batches, frequent, buckets), PACKED)
-             .repartition(buckets, "bucket").sortWithinPartitions("bucket").rdd)
-    weights = mixture_weights(dealt.mapPartitions(lambda rows: _ratio_counts(rows, frequent)).reduce(np.add))
+             .repartition(-(-buckets // PARTITION_BUCKETS), "bucket").sortWithinPartitions("bucket").rdd)
+    weights = mixture_weights(dealt.mapPartitions(lambda rows: _ratio_counts(rows, frequent)).fold(np.zeros((64, RATIO_BINS), np.int64), np.add))
     sums = (spark.createDataFrame(dealt.mapPartitions(lambda rows: _score(rows, frequent, weights)), "packed binary").mapInArrow(_unpack, SUMS)
             .select("doc_id", F.lit(0).cast("long").alias("n_tokens"), "known", "base", "score"))
     own = docs.mapInArrow(lambda batches: _frequent_sums(batches, frequent), "doc_id long, n_tokens long, known long, base double")
