@@ -26,12 +26,12 @@ from pyspark.sql import functions as F
 from cellwatch.llm.text import read, training_row, words
 
 FREQUENT_WORDS = 1 << 22
-BUCKET_TOKENS = 1_000_000
+BUCKET_TOKENS = 500_000
 PARTITION_BUCKETS = 4
 PENDING_SUMS = 1_000_000
 DELETED_PARTS = 10
 SMOOTHING = 0.1
-BATCH_DOCS = 2000
+BATCH_DOCS = 1000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 RATIO_STEPS = 8
 RATIO_BINS = 1024
@@ -39,6 +39,8 @@ RATIO_BINS = 1024
 KEPT, DELETED, UNSEEN = 0, 1, 2
 PACKED = "bucket int, ids binary, part binary, rare binary, rare_doc binary, pair binary, pair_doc binary, after_rare binary, word binary, after_doc binary"
 PACKED_TYPES = [np.int64, np.uint8, np.uint64, np.uint16, np.uint64, np.uint16, np.uint64, np.uint64, np.uint16]
+#: Places, among the arrays dealt, of those that number documents.
+DOC_ARRAYS = (1, 3, 6)
 SUMS = "doc_id long, known long, base double, score double"
 
 
@@ -75,7 +77,12 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _deal_batches(batches: Iterator[pa.RecordBatch], frequent, buckets: int) -> Iterator[pa.RecordBatch]:
-    """One row per bucket with the rare words, the pairs after frequent words and those after rare words of many documents."""
+    """One row per bucket with the rare words, the pairs after frequent words and those after rare words of many documents.
+
+    A row names only the documents whose tokens it holds, and buckets without
+    tokens get none, so the rows grow with the tokens and not with the buckets.
+    Ids are stored as differences, which compress well.
+    """
     table = frequent.value[0]
     small = np.int16 if buckets < 1 << 15 else np.int32
     for batch in _slices(batches):
@@ -95,12 +102,20 @@ def _deal_batches(batches: Iterator[pa.RecordBatch], frequent, buckets: int) ->
             order = np.argsort(bucket, kind="stable")
             cuts = np.searchsorted(bucket[order], np.arange(1, buckets, dtype=small))
             dealt += [np.split(a[order], cuts) for a in arrays]
-        ids, part = batch["doc_id"].to_numpy(zero_copy_only=False).astype(np.int64).tobytes(), batch["part"].to_numpy().astype(np.uint8).tobytes()
-        for at in range(0, buckets, 64):
-            own = range(at, min(buckets, at + 64))
-            columns = [pa.array(own, pa.int32()), pa.array([ids] * len(own), pa.binary()), pa.array([part] * len(own), pa.binary())]
-            columns += [pa.array([arrays[k].tobytes() for k in own], pa.binary()) for arrays in dealt]
-            yield pa.RecordBatch.from_arrays(columns, names=[field.split()[0] for field in PACKED.split(", ")])
+        ids, part = batch["doc_id"].to_numpy(zero_copy_only=False).astype(np.int64), batch["part"].to_numpy().astype(np.uint8)
+        rows = []
+        for k in range(buckets):
+            arrays = [split[k] for split in dealt]
+            own = [arrays[at] for at in DOC_ARRAYS]
+            held = np.unique(np.concatenate(own))
+            if len(held):
+                for at, docs in zip(DOC_ARRAYS, own):
+                    arrays[at] = np.searchsorted(held, docs).astype(np.uint16)
+                rows.append((k, *(a.tobytes() for a in (np.diff(ids[held], prepend=0), part[held], *arrays))))
+            if len(rows) == 64 or rows and k == buckets - 1:
+                columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), [pa.int32()] + [pa.binary()] * len(PACKED_TYPES))]
+                yield pa.RecordBatch.from_arrays(columns, names=[field.split()[0] for field in PACKED.split(", ")])
+                rows = []
 
 
 class _Bucket:
@@ -111,6 +126,7 @@ class _Bucket:
         columns, shift = [[] for _ in PACKED_TYPES], 0
         for row in rows:
             arrays = [np.frombuffer(value, kind) for value, kind in zip(row[1:], PACKED_TYPES)]
+            arrays[0] = np.cumsum(arrays[0])
             for k in (3, 5, 8):
                 arrays[k] = arrays[k].astype(np.uint32) + np.uint32(shift)
             shift += len(arrays[0])
