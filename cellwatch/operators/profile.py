@@ -157,6 +157,19 @@ def histogram(readings: DataFrame, column: str = "temperature", nbins: int = 30)
                     F.coalesce("count", F.lit(0)).cast("long").alias("count")))
 
 
+def histogram_by(rows: DataFrame, column: str, group: str, nbins: int = 30) -> DataFrame:
+    """An equal-width histogram of ``column`` for each ``group``, between the group's own bounds, with empty bins."""
+    vals = rows.select(group, F.col(column).cast("double").alias("x")).filter(F.col("x").isNotNull())
+    bounds = vals.groupBy(F.col(group).alias("_g")).agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
+    width = (F.col("hi") - F.col("lo")) / nbins
+    at = F.when(F.col("hi") == F.col("lo"), 1).otherwise(F.least(F.floor((F.col("x") - F.col("lo")) / width) + 1, F.lit(nbins)))
+    counts = vals.join(bounds, vals[group].eqNullSafe(bounds["_g"])).groupBy("_g", "lo", "hi", at.cast("int").alias("bin")).count()
+    empty = bounds.select("*", F.explode(F.sequence(F.lit(1), F.lit(nbins))).alias("bin"), F.lit(0).cast("long").alias("count"))
+    return counts.unionByName(empty).groupBy("_g", "lo", "hi", "bin").agg(F.sum("count").alias("count")).select(
+        F.col("_g").alias(group), "bin", (F.col("lo") + (F.col("bin") - 1) * width).alias("lower"),
+        (F.col("lo") + F.col("bin") * width).alias("upper"), "count")
+
+
 def grouped_distribution(readings: DataFrame, variables: list[str] = DISTRIBUTED) -> DataFrame:
     """Box-plot statistics per (normalised type, variable)."""
     long = (readings.withColumn("vehicle_type", norm_type())

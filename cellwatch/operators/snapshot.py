@@ -9,7 +9,9 @@ cannot change a maximum, so neither needs the reading_id deduplication.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellwatch.sources.schemas import SNAPSHOT_VALUE_COLUMNS, TELEMETRY_COLUMNS
@@ -20,8 +22,8 @@ def event_order(ts: str = "timestamp", tie: str = "reading_id"):
     return F.struct(F.col(ts), F.col(tie))
 
 
-def latest_snapshot(telemetry: DataFrame, key: str = "vehicle_id") -> DataFrame:
-    """Per vehicle: latest timestamp, and each column's latest non-null value.
+def latest_snapshot(telemetry: DataFrame, key: str = "vehicle_id", more: Sequence[Column] = ()) -> DataFrame:
+    """Per vehicle: latest timestamp, each column's latest non-null value, and the aggregates in ``more``.
 
     One row may combine values of different readings (a column that is null in
     the newest reading keeps its last known value).
@@ -31,7 +33,7 @@ def latest_snapshot(telemetry: DataFrame, key: str = "vehicle_id") -> DataFrame:
     for c in SNAPSHOT_VALUE_COLUMNS:
         if c in telemetry.columns:
             aggs.append(F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order)).alias(c))
-    return telemetry.groupBy(key).agg(*aggs)
+    return telemetry.groupBy(key).agg(*aggs, *more)
 
 
 def latest_reading(telemetry: DataFrame, key: str = "vehicle_id") -> DataFrame:
@@ -41,9 +43,10 @@ def latest_reading(telemetry: DataFrame, key: str = "vehicle_id") -> DataFrame:
     return telemetry.groupBy(key).agg(newest).select(key, *[F.col("r")[c].alias(c) for c in cols])
 
 
-def filter_readings(telemetry: DataFrame, types: list[str] | None = None,
+def filter_readings(telemetry: DataFrame, types: Sequence[str] | None = None,
                     soh_range: tuple[float, float] | None = None,
-                    age_range: tuple[float, float] | None = None) -> DataFrame:
+                    age_range: tuple[float, float] | None = None,
+                    date_range: tuple[str, str] | None = None) -> DataFrame:
     """Fleet filter applied to readings before the snapshot (inclusive ranges).
 
     ``types`` compares the trimmed, lower-cased type; an empty list keeps
@@ -57,4 +60,6 @@ def filter_readings(telemetry: DataFrame, types: list[str] | None = None,
         out = out.filter(F.col("soh").between(soh_range[0], soh_range[1]))
     if age_range is not None:
         out = out.filter(F.col("age_days").between(age_range[0], age_range[1]))
+    if date_range is not None:
+        out = out.filter(F.to_date("timestamp").between(*[F.lit(d).cast("date") for d in date_range]))
     return out

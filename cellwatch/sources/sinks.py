@@ -144,19 +144,20 @@ def list_dirs(spark: SparkSession, root: str, prefix: str) -> list[str]:
                   if s.isDirectory() and s.getPath().getName().startswith(prefix))
 
 
-def append_part(spark: SparkSession, df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
-    """Append ``df`` to an append-only table as one new part folder.
+def append_part(spark: SparkSession, df: DataFrame, root: str, partition_by: list[str] | None = None,
+                name: str | None = None) -> str:
+    """Append ``df`` to an append-only table as one new part folder, ``name`` or a fresh one.
 
     The part is written under ``_staging`` (ignored by readers) and then renamed
     into place, so a failed run leaves no partial part visible.
     """
-    name = f"part={uuid.uuid4().hex}"
-    staging = os.path.join(root, "_staging", name)
+    fresh = f"part={uuid.uuid4().hex}"
+    staging = os.path.join(root, "_staging", fresh)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(staging)
-    final = os.path.join(root, name)
+    final = os.path.join(root, name or fresh)
     rename(spark, staging, final)
     return final
 

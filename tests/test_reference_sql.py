@@ -6,11 +6,15 @@ import os
 import duckdb
 import pytest
 
-from cellwatch.plans import anomalies, fleet, history, models, profile, quality, store
+from cellwatch.plans import anomalies, fleet, history, models, monitoring, planning, profile, quality, rollups, store
 
 TABLES = ["telemetry", "vehicle_profiles", "vehicle_regions", "model_results", "prediction_log", "score_requests"]
 
 CASES = [
+    (monitoring.model_drift_report, monitoring.MODEL_DRIFT_REPORT_SQL),
+    (monitoring.forecast_backtest, monitoring.FORECAST_BACKTEST_SQL),
+    (planning.health_by_usage_cohort, planning.HEALTH_BY_USAGE_COHORT_SQL),
+    (planning.replacement_plan, planning.REPLACEMENT_PLAN_SQL),
     (fleet.latest_snapshot_job, fleet.LATEST_SNAPSHOT_SQL),
     (fleet.fleet_health_by_type, fleet.FLEET_HEALTH_BY_TYPE_SQL),
     (fleet.capacity_by_type, fleet.CAPACITY_BY_TYPE_SQL),
@@ -98,6 +102,9 @@ CASES = [
 
 # Store jobs write into the test's own folder; their returned tables are compared.
 STORE_CASES = [
+    (monitoring.prediction_history_export, monitoring.PREDICTION_HISTORY_SQL),
+    (planning.fleet_dashboard_report, planning.FLEET_DASHBOARD_REPORT_SQL),
+    (rollups.telemetry_rollups, rollups.TELEMETRY_ROLLUPS_SQL),
     (store.telemetry_ingest, store.TELEMETRY_INGEST_SQL),
     (store.store_statistics, store.STORE_STATISTICS_SQL),
     (store.retention_cleanup, store.RETENTION_CLEANUP_SQL),
