@@ -92,7 +92,7 @@ def read_current(spark: SparkSession, root: str, schema=None, fmt: str = "parque
 def write_csv(spark: SparkSession, df: DataFrame, job: str, out_dir: str | None = None) -> str:
     """CSV with a header line and no index column, in a new folder; text keeps its white space and times their microseconds."""
     path = out_dir or job_dir(spark, job)
-    (df.write.mode("errorifexists").option("header", True)
+    (df.write.mode("errorifexists").option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
      .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
@@ -100,6 +100,16 @@ def write_csv(spark: SparkSession, df: DataFrame, job: str, out_dir: str | None
     return path
 
 
+def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
+    """What ``write_csv`` wrote, with line breaks, quotes and white space in texts unchanged.
+
+    An empty field is null and a quoted empty one an empty text; Spark tells them
+    apart only if its null marker is not empty itself.
+    """
+    return (spark.read.schema(schema).option("header", True).option("escape", '"').option("multiLine", True).option("nullValue", "\u0000")
+            .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path))
+
+
 def write_json_lines(spark: SparkSession, df: DataFrame, job: str, out_dir: str | None = None) -> str:
     """JSON Lines (splittable) with ISO-8601 timestamps, in a new folder."""
     path = out_dir or job_dir(spark, job)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cellwatch.operators.fleet import composite_health
 from cellwatch.operators.profile import correlation
 from cellwatch.plans import store
-from cellwatch.sources.sinks import write_csv
+from cellwatch.sources.sinks import read_csv, write_csv
 from cellwatch.streaming import jobs
 
 
@@ -53,3 +53,11 @@ def test_alerts_from_late_files(spark, data_root, tmp_path):
     shutil.copy(parts[-1], table)
     found = [r.prediction_id for r in jobs.live_alerts_stream(spark, data, warning=80.0, out_dir=out).collect()]
     assert len(found) == len(set(found)) and set(found) == expected
+
+
+def test_csv_reads_back_unchanged(spark, out_dir):
+    names = ['a,b', 'say "x"', ' wide ', 'two\nlines', 'cr\r\nlf', 'back\\slash', 'end\\', '\\"', '#1', '', None]
+    rows = spark.createDataFrame([(n, t("2024-01-01 00:00:00.000123"), None, 0.1 + k) for k, n in enumerate(names)],
+                                 "a string, b timestamp_ntz, c double, d double")
+    back = read_csv(spark, write_csv(spark, rows, "x", out_dir), rows.schema)
+    assert sorted(back.collect(), key=lambda r: r.d) == rows.collect()
