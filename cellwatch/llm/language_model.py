@@ -29,6 +29,7 @@ FREQUENT_WORDS = 1 << 22
 BUCKET_TOKENS = 500_000
 PARTITION_BUCKETS = 4
 PENDING_SUMS = 1_000_000
+SLICE_TOKENS = 5_000_000
 DELETED_PARTS = 10
 SMOOTHING = 0.1
 BATCH_DOCS = 1000
@@ -186,14 +187,25 @@ def mixture_weights(counts: np.ndarray, rounds: int = 200) -> np.ndarray:
     return weights
 
 
-def _score(rows, frequent, weights) -> Iterator[tuple[bytes]]:
-    """Sums of each document's logarithms over the tokens of some buckets, packed."""
+def _added(parts: list[np.ndarray]) -> np.ndarray:
+    """Sums by document: ids, known words and the two logarithm sums, each a row of 64-bit values."""
+    ids, known, base, score = np.concatenate(parts, axis=1)
+    ids, at = np.unique(ids, return_inverse=True)
+    sums = (np.bincount(at, values, len(ids)) for values in (known, base.view(np.float64), score.view(np.float64)))
+    return np.stack([ids, next(sums).astype(np.int64), *(values.view(np.int64) for values in sums)])
+
+
+def _score(rows, frequent, weights, slices: int) -> Iterator[tuple[int, bytes]]:
+    """Sums of each document's logarithms over the tokens of some buckets, packed by slices of documents."""
     pending, waiting = [], 0
 
-    def merged():
-        ids, at = np.unique(np.concatenate([sums[0] for sums in pending]), return_inverse=True)
-        known, base, score = (np.bincount(at, np.concatenate([sums[k] for sums in pending]), len(ids)) for k in (1, 2, 3))
-        return np.stack([ids, known.astype(np.int64), base.view(np.int64), score.view(np.int64)]).tobytes()
+    def packed():
+        sums = _added(pending)
+        own = (sums[0].view(np.uint64) * MIX >> np.uint64(20)) % np.uint64(slices)
+        order = np.argsort(own, kind="stable")
+        present, starts = np.unique(own[order], return_index=True)
+        for k, part in zip(present.tolist(), np.split(sums[:, order], starts[1:], axis=1)):
+            yield k, part.tobytes()
 
     for bucket in _by_bucket(rows, frequent):
         size = len(bucket.ids)
@@ -205,21 +217,37 @@ def _score(rows, frequent, weights) -> Iterator[tuple[bytes]]:
         n = np.bincount(at, (bucket.part != UNSEEN)[bucket.rare_doc], len(found))[at] if len(found) else np.zeros(0)
         known, base = np.bincount(bucket.rare_doc, n > 0, size), np.bincount(bucket.rare_doc, np.log10(n + SMOOTHING), size)
         some = (score != 0) | (base != 0)
-        pending.append((bucket.ids[some], known[some], base[some], score[some]))
+        pending.append(np.stack([bucket.ids[some], known[some].astype(np.int64), base[some].view(np.int64), score[some].view(np.int64)]))
         waiting += np.count_nonzero(some)
         if waiting >= PENDING_SUMS:
-            yield (merged(),)
+            yield from packed()
             pending, waiting = [], 0
     if pending:
-        yield (merged(),)
+        yield from packed()
+
 
+def _add_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document from the packed sums of its slice, which follow one another."""
+    now, pending, waiting = None, [], 0
+
+    def rows():
+        ids, known, base, score = _added(pending)
+        return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(known), pa.array(base.view(np.float64)), pa.array(score.view(np.float64))],
+                                          names=["doc_id", "known", "base", "score"])
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for packed in batch["packed"]:
-            ids, known, base, score = np.frombuffer(packed.as_buffer(), np.int64).reshape(4, -1)
-            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(known), pa.array(base.view(np.float64)), pa.array(score.view(np.float64))],
-                                             names=["doc_id", "known", "base", "score"])
+        for own, packed in zip(batch["slice"].to_pylist(), batch["packed"]):
+            if pending and own != now:
+                yield rows()
+                pending, waiting = [], 0
+            now = own
+            pending.append(np.frombuffer(packed.as_buffer(), np.int64).reshape(4, -1))
+            waiting += pending[-1].shape[1]
+            if waiting >= PENDING_SUMS:
+                pending = [_added(pending)]
+                waiting = 0
+    if pending:
+        yield rows()
 
 
 def _frequent_sums(batches: Iterator[pa.RecordBatch], frequent) -> Iterator[pa.RecordBatch]:
@@ -260,7 +288,9 @@ def scored(docs: DataFrame) -> DataFrame:
     dealt = (docs.mapInArrow(lambda batches: _deal_batches(batches, frequent, buckets), PACKED)
              .repartition(-(-buckets // PARTITION_BUCKETS), "bucket").sortWithinPartitions("bucket").rdd)
     weights = mixture_weights(dealt.mapPartitions(lambda rows: _ratio_counts(rows, frequent)).fold(np.zeros((64, RATIO_BINS), np.int64), np.add))
-    sums = (spark.createDataFrame(dealt.mapPartitions(lambda rows: _score(rows, frequent, weights)), "packed binary").mapInArrow(_unpack, SUMS)
+    slices = 1 + total // SLICE_TOKENS
+    sums = (spark.createDataFrame(dealt.mapPartitions(lambda rows: _score(rows, frequent, weights, slices)), "slice long, packed binary")
+            .repartition("slice").sortWithinPartitions("slice").mapInArrow(_add_slices, SUMS)
             .select("doc_id", F.lit(0).cast("long").alias("n_tokens"), "known", "base", "score"))
     own = docs.mapInArrow(lambda batches: _frequent_sums(batches, frequent), "doc_id long, n_tokens long, known long, base double")
     both = own.select("*", F.lit(0.0).alias("score")).unionByName(sums).groupBy("doc_id").agg(
