@@ -40,6 +40,16 @@ def hour_start(ts: str | Column = "timestamp") -> Column:
     return F.timestamp_add("HOUR", F.hour(t), F.to_date(t).cast("timestamp_ntz"))
 
 
+def period_start(unit: str, ts: str | Column = "timestamp") -> Column:
+    """Start of the ``hour``, ``day``, ``week`` (Monday) or ``month`` of a zone-less timestamp, still zone-less."""
+    if unit not in ("hour", "day", "week", "month"):
+        raise ValueError(f"no such period: {unit}")
+    if unit == "hour":
+        return hour_start(ts)
+    day = F.to_date(col(ts))
+    return (day if unit == "day" else F.trunc(day, unit)).cast("timestamp_ntz")
+
+
 def hour_index(ts: str | Column = "timestamp") -> Column:
     """Hours since 1970-01-01 00:00 of a zone-less timestamp (a long bucket key)."""
     t = col(ts)

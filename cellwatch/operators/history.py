@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellwatch.functions.bands import health_status
-from cellwatch.functions.columns import epoch_seconds, hour_start, norm_type, round_half_up
+from cellwatch.functions.columns import epoch_seconds, norm_type, period_start, round_half_up
 from cellwatch.operators.sequence import (block_window, carry_backward, carry_forward, halo_blocks,
                                           rolling_stats, with_positions)
 from cellwatch.operators.snapshot import event_order
@@ -197,10 +197,10 @@ HOURLY_MEANS = ["soh", "voltage", "current", "power", "temperature", "humidity",
                 "depth_of_discharge"]
 
 
-def hourly_resample(readings: DataFrame) -> DataFrame:
-    """Per vehicle and hour, empty hours between its first and last reading kept."""
+def hourly_resample(readings: DataFrame, unit: str = "hour") -> DataFrame:
+    """Per vehicle and hour (or day, week, month), empty periods between its first and last reading kept."""
     order = event_order()
-    b = readings.withColumn("bucket_start", hour_start("timestamp"))
+    b = readings.withColumn("bucket_start", period_start(unit))
     agg = b.groupBy("vehicle_id", "bucket_start").agg(
         F.count("*").alias("readings"), *[F.avg(c).alias(c) for c in HOURLY_MEANS],
         F.coalesce(F.sum("energy_consumed"), F.lit(0.0)).alias("energy_consumed"),
@@ -209,19 +209,20 @@ def hourly_resample(readings: DataFrame) -> DataFrame:
         F.min_by("battery_capacity", F.when(F.col("battery_capacity").isNotNull(), order)).alias("battery_capacity"))
     # The spine has one row per vehicle and hour of its span: bounded by the time span, not by readings.
     spine = (agg.groupBy("vehicle_id").agg(F.min("bucket_start").alias("_a"), F.max("bucket_start").alias("_z"))
-             .select("vehicle_id", F.explode(F.sequence("_a", "_z", F.expr("INTERVAL 1 HOUR"))).alias("bucket_start")))
+             .select("vehicle_id", F.explode(F.sequence("_a", "_z", F.expr(f"INTERVAL 1 {unit}"))).alias("bucket_start")))
     out = spine.join(agg, ["vehicle_id", "bucket_start"], "left")
     return out.select("vehicle_id", "bucket_start", F.coalesce("readings", F.lit(0)).cast("long").alias("readings"),
                       *HOURLY_MEANS, F.coalesce("energy_consumed", F.lit(0.0)).alias("energy_consumed"),
                       "cycle_count", "age_days", "battery_capacity")
 
 
-def fleet_mean_resample(readings: DataFrame, columns: list[str]) -> DataFrame:
-    b = readings.withColumn("bucket_start", hour_start("timestamp"))
+def fleet_mean_resample(readings: DataFrame, columns: list[str], unit: str = "hour") -> DataFrame:
+    """Fleet-wide means per hour (or day, week, month), empty periods kept."""
+    b = readings.withColumn("bucket_start", period_start(unit))
     agg = b.groupBy("bucket_start").agg(F.count("*").alias("readings"),
                                         *[F.avg(F.col(c).cast("double")).alias(c) for c in columns])
     spine = (agg.agg(F.min("bucket_start").alias("_a"), F.max("bucket_start").alias("_z"))
-             .select(F.explode(F.sequence("_a", "_z", F.expr("INTERVAL 1 HOUR"))).alias("bucket_start")))
+             .select(F.explode(F.sequence("_a", "_z", F.expr(f"INTERVAL 1 {unit}"))).alias("bucket_start")))
     out = spine.join(agg, "bucket_start", "left")
     return out.select("bucket_start", F.coalesce("readings", F.lit(0)).cast("long").alias("readings"), *columns)
 

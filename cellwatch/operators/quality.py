@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellwatch.functions.columns import round_half_up
+from cellwatch.session import saved
 from cellwatch.sources.schemas import NUMERIC_COLUMNS, READING_COLUMNS
 
 WINSORISED = ["soh", "voltage", "current", "power", "temperature"]
@@ -158,9 +159,15 @@ def median_impute(readings: DataFrame, columns: list[str] = NUMERIC_COLUMNS) ->
 
 
 def mode_impute(readings: DataFrame, columns: list[str] = TEXT_IMPUTED) -> DataFrame:
-    """Nulls become the most frequent value; ties go to the smallest value."""
-    modes = readings.agg(*[F.mode(c, deterministic=True).alias(f"_mode__{c}") for c in columns])
-    joined = readings.crossJoin(F.broadcast(modes))
+    """Nulls become the most frequent value; ties go to the smallest value.
+
+    Values are counted in groups of their own, so no task holds all of them.
+    """
+    joined = readings
+    for c in columns:
+        counts = readings.filter(F.col(c).isNotNull()).groupBy(c).agg(F.count("*").alias("_n"))
+        mode = counts.agg(F.min_by(c, F.struct(-F.col("_n"), F.col(c))).alias(f"_mode__{c}"))
+        joined = joined.crossJoin(F.broadcast(mode))
     return joined.select(*[F.coalesce(F.col(c), F.col(f"_mode__{c}")).alias(c) if c in columns else F.col(c)
                            for c in readings.columns])
 
@@ -188,6 +195,10 @@ def clamp_soh(readings: DataFrame, low: float = 70.0, high: float = 100.0) -> Da
 
 
 def clean(readings: DataFrame) -> DataFrame:
-    """Deduplicate, impute by median and mode, winsorise, clamp soh, in that order."""
-    return (readings.transform(deduplicate).transform(median_impute).transform(mode_impute)
-            .transform(winsorise).transform(clamp_soh))
+    """Deduplicate, impute by median and mode, winsorise, clamp soh, in that order.
+
+    Steps that take table-wide statistics read their input several times, so it is saved first.
+    """
+    unique = saved(deduplicate(readings))
+    filled = saved(unique.transform(median_impute).transform(mode_impute))
+    return filled.transform(winsorise).transform(clamp_soh)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellwatch.operators import anomalies as A
 from cellwatch.sources.sinks import write_parquet
-from cellwatch.session import job_dir
+from cellwatch.session import job_dir, saved
 from cellwatch.sources.tables import load_readings
 from cellwatch.sources.tables import READINGS_CTE_SQL as _R
 
@@ -40,7 +40,7 @@ def anomaly_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     detection runs a single time and its lineage is cut.
     """
     root = out_dir or job_dir(spark, "anomaly_feed")
-    events_path = write_parquet(spark, A.anomaly_feed(_readings(spark, data_dir)), "anomaly_feed",
+    events_path = write_parquet(spark, A.anomaly_feed(saved(_readings(spark, data_dir))), "anomaly_feed",
                                 f"{root}/events")
     events = spark.read.parquet(events_path)
     write_parquet(spark, A.severity_counts(events), "anomaly_feed", f"{root}/severity_counts")
@@ -48,7 +48,7 @@ def anomaly_feed(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def anomaly_severity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.severity_counts(A.anomaly_feed(_readings(spark, data_dir)))
+    return A.severity_counts(A.anomaly_feed(saved(_readings(spark, data_dir))))
 
 
 # ---- reference SQL (DuckDB) for the query checks ------------------------------------------

@@ -56,12 +56,12 @@ def history_head_tail(spark: SparkSession, data_dir: str, n: int = 10) -> DataFr
     return H.head_tail(load_readings(spark, data_dir, ["vehicle_id", "timestamp", "soh"]), n)
 
 
-def hourly_resample(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.hourly_resample(ingested(spark, data_dir))
+def hourly_resample(spark: SparkSession, data_dir: str, unit: str = "hour") -> DataFrame:
+    return H.hourly_resample(ingested(spark, data_dir), unit)
 
 
-def fleet_mean_resample(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.fleet_mean_resample(ingested(spark, data_dir), NUMERIC_COLUMNS)
+def fleet_mean_resample(spark: SparkSession, data_dir: str, unit: str = "hour") -> DataFrame:
+    return H.fleet_mean_resample(ingested(spark, data_dir), NUMERIC_COLUMNS, unit)
 
 
 __all__ = [n for n in dir() if not n.startswith("_")]

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from cellwatch.functions.columns import round_half_up
 from cellwatch.operators import quality as Q
-from cellwatch.session import job_dir
+from cellwatch.session import job_dir, saved
 from cellwatch.sources.schemas import NUMERIC_COLUMNS, TELEMETRY_COLUMNS
 from cellwatch.sources.sinks import write_parquet
-from cellwatch.sources.tables import load_readings, read_table, readings
+from cellwatch.sources.tables import load_readings, nulls_for_nan, read_table, readings
 from cellwatch.sources.tables import READINGS_CTE_SQL as _R
 
 
@@ -37,15 +37,17 @@ def time_gap_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_grade(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.quality_summary(load_readings(spark, data_dir), _raw_unique(spark, data_dir))
+    unique = saved(_raw_unique(spark, data_dir))
+    return Q.quality_summary(nulls_for_nan(unique), unique)
 
 
 def data_quality_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-column profile, written together with the one-row summary and grade."""
     root = out_dir or job_dir(spark, "data_quality_report")
-    report = Q.quality_report(load_readings(spark, data_dir))
+    unique = saved(_raw_unique(spark, data_dir))
+    report = Q.quality_report(nulls_for_nan(unique))
     path = write_parquet(spark, report, "data_quality_report", f"{root}/profile")
-    write_parquet(spark, quality_grade(spark, data_dir), "data_quality_report", f"{root}/summary")
+    write_parquet(spark, Q.quality_summary(nulls_for_nan(unique), unique), "data_quality_report", f"{root}/summary")
     return spark.read.parquet(path)
 
 

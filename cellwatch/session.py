@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -52,6 +52,12 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/") if sc.getCheckpointDir() else path
 
 
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared folder, for results that several later steps read."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A new output folder for one run of ``job`` below the shared folder."""
     return os.path.join(shared_dir(spark), "cellwatch", job, run_id or uuid.uuid4().hex)

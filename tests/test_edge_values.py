@@ -61,3 +61,17 @@ def test_csv_reads_back_unchanged(spark, out_dir):
                                  "a string, b timestamp_ntz, c double, d double")
     back = read_csv(spark, write_csv(spark, rows, "x", out_dir), rows.schema)
     assert sorted(back.collect(), key=lambda r: r.d) == rows.collect()
+
+
+def test_resampling_by_week(spark):
+    from cellwatch.operators.history import fleet_mean_resample
+    rows = spark.sql("""SELECT * FROM VALUES (timestamp_ntz'2025-01-01 23:00:00', 90D), (timestamp_ntz'2025-01-05 23:59:59', 80D),
+                        (timestamp_ntz'2025-01-13 00:00:00', 70D) AS t(timestamp, soh)""")
+    got = [(str(r.bucket_start.date()), r.readings, r.soh) for r in fleet_mean_resample(rows, ["soh"], "week").orderBy("bucket_start").collect()]
+    assert got == [("2024-12-30", 2, 85.0), ("2025-01-06", 0, None), ("2025-01-13", 1, 70.0)]
+
+
+def test_most_frequent_text_fills_gaps(spark):
+    from cellwatch.operators.quality import mode_impute
+    rows = spark.createDataFrame([("b", None), ("a", None), ("b", None), ("a", None), (None, None)], "vehicle_id string, vehicle_type string")
+    assert sorted((r.vehicle_id, r.vehicle_type) for r in mode_impute(rows).collect()) == [("a", None)] * 3 + [("b", None)] * 2

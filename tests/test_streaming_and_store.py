@@ -86,6 +86,17 @@ def test_replace_and_profiles_are_versioned(spark, small, tmp_path):
     assert one.select("vehicle_id").distinct().count() == one.count()
 
 
+def test_runs_are_appended_to_one_registry(spark, small, tmp_path):
+    table = str(tmp_path / "registry")
+    before = read_table(spark, small, "model_results")
+    top, rows = before.agg(F.max("run_id"), F.count("*")).first()
+    models = before.filter(F.col("run_id") == top).count()
+    store.register_model_run(spark, small, table)
+    twice = store.register_model_run(spark, small, table)
+    assert {r.run_id for r in twice.filter("is_active").collect()} == {top + 2}
+    assert twice.count() == rows + 2 * models == twice.select("result_id").distinct().count()
+
+
 def test_exact_sample(spark, data_root):
     d = os.path.join(data_root, "sf0.01")
     a = store.exact_sample(spark, d, n=500, seed=1)
