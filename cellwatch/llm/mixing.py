@@ -4,8 +4,9 @@ Every document of a source should be taken the same fractional number of times.
 To make these numbers whole, documents meet in pairs: a random amount of words
 moves from one to the other until one of them is whole, and the other goes on to
 its next pair. The words of a source therefore stay on target up to its last
-document. Long documents meet first, so that the last one tends to be short. Pairs first meet inside small chunks; what a chunk leaves over goes up
-a reduction tree.
+document. Long documents meet first, so that the last one tends to be short.
+Pairs first meet inside small chunks; what a chunk leaves over goes up a
+reduction tree.
 """
 
 from __future__ import annotations
