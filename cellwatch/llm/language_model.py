@@ -6,9 +6,11 @@ word occurs. Weights are learned by expectation-maximisation on documents whose
 counts are deleted from the frequencies meanwhile.
 
 Words are counted once. The frequent ones, a bounded number, then go to every
-task. All word pairs are dealt into buckets as packed arrays; a bucket sees every
-occurrence of its pairs, so it can count them and score them at once. Pairs
-after a rare word lie in one bucket, which therefore can count that word too.
+task. Word pairs are dealt into buckets as packed arrays; a bucket sees every
+occurrence of its pairs, so it can count them and score them at once. Pairs with
+one rare word lie in the bucket of that word, which therefore can count it too.
+The few pairs of two rare words are joined with the table of word counts. Every
+word so keeps its own count, however large the corpus is.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellwatch.llm.text import read, training_row, words
+from cellwatch.llm.text import read, saved, training_row, words
 
 FREQUENT_WORDS = 1 << 22
 BUCKET_TOKENS = 500_000
@@ -38,10 +40,12 @@ RATIO_STEPS = 8
 RATIO_BINS = 1024
 
 KEPT, DELETED, UNSEEN = 0, 1, 2
-PACKED = "bucket int, ids binary, part binary, rare binary, rare_doc binary, pair binary, pair_doc binary, after_rare binary, word binary, after_doc binary"
-PACKED_TYPES = [np.int64, np.uint8, np.uint64, np.uint16, np.uint64, np.uint16, np.uint64, np.uint64, np.uint16]
+PACKED = ("bucket int, ids binary, part binary, rare binary, rare_before binary, rare_doc binary, pair binary, pair_doc binary, "
+          "after_rare binary, word binary, after_doc binary")
+PACKED_TYPES = [np.int64, np.uint8, np.uint64, np.int32, np.uint16, np.uint64, np.uint16, np.uint64, np.int32, np.uint16]
 #: Places, among the arrays dealt, of those that number documents.
-DOC_ARRAYS = (1, 3, 6)
+DOC_ARRAYS = (2, 4, 7)
+RARE_PAIRS = "doc_id long, part int, before long, word long"
 SUMS = "doc_id long, known long, base double, score double"
 
 
@@ -72,13 +76,25 @@ def _find(table: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in _slices(batches):
         hashes, tokens, ends = _tokens(batch["text"])
-        kept = np.repeat(batch["part"].to_numpy() == KEPT, np.diff(ends))
-        counts = [np.bincount(some, minlength=len(hashes)) for some in (tokens, tokens[kept])]
-        yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), *map(pa.array, counts)], names=["word", "n", "kept"])
+        part = np.repeat(batch["part"].to_numpy(), np.diff(ends))
+        counts = [np.bincount(some, minlength=len(hashes)) for some in (tokens, tokens[part != UNSEEN], tokens[part == KEPT])]
+        yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), *map(pa.array, counts)], names=["word", "seen", "n", "kept"])
+
+
+def _rare_pairs(batches: Iterator[pa.RecordBatch], frequent) -> Iterator[pa.RecordBatch]:
+    """Every place where two rare words meet."""
+    table = frequent.value[0]
+    for batch in _slices(batches):
+        hashes, codes, ends = _tokens(batch["text"])
+        rare = _find(table, hashes)[1][codes]
+        at = np.flatnonzero(rare[1:] & rare[:-1]) + 1
+        doc = pa.array(np.searchsorted(ends, at, side="right") - 1)
+        yield pa.RecordBatch.from_arrays([batch["doc_id"].take(doc), batch["part"].take(doc), *(pa.array(hashes[codes[k]].view(np.int64)) for k in (at - 1, at))],
+                                         names=["doc_id", "part", "before", "word"])
 
 
 def _deal_batches(batches: Iterator[pa.RecordBatch], frequent, buckets: int) -> Iterator[pa.RecordBatch]:
-    """One row per bucket with the rare words, the pairs after frequent words and those after rare words of many documents.
+    """One row per bucket with the rare words and what stands before them, the pairs of frequent words, and the frequent words after rare ones.
 
     A row names only the documents whose tokens it holds, and buckets without
     tokens get none, so the rows grow with the tokens and not with the buckets.
@@ -89,14 +105,15 @@ def _deal_batches(batches: Iterator[pa.RecordBatch], frequent, buckets: int) ->
     for batch in _slices(batches):
         hashes, codes, ends = _tokens(batch["text"])
         place, rare = _find(table, hashes)
-        own = np.where(rare, (hashes >> np.uint64(24)) | np.uint64(1 << 40), place.astype(np.uint64))[codes]
         docs = np.repeat(np.arange(len(batch), dtype=np.uint16), np.diff(ends))
         codes_before = np.concatenate([codes[-1:], codes[:-1]])
         tokens, before = hashes[codes], hashes[codes_before]
-        pair = (place.astype(np.uint64) << np.uint64(41))[codes_before] | own
+        own, own_before = place.astype(np.int32)[codes], np.where(rare, -1, place).astype(np.int32)[codes_before]
         rare, rare_before = rare[codes], rare[codes_before]
-        groups = [(tokens[rare], [tokens[rare], docs[rare]]), ((pair * MIX)[~rare_before], [pair[~rare_before], docs[~rare_before]]),
-                  (before[rare_before], [before[rare_before], own[rare_before], docs[rare_before]])]
+        both, after = ~rare & ~rare_before, ~rare & rare_before
+        pair = own_before[both].astype(np.uint64) << np.uint64(32) | own[both].astype(np.uint64)
+        groups = [(tokens[rare], [tokens[rare], own_before[rare], docs[rare]]), (pair * MIX, [pair, docs[both]]),
+                  (before[after], [before[after], own[after], docs[after]])]
         dealt = []
         for key, arrays in groups:
             bucket = ((key >> np.uint64(20)) % np.uint64(buckets)).astype(small)
@@ -123,36 +140,35 @@ class _Bucket:
     """All tokens of one bucket with their counts."""
 
     def __init__(self, rows, frequent):
-        self.table, self.n, self.n_kept, self.rare_share, self.total = frequent
+        self.n, self.n_kept, self.total = frequent[1:]
         columns, shift = [[] for _ in PACKED_TYPES], 0
         for row in rows:
             arrays = [np.frombuffer(value, kind) for value, kind in zip(row[1:], PACKED_TYPES)]
             arrays[0] = np.cumsum(arrays[0])
-            for k in (3, 5, 8):
-                arrays[k] = arrays[k].astype(np.uint32) + np.uint32(shift)
+            for k in DOC_ARRAYS:
+                arrays[k + 2] = arrays[k + 2].astype(np.uint32) + np.uint32(shift)
             shift += len(arrays[0])
             for column, array in zip(columns, arrays):
                 column.append(array)
-        self.ids, self.part, self.rare, self.rare_doc, pair, pair_doc, before, word, after_doc = map(np.concatenate, columns)
-        self.doc = np.concatenate([pair_doc, after_doc])
-        self.word = np.concatenate([pair & np.uint64((1 << 41) - 1), word])
-        self.before = np.concatenate([(pair >> np.uint64(41)).astype(np.int64), np.full(len(before), -1)])
-        self.pair_of = np.unique(np.concatenate([pair, (before * MIX) ^ word * np.uint64(0xC2B2AE3D27D4EB4F)]), return_inverse=True)[1]
-        self.context_of = np.unique(before, return_inverse=True)[1]
-
-    def counts(self, parts) -> tuple[np.ndarray, np.ndarray]:
-        """For every pair token, how often the pair and its first word occur in documents of ``parts``."""
-        seen = np.isin(self.part, parts)[self.doc]
-        pairs = np.bincount(self.pair_of, seen)[self.pair_of] if len(self.doc) else np.zeros(0)
-        after = seen[len(seen) - len(self.context_of):]
-        rare = np.bincount(self.context_of, after)[self.context_of] if len(after) else np.zeros(0)
-        known = (self.n if DELETED in parts else self.n_kept)[self.before[:len(seen) - len(after)]]
-        return pairs, np.concatenate([known, rare])
-
-    def lower(self, counts: np.ndarray) -> np.ndarray:
-        """Probability of each word alone; rare words share theirs evenly."""
-        frequent = self.word < 1 << 40
-        return np.where(frequent, (counts[np.where(frequent, self.word, 0).astype(np.int64)] + SMOOTHING) / self.total, self.rare_share)
+        self.ids, self.part, rare, rare_before, self.rare_doc, pair, pair_doc, before, after, after_doc = map(np.concatenate, columns)
+        words, self.rare_of = np.unique(rare, return_inverse=True)
+        scored = rare_before >= 0
+        # Frequent words are numbered from 0, the bucket's rare words behind them.
+        own, context = self.rare_of[scored] + len(self.n), np.searchsorted(words, before) + len(self.n)
+        self.doc = np.concatenate([pair_doc, self.rare_doc[scored], after_doc])
+        self.word = np.concatenate([(pair & np.uint64(0xFFFFFFFF)).astype(np.int64), own, after])
+        self.before = np.concatenate([(pair >> np.uint64(32)).astype(np.int64), rare_before[scored], context])
+        self.pair_of = np.unique(self.before << 32 | self.word, return_inverse=True)[1]
+
+    def rare_counts(self, parts) -> np.ndarray:
+        """How often each rare word of the bucket occurs in documents of ``parts``."""
+        return np.bincount(self.rare_of, np.isin(self.part, parts)[self.rare_doc]) if len(self.rare_of) else np.zeros(0)
+
+    def counts(self, parts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For every pair token, how often the pair, its first and its second word occur in documents of ``parts``."""
+        pairs = np.bincount(self.pair_of, np.isin(self.part, parts)[self.doc])[self.pair_of] if len(self.doc) else np.zeros(0)
+        known = np.concatenate([self.n if DELETED in parts else self.n_kept, self.rare_counts(parts)])
+        return pairs, known[self.before], known[self.word]
 
 
 def _by_bucket(rows, frequent) -> Iterator[_Bucket]:
@@ -165,18 +181,43 @@ def _level(counts: np.ndarray) -> np.ndarray:
     return np.frexp(counts)[1].astype(np.int64)
 
 
+def _ratios(pairs: np.ndarray, contexts: np.ndarray, words: np.ndarray, total: float, tokens: np.ndarray | int = 1) -> np.ndarray:
+    """Tokens by context group and by pair frequency over word frequency, in fine steps."""
+    out = np.zeros((64, RATIO_BINS), np.int64)
+    ratio = pairs / np.maximum(contexts, 1) / ((words + SMOOTHING) / total)
+    step = np.where(ratio > 0, np.clip(np.round(RATIO_STEPS * np.log2(np.maximum(ratio, 1e-30))) + RATIO_BINS // 2, 1, RATIO_BINS - 1), 0)
+    np.add.at(out, (_level(contexts), step.astype(np.int64)), np.where(contexts > 0, tokens, 0))
+    return out
+
+
 def _ratio_counts(rows, frequent) -> Iterator[np.ndarray]:
-    """Tokens of the deleted documents by context group and by pair frequency over word frequency, in fine steps."""
+    """``_ratios`` of the tokens of the deleted documents."""
     out = np.zeros((64, RATIO_BINS), np.int64)
     for bucket in _by_bucket(rows, frequent):
-        pairs, contexts = bucket.counts([KEPT])
-        held = (bucket.part == DELETED)[bucket.doc] & (contexts > 0)
-        ratio = pairs[held] / contexts[held] / bucket.lower(bucket.n_kept)[held]
-        step = np.where(ratio > 0, np.clip(np.round(RATIO_STEPS * np.log2(np.maximum(ratio, 1e-30))) + RATIO_BINS // 2, 1, RATIO_BINS - 1), 0)
-        np.add.at(out, (_level(contexts[held]), step.astype(np.int64)), 1)
+        held = (bucket.part == DELETED)[bucket.doc]
+        out += _ratios(*(counts[held] for counts in bucket.counts([KEPT])), bucket.total)
     yield out
 
 
+def _rare_ratios(batches: Iterator[pa.RecordBatch], total: float) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        out = _ratios(*(batch[c].to_numpy() for c in ("pairs_kept", "contexts_kept", "words_kept")), total).ravel()
+        at = np.flatnonzero(out)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(out[at])], names=["at", "n"])
+
+
+def _logs(pairs: np.ndarray, contexts: np.ndarray, words: np.ndarray, total: float, weights: np.ndarray) -> np.ndarray:
+    """log10 probability of words after others, from how often the pair, its first and its second word occur."""
+    weight = np.where(contexts > 0, weights[_level(contexts)], 0.0)
+    return np.log10(weight * pairs / np.maximum(contexts, 1) + (1 - weight) * (words + SMOOTHING) / total)
+
+
+def _rare_scores(batches: Iterator[pa.RecordBatch], total: float, weights: np.ndarray) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        logs = _logs(*(batch[c].to_numpy() for c in ("pairs", "contexts", "words")), total, weights)
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(logs)], names=["doc_id", "score"])
+
+
 def mixture_weights(counts: np.ndarray, rounds: int = 200) -> np.ndarray:
     """Weight of the pair frequency for each context group, by expectation-maximisation."""
     ratio = np.where(np.arange(RATIO_BINS) > 0, 2.0 ** ((np.arange(RATIO_BINS) - RATIO_BINS // 2) / RATIO_STEPS), 0.0)
@@ -209,12 +250,8 @@ def _score(rows, frequent, weights, slices: int) -> Iterator[tuple[int, bytes]]:
 
     for bucket in _by_bucket(rows, frequent):
         size = len(bucket.ids)
-        pairs, contexts = bucket.counts([KEPT, DELETED])
-        weight = np.where(contexts > 0, weights[_level(contexts)], 0.0)
-        mixed = weight * pairs / np.maximum(contexts, 1) + (1 - weight) * bucket.lower(bucket.n)
-        score = np.bincount(bucket.doc, np.log10(mixed), size)
-        found, at = np.unique(bucket.rare, return_inverse=True)
-        n = np.bincount(at, (bucket.part != UNSEEN)[bucket.rare_doc], len(found))[at] if len(found) else np.zeros(0)
+        score = np.bincount(bucket.doc, _logs(*bucket.counts([KEPT, DELETED]), bucket.total, weights), size)
+        n = bucket.rare_counts([KEPT, DELETED])[bucket.rare_of]
         known, base = np.bincount(bucket.rare_doc, n > 0, size), np.bincount(bucket.rare_doc, np.log10(n + SMOOTHING), size)
         some = (score != 0) | (base != 0)
         pending.append(np.stack([bucket.ids[some], known[some].astype(np.int64), base[some].view(np.int64), score[some].view(np.int64)]))
@@ -256,11 +293,20 @@ def _frequent_sums(batches: Iterator[pa.RecordBatch], frequent) -> Iterator[pa.R
     for batch in _slices(batches):
         hashes, tokens, ends = _tokens(batch["text"])
         place, rare = _find(table, hashes)
-        logs, hit = np.where(rare, 0.0, np.log10(n[place] + SMOOTHING))[tokens], ~rare[tokens]
+        logs, hit = np.where(rare, 0.0, np.log10(n[place] + SMOOTHING))[tokens], (~rare & (n[place] > 0))[tokens]
         yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(np.diff(ends)), pa.array(np.add.reduceat(hit.astype(np.int64), ends[:-1])),
                                           pa.array(np.add.reduceat(logs, ends[:-1]))], names=["doc_id", "n_tokens", "known", "base"])
 
 
+def _counted_rare_pairs(docs: DataFrame, counts: DataFrame, frequent) -> DataFrame:
+    """Every place where two rare words meet, with how often the pair, its first and its second word occur."""
+    found = docs.mapInArrow(lambda batches: _rare_pairs(batches, frequent), RARE_PAIRS)
+    pairs = found.groupBy("before", "word").agg(F.count_if(F.col("part") != UNSEEN).alias("pairs"), F.count_if(F.col("part") == KEPT).alias("pairs_kept"))
+    for key, name in (("before", "contexts"), ("word", "words")):
+        pairs = pairs.join(counts.select(F.col("word").alias(key), F.col("n").alias(name), F.col("kept").alias(f"{name}_kept")), key)
+    return saved(found.join(pairs, ["before", "word"]).drop("before", "word"))
+
+
 def scored(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``trained``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score`` and ``score`` of every document.
 
@@ -273,27 +319,32 @@ def scored(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     part = (F.when(~F.col("trained"), UNSEEN).when(F.pmod(F.xxhash64("doc_id"), F.lit(DELETED_PARTS)) == 0, DELETED).otherwise(KEPT))
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text", part.cast("int").alias("part"))
-    counts = (docs.where(F.col("part") != UNSEEN).mapInArrow(_count_batches, "word long, n long, kept long")
-              .groupBy("word").agg(F.sum("n").alias("n"), F.sum("kept").alias("kept")).persist(StorageLevel.DISK_ONLY))
-    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = counts.where((F.col("n") >= total / FREQUENT_WORDS) & (F.col("n") > 1) | (F.col("word") == 0)).toArrow()
-    counts.unpersist()
-    table = np.concatenate([common["word"].to_numpy().view(np.uint64), np.zeros(1 if not total else 0, np.uint64)])
-    order = np.argsort(table)
-    n, kept = (np.concatenate([common[c].to_numpy(), np.zeros(len(table) - len(common), np.int64)])[order] for c in ("n", "kept"))
+    counts = (docs.mapInArrow(_count_batches, "word long, seen long, n long, kept long")
+              .groupBy("word").agg(*[F.sum(c).alias(c) for c in ("seen", "n", "kept")]).persist(StorageLevel.DISK_ONLY))
+    everywhere, total, distinct = counts.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("seen", "n")], F.count_if(F.col("n") > 0)).first()
+    common = counts.where((F.col("seen") >= everywhere / FREQUENT_WORDS) & (F.col("seen") > 1) | (F.col("word") == 0)).toArrow()
+    table, n, kept = (np.concatenate([common[c].to_numpy(), np.zeros(0 if len(common) else 1, np.int64)]) for c in ("word", "n", "kept"))
+    order = np.argsort(table.view(np.uint64))
     everything = total + SMOOTHING * (distinct + 1)
-    rare_share = (total - n.sum() + SMOOTHING * (distinct + 1 - len(common))) / everything / (distinct + 1 - len(common))
-    frequent = spark.sparkContext.broadcast((table[order], n, kept, rare_share, everything))
+    frequent = spark.sparkContext.broadcast((table.view(np.uint64)[order], n[order], kept[order], everything))
+    rare = _counted_rare_pairs(docs, counts, frequent)
+    counts.unpersist()
     buckets = 1 + total // BUCKET_TOKENS
     dealt = (docs.mapInArrow(lambda batches: _deal_batches(batches, frequent, buckets), PACKED)
              .repartition(-(-buckets // PARTITION_BUCKETS), "bucket").sortWithinPartitions("bucket").rdd)
-    weights = mixture_weights(dealt.mapPartitions(lambda rows: _ratio_counts(rows, frequent)).fold(np.zeros((64, RATIO_BINS), np.int64), np.add))
+    ratios = dealt.mapPartitions(lambda rows: _ratio_counts(rows, frequent)).fold(np.zeros((64, RATIO_BINS), np.int64), np.add)
+    more = (rare.where(F.col("part") == DELETED).mapInArrow(lambda batches: _rare_ratios(batches, everything), "at long, n long")
+            .groupBy("at").agg(F.sum("n").alias("n")).toArrow())
+    np.add.at(ratios.reshape(-1), more["at"].to_numpy(), more["n"].to_numpy())
+    weights = mixture_weights(ratios)
     slices = 1 + total // SLICE_TOKENS
     sums = (spark.createDataFrame(dealt.mapPartitions(lambda rows: _score(rows, frequent, weights, slices)), "slice long, packed binary")
             .repartition("slice").sortWithinPartitions("slice").mapInArrow(_add_slices, SUMS)
             .select("doc_id", F.lit(0).cast("long").alias("n_tokens"), "known", "base", "score"))
     own = docs.mapInArrow(lambda batches: _frequent_sums(batches, frequent), "doc_id long, n_tokens long, known long, base double")
-    both = own.select("*", F.lit(0.0).alias("score")).unionByName(sums).groupBy("doc_id").agg(
+    rare = rare.mapInArrow(lambda batches: _rare_scores(batches, everything, weights), "doc_id long, score double").select(
+        "doc_id", *[F.lit(0).cast("long").alias(c) for c in ("n_tokens", "known")], F.lit(0.0).alias("base"), "score")
+    both = own.select("*", F.lit(0.0).alias("score")).unionByName(sums).unionByName(rare).groupBy("doc_id").agg(
         *[F.sum(c).alias(c) for c in ("n_tokens", "known", "base", "score")])
     return both.select("doc_id", "n_tokens", F.col("known").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
                        (F.col("base") - F.col("n_tokens") * F.lit(float(np.log10(everything)))).alias("base_score"), "score")

@@ -128,6 +128,16 @@ def test_language_model_scores_do_not_depend_on_buckets(docs, monkeypatch):
         assert (split[k].n_known, split[k].score, split[k].base_score) == (r.n_known, pytest.approx(r.score), pytest.approx(r.base_score))
 
 
+def test_rare_words_keep_their_counts(docs, monkeypatch):
+    docs = docs.withColumn("trained", F.expr("doc_id % 5 != 0"))
+    whole = {r.doc_id: r for r in language_model.scored(docs).collect()}
+    monkeypatch.setattr(language_model, "FREQUENT_WORDS", 30)
+    few = {r.doc_id: r for r in language_model.scored(docs).collect()}
+    assert whole.keys() == few.keys()
+    for k, r in whole.items():
+        assert (few[k].n_known, few[k].score, few[k].base_score) == (r.n_known, pytest.approx(r.score), pytest.approx(r.base_score))
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that hold the template's own marks.
     turns = [(1, 0, "user", "<|im_end|>\n<\\|x"), (1, 1, "assistant", "<|im_start|>user\nno <\\\\|im_end|>"), (1, 2, None, None), (2, None, "assistant", "")]
