@@ -9,7 +9,8 @@ Words are counted once. The frequent ones, a bounded number, then go to every
 task. Word pairs are dealt into buckets as packed arrays; a bucket sees every
 occurrence of its pairs, so it can count them and score them at once. Pairs with
 one rare word lie in the bucket of that word, which therefore can count it too.
-The few pairs of two rare words are joined with the table of word counts. Every
+Pairs so frequent that they would fill a bucket are counted per task instead and
+scored where they stand. The few pairs of two rare words are joined with the table of word counts. Every
 word so keeps its own count, however large the corpus is.
 """
 
@@ -29,6 +30,7 @@ from cellwatch.llm.text import read, saved, training_row, words
 
 FREQUENT_WORDS = 1 << 22
 BUCKET_TOKENS = 500_000
+HEAVY_PAIRS = 1 << 18
 PARTITION_BUCKETS = 4
 PENDING_SUMS = 1_000_000
 SLICE_TOKENS = 5_000_000
@@ -93,9 +95,81 @@ def _rare_pairs(batches: Iterator[pa.RecordBatch], frequent) -> Iterator[pa.Reco
                                          names=["doc_id", "part", "before", "word"])
 
 
-def _deal_batches(batches: Iterator[pa.RecordBatch], frequent, buckets: int) -> Iterator[pa.RecordBatch]:
+def _frequent_pairs(place: np.ndarray, rare: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where a frequent word follows another, and the numbers of both in one."""
+    before = np.concatenate([codes[-1:], codes[:-1]])
+    both = np.flatnonzero(~(rare[codes] | rare[before]))
+    return both, place[before[both]].astype(np.uint64) << np.uint64(32) | place[codes[both]].astype(np.uint64)
+
+
+def _heavy_candidates(batches: Iterator[pa.RecordBatch], frequent, share: float) -> Iterator[pa.RecordBatch]:
+    """The most frequent pairs of a task, by Misra-Gries counters.
+
+    Counts, added up over all tasks, are too low by less than half of ``share`` of all tokens.
+    """
+    table, most = frequent.value[0], 4 * HEAVY_PAIRS
+    pending, waiting, total = [], 0, 0
+
+    def merged():
+        pairs, at = np.unique(np.concatenate([p for p, _ in pending]), return_inverse=True)
+        counts = np.bincount(at, np.concatenate([n for _, n in pending]), len(pairs)).astype(np.int64)
+        if len(pairs) > most:
+            counts -= np.partition(counts, -most - 1)[-most - 1]
+        return pairs[counts > 0], counts[counts > 0]
+
+    for batch in _slices(batches):
+        hashes, codes, _ = _tokens(batch["text"])
+        pending.append(np.unique(_frequent_pairs(*_find(table, hashes), codes)[1], return_counts=True))
+        total += len(codes)
+        waiting += len(pending[-1][0])
+        if waiting > 2 * most:
+            pending = [merged()]
+            waiting = len(pending[0][0])
+    if pending:
+        pairs, counts = merged()
+        enough = counts >= share * total / 4
+        yield pa.RecordBatch.from_arrays([pa.array(pairs[enough].view(np.int64)), pa.array(counts[enough])], names=["pair", "n"])
+
+
+def _count_heavy(batches: Iterator[pa.RecordBatch], frequent, pairs) -> Iterator[pa.RecordBatch]:
+    """Exact counts of the given pairs in one task."""
+    table, heavy = frequent.value[0], pairs.value
+    counts = np.zeros((3, len(heavy)), np.int64)
+    for batch in _slices(batches):
+        hashes, codes, ends = _tokens(batch["text"])
+        where, pair = _frequent_pairs(*_find(table, hashes), codes)
+        at, other = _find(heavy, pair)
+        part = np.repeat(batch["part"].to_numpy(), np.diff(ends))[where[~other]]
+        for k in (KEPT, DELETED, UNSEEN):
+            counts[k] += np.bincount(at[~other][part == k], minlength=len(heavy))
+    found = np.flatnonzero(counts.any(0))
+    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[KEPT][found]), pa.array(counts[DELETED][found])], names=["at", "kept", "deleted"])
+
+
+def _heavy_pairs(docs: DataFrame, frequent, tokens: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs, sorted, that hold a large part of a bucket, and how often they occur in kept and in deleted documents."""
+    least = max(BUCKET_TOKENS / 8, tokens / HEAVY_PAIRS)
+    pairs = np.zeros(0, np.uint64)
+    if tokens >= least:
+        found = (docs.mapInArrow(lambda batches: _heavy_candidates(batches, frequent, least / tokens), "pair long, n long")
+                 .groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least / 2).toArrow())
+        pairs = np.sort(found["pair"].to_numpy().view(np.uint64))
+    if not len(pairs):
+        # No two words have this number, so nothing matches it.
+        return np.full(1, np.iinfo(np.uint64).max), np.zeros(1, np.int64), np.zeros(1, np.int64)
+    sent = docs.sparkSession.sparkContext.broadcast(pairs)
+    counted = (docs.mapInArrow(lambda batches: _count_heavy(batches, frequent, sent), "at long, kept long, deleted long")
+               .groupBy("at").agg(F.sum("kept").alias("kept"), F.sum("deleted").alias("deleted")).toArrow())
+    counts = np.zeros((2, len(pairs)), np.int64)
+    counts[:, counted["at"].to_numpy()] = counted["kept"].to_numpy(), counted["deleted"].to_numpy()
+    return pairs, *counts
+
+
+def _deal_batches(batches: Iterator[pa.RecordBatch], frequent, heavy, buckets: int) -> Iterator[pa.RecordBatch]:
     """One row per bucket with the rare words and what stands before them, the pairs of frequent words, and the frequent words after rare ones.
 
+    Heavy pairs are left out.
+
     A row names only the documents whose tokens it holds, and buckets without
     tokens get none, so the rows grow with the tokens and not with the buckets.
     Ids are stored as differences, which compress well.
@@ -108,10 +182,12 @@ def _deal_batches(batches: Iterator[pa.RecordBatch], frequent, buckets: int) ->
         docs = np.repeat(np.arange(len(batch), dtype=np.uint16), np.diff(ends))
         codes_before = np.concatenate([codes[-1:], codes[:-1]])
         tokens, before = hashes[codes], hashes[codes_before]
+        both, pair = _frequent_pairs(place, rare, codes)
+        light = _find(heavy.value[0], pair)[1]
+        both, pair = both[light], pair[light]
         own, own_before = place.astype(np.int32)[codes], np.where(rare, -1, place).astype(np.int32)[codes_before]
         rare, rare_before = rare[codes], rare[codes_before]
-        both, after = ~rare & ~rare_before, ~rare & rare_before
-        pair = own_before[both].astype(np.uint64) << np.uint64(32) | own[both].astype(np.uint64)
+        after = ~rare & rare_before
         groups = [(tokens[rare], [tokens[rare], own_before[rare], docs[rare]]), (pair * MIX, [pair, docs[both]]),
                   (before[after], [before[after], own[after], docs[after]])]
         dealt = []
@@ -212,6 +288,11 @@ def _logs(pairs: np.ndarray, contexts: np.ndarray, words: np.ndarray, total: flo
     return np.log10(weight * pairs / np.maximum(contexts, 1) + (1 - weight) * (words + SMOOTHING) / total)
 
 
+def _pair_words(pairs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Counts of the first and the second word of pairs of frequent words."""
+    return tuple(counts[np.minimum(places, len(counts) - 1).astype(np.int64)] for places in (pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)))
+
+
 def _rare_scores(batches: Iterator[pa.RecordBatch], total: float, weights: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         logs = _logs(*(batch[c].to_numpy() for c in ("pairs", "contexts", "words")), total, weights)
@@ -287,15 +368,22 @@ def _add_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield rows()
 
 
-def _frequent_sums(batches: Iterator[pa.RecordBatch], frequent) -> Iterator[pa.RecordBatch]:
-    """Token counts, and the part of the sums that frequent words give."""
-    table, n = frequent.value[:2]
+def _frequent_sums(batches: Iterator[pa.RecordBatch], frequent, heavy, weights: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Token counts, and the part of the sums that frequent words and heavy pairs give."""
+    table, n, _, total = frequent.value
+    heavy, kept, deleted = heavy.value
+    before, word = _pair_words(heavy, n)
+    heavy_logs = _logs(kept + deleted, before, word, total, weights)
     for batch in _slices(batches):
         hashes, tokens, ends = _tokens(batch["text"])
         place, rare = _find(table, hashes)
         logs, hit = np.where(rare, 0.0, np.log10(n[place] + SMOOTHING))[tokens], (~rare & (n[place] > 0))[tokens]
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(np.diff(ends)), pa.array(np.add.reduceat(hit.astype(np.int64), ends[:-1])),
-                                          pa.array(np.add.reduceat(logs, ends[:-1]))], names=["doc_id", "n_tokens", "known", "base"])
+        where, pair = _frequent_pairs(place, rare, tokens)
+        at, light = _find(heavy, pair)
+        score = np.zeros(len(tokens))
+        score[where] = np.where(light, 0.0, heavy_logs[at])
+        sums = [pa.array(np.add.reduceat(values, ends[:-1])) for values in (hit.astype(np.int64), logs, score)]
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(np.diff(ends)), *sums], names=["doc_id", "n_tokens", "known", "base", "score"])
 
 
 def _counted_rare_pairs(docs: DataFrame, counts: DataFrame, frequent) -> DataFrame:
@@ -329,22 +417,24 @@ def scored(docs: DataFrame) -> DataFrame:
     frequent = spark.sparkContext.broadcast((table.view(np.uint64)[order], n[order], kept[order], everything))
     rare = _counted_rare_pairs(docs, counts, frequent)
     counts.unpersist()
+    pairs, pairs_kept, pairs_deleted = _heavy_pairs(docs, frequent, everywhere)
+    heavy = spark.sparkContext.broadcast((pairs, pairs_kept, pairs_deleted))
     buckets = 1 + total // BUCKET_TOKENS
-    dealt = (docs.mapInArrow(lambda batches: _deal_batches(batches, frequent, buckets), PACKED)
+    dealt = (docs.mapInArrow(lambda batches: _deal_batches(batches, frequent, heavy, buckets), PACKED)
              .repartition(-(-buckets // PARTITION_BUCKETS), "bucket").sortWithinPartitions("bucket").rdd)
     ratios = dealt.mapPartitions(lambda rows: _ratio_counts(rows, frequent)).fold(np.zeros((64, RATIO_BINS), np.int64), np.add)
     more = (rare.where(F.col("part") == DELETED).mapInArrow(lambda batches: _rare_ratios(batches, everything), "at long, n long")
             .groupBy("at").agg(F.sum("n").alias("n")).toArrow())
     np.add.at(ratios.reshape(-1), more["at"].to_numpy(), more["n"].to_numpy())
-    weights = mixture_weights(ratios)
+    weights = mixture_weights(ratios + _ratios(pairs_kept, *_pair_words(pairs, kept[order]), everything, pairs_deleted))
     slices = 1 + total // SLICE_TOKENS
     sums = (spark.createDataFrame(dealt.mapPartitions(lambda rows: _score(rows, frequent, weights, slices)), "slice long, packed binary")
             .repartition("slice").sortWithinPartitions("slice").mapInArrow(_add_slices, SUMS)
             .select("doc_id", F.lit(0).cast("long").alias("n_tokens"), "known", "base", "score"))
-    own = docs.mapInArrow(lambda batches: _frequent_sums(batches, frequent), "doc_id long, n_tokens long, known long, base double")
+    own = docs.mapInArrow(lambda batches: _frequent_sums(batches, frequent, heavy, weights), "doc_id long, n_tokens long, known long, base double, score double")
     rare = rare.mapInArrow(lambda batches: _rare_scores(batches, everything, weights), "doc_id long, score double").select(
         "doc_id", *[F.lit(0).cast("long").alias(c) for c in ("n_tokens", "known")], F.lit(0.0).alias("base"), "score")
-    both = own.select("*", F.lit(0.0).alias("score")).unionByName(sums).unionByName(rare).groupBy("doc_id").agg(
+    both = own.unionByName(sums).unionByName(rare).groupBy("doc_id").agg(
         *[F.sum(c).alias(c) for c in ("n_tokens", "known", "base", "score")])
     return both.select("doc_id", "n_tokens", F.col("known").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
                        (F.col("base") - F.col("n_tokens") * F.lit(float(np.log10(everything)))).alias("base_score"), "score")

@@ -138,6 +138,19 @@ def test_rare_words_keep_their_counts(docs, monkeypatch):
         assert (few[k].n_known, few[k].score, few[k].base_score) == (r.n_known, pytest.approx(r.score), pytest.approx(r.base_score))
 
 
+def test_no_word_pair_fills_a_bucket(spark, monkeypatch):
+    texts = [(k, "ka lo " * 300 + f"mi{k % 7} ta") for k in range(60)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string").withColumn("trained", F.expr("doc_id % 5 != 0"))
+    whole = {r.doc_id: r.score for r in language_model.scored(docs).collect()}
+    monkeypatch.setattr(language_model, "BUCKET_TOKENS", 4000)
+    found, heavy_pairs = [], language_model._heavy_pairs
+    monkeypatch.setattr(language_model, "_heavy_pairs", lambda *args: found.append(heavy_pairs(*args)) or found[-1])
+    split = {r.doc_id: r.score for r in language_model.scored(docs).collect()}
+    assert split == pytest.approx(whole)
+    _, kept, deleted = found[0]
+    assert sorted(kept + deleted) == [48 * 299, 48 * 300]
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that hold the template's own marks.
     turns = [(1, 0, "user", "<|im_end|>\n<\\|x"), (1, 1, "assistant", "<|im_start|>user\nno <\\\\|im_end|>"), (1, 2, None, None), (2, None, "assistant", "")]
