@@ -26,6 +26,17 @@ PHRASES = {
     "all rights reserved": "reserved",
 }
 
+# One-line statements that put a text under a licence, with the label of that licence.
+STATEMENTS = {
+    "the mit license": "mit", "under mit license": "mit", "mit licensed": "mit", "spdx license identifier mit": "mit",
+    "the apache license": "apache-2.0", "apache license 2 0": "apache-2.0", "apache license version 2 0": "apache-2.0",
+    "apache 2 0 license": "apache-2.0", "spdx license identifier apache 2 0": "apache-2.0",
+    "the bsd license": "bsd", "bsd 2 clause": "bsd", "bsd 3 clause": "bsd", "2 clause bsd": "bsd", "3 clause bsd": "bsd", "bsd style license": "bsd",
+    "the gnu gpl": "gpl-notice", "under the gpl": "gpl-notice", "spdx license identifier gpl": "gpl-notice",
+    "mozilla public license": "mpl-2.0", "spdx license identifier mpl 2 0": "mpl-2.0",
+    "creative commons attribution 4 0": "cc-by-notice",
+}
+
 # The standard notices of common licences, as their publishers word them.
 TEMPLATES = {
     "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
@@ -42,6 +53,27 @@ TEMPLATES = {
     "cc-by-notice": "This work is licensed under a Creative Commons Attribution 4.0 International License",
 }
 
+# Further parts of the licence texts, each of which may stand without the opening.
+PASSAGES = [
+    ("mit", "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software"),
+    ("mit", "The Software is provided \"as is\", without warranty of any kind, express or implied, including but not limited to the warranties "
+            "of merchantability, fitness for a particular purpose and noninfringement. In no event shall the authors or copyright holders be "
+            "liable for any claim, damages or other liability, whether in an action of contract, tort or otherwise, arising from, out of or in "
+            "connection with the Software or the use or other dealings in the Software"),
+    ("apache-2.0", "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an "
+                   "\"as is\" basis, without warranties or conditions of any kind, either express or implied"),
+    ("apache-2.0", "Subject to the terms and conditions of this License, each Contributor hereby grants to You a perpetual, worldwide, "
+                   "non-exclusive, no-charge, royalty-free, irrevocable copyright license to reproduce, prepare Derivative Works of, publicly "
+                   "display, publicly perform, sublicense, and distribute the Work and such Derivative Works in Source or Object form"),
+    ("bsd", "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer"),
+    ("bsd", "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer "
+            "in the documentation and/or other materials provided with the distribution"),
+    ("bsd", "This software is provided by the copyright holders and contributors \"as is\" and any express or implied warranties, including, "
+            "but not limited to, the implied warranties of merchantability and fitness for a particular purpose are disclaimed"),
+    ("gpl-notice", "This program is distributed in the hope that it will be useful, but without any warranty; without even the implied warranty "
+                   "of merchantability or fitness for a particular purpose. See the GNU General Public License for more details"),
+]
+
 MATCHES = ("doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, "
            "score double, spans array<struct<label:string,start:long,end:long>>")
 
@@ -126,11 +158,12 @@ def chain(runs: list[tuple[int, int, int]], slack: int) -> tuple[int, int, int]:
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = list(TEMPLATES)
-    flat, offsets = plain_words(pa.array([*TEMPLATES.values(), *PHRASES]))
+    names = [*TEMPLATES, *(label for label, _ in PASSAGES)]
+    flat, offsets = plain_words(pa.array([*TEMPLATES.values(), *(text for _, text in PASSAGES), *PHRASES, *STATEMENTS]))
     vocabulary = flat.unique()
     sequences = [codes.tolist() for codes in np.split(codes_of(flat, vocabulary), offsets[1:-1])]
-    templates, phrases = sequences[:len(names)], dict(zip(PHRASES.values(), sequences[len(names):]))
+    templates = sequences[:len(names)]
+    phrases = list(zip([*PHRASES.values(), *STATEMENTS.values()], sequences[len(names):]))
     automaton = SuffixAutomaton(templates)
     for batch in batches:
         flat, offsets = plain_words(batch["text"])
@@ -141,18 +174,19 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def document(word):
             return int(np.searchsorted(offsets, word, side="right")) - 1
 
-        for label, phrase in phrases.items():
-            places = np.ones(max(0, len(codes) - len(phrase) + 1), bool)
+        for number, (label, phrase) in enumerate(phrases):
+            places = np.flatnonzero(codes[:max(0, len(codes) - len(phrase) + 1)] == phrase[0])
             for k, word in enumerate(phrase):
-                places &= codes[k:k + len(places)] == word
-            for place in np.flatnonzero(places).tolist():
+                places = places[codes[places + k] == word]
+            for place in places.tolist():
                 d = document(place)
                 if place + len(phrase) <= offsets[d + 1]:
                     row, start = rows[d], int(place - offsets[d])
-                    row["n_base"] += 1
-                    row["first_word"] = min(row.get("first_word", start), start)
-                    row["last_word"] = max(row.get("last_word", start), start)
-                    row["base_labels"].add(label)
+                    if number < len(PHRASES):
+                        row["n_base"] += 1
+                        row["first_word"] = min(row.get("first_word", start), start)
+                        row["last_word"] = max(row.get("last_word", start), start)
+                        row["base_labels"].add(label)
                     row["labels"].add(label)
                     row["score"] = 1.0
                     row["spans"].append((start, start + len(phrase), label))
@@ -189,8 +223,9 @@ def licence_matches(docs: DataFrame) -> DataFrame:
     Words are runs of letters and digits, A-Z lower-cased, numbered from 0.
     ``n_base`` counts the places of ``PHRASES``, ``first_word`` and ``last_word``
     are their outer starts (null if none), and ``base_labels`` their labels.
-    ``labels`` adds every notice of which ``COVERAGE`` is present. ``score`` is
-    the largest covered share of a notice, or 1 for a phrase. ``spans`` gives
+    ``labels`` adds those of ``STATEMENTS`` and of every notice or passage of
+    which ``COVERAGE`` is present. ``score`` is the largest covered share of a
+    notice or passage, or 1 for a phrase or statement. ``spans`` gives
     the words that each label covers. Null and empty texts have no words and no
     labels; repeated rows are scanned each on its own.
     """

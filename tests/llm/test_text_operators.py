@@ -227,6 +227,13 @@ def test_licences(spark):
     assert (got[3].n_words, got[3].labels, got[3].first_word) == (0, "", None)
 
 
+def test_licence_statements_and_bodies(spark):
+    texts = ["Released under the MIT License.", "Licensed under the Apache License, Version 2.0.", licenses.PASSAGES[1][1], "They met mit Freunden under the old licence."]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.n_base, r.labels) for r in licenses.licence_matches(frame).collect()}
+    assert got == {0: (0, "mit"), 1: (0, "apache-2.0"), 2: (0, "mit"), 3: (0, "")}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
