@@ -13,6 +13,13 @@ from cellwatch.llm.text import read
 CONTEXT_CHARS = 40
 LEAST_SCORE = 0.5
 OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+# Characters of an IBAN after its first four, by country.
+IBAN_REST = {
+    11: "NO", 12: "BE", 14: "DK|FI|FK|FO|GL|NL|SD", 15: "MK|SI", 16: "AT|BA|EE|KZ|LT|LU|MN|XK", 17: "CH|HR|LI|LV",
+    18: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA", 19: "AE|GI|IL|IQ|OM|SO|TL", 20: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 21: "LY|PT|ST", 22: "IS|TR",
+    23: "BI|DJ|FR|GR|IT|MC|MR|SM", 24: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV", 25: "BR|EG|PS|QA|UA", 26: "JO|KW|MU|YE", 27: "MT|SC", 28: "LC", 29: "RU",
+}
+IBAN = "|".join(f"(?:{countries})[0-9]{{2}}(?: ?[A-Z0-9]){{{rest}}}" for rest, countries in IBAN_REST.items())
 
 
 @dataclass(frozen=True)
@@ -33,7 +40,7 @@ KINDS = (
     Kind("ip", r"[0-9]++(?:\.[0-9]++){3}", r"\bip\b|address|host|server", 0.6),
     Kind("card", r"[0-9](?:[ -]?[0-9])++", "card|visa|mastercard|credit|payment", 0.7),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", "phone|tel|call|fax|mobile", 0.7),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])", r"iban|account|bank", 0.8),
+    Kind("iban", rf"(?<![A-Za-z0-9])(?:{IBAN})(?![A-Za-z0-9])", r"iban|account|bank", 0.8),
     Kind("local_phone", r"(?<![0-9+.-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9.-])", "phone|tel|call|fax|mobile", 0.4),
 )
 BASE = 4

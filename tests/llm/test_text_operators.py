@@ -193,6 +193,14 @@ def test_checksums(spark):
     assert {r.doc_id: [s.kind for s in r.spans] for r in personal_data.personal_data(frame).collect()} == {1: ["iban"], 2: [], 3: ["card"], 4: []}
 
 
+def test_iban_ends_before_the_next_word(spark):
+    # Published example numbers, not real accounts.
+    texts = ["DE89 3704 0044 0532 0130 00 BIC COBADEFFXXX", "GB82 WEST 1234 5698 7654 32 EUR 500", "NO9386011117947 A"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: [(s.start, s.end) for s in r.spans if s.kind == "iban"] for r in personal_data.personal_data(frame).collect()}
+    assert got == {0: [(0, 27)], 1: [(0, 27)], 2: [(0, 15)]}
+
+
 def test_quality_measures(docs, rows):
     got = {r.doc_id: r for r in quality.measured(docs.select("doc_id", "text")).collect()}
     for k, text, *_ in rows:
