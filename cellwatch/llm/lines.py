@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from cellwatch.llm.text import read, saved
 
 WINDOW_LINES = 3
-LEAST_WORDS = 8
 SENTENCE_END = ". "
 
 
@@ -37,15 +36,14 @@ def split_lines(text: str) -> list[str]:
 def windows(text: str) -> Iterator[tuple[int, int, int]]:
     """(hash, first line, last line) of every window of three lines with words, or of all if there are fewer.
 
-    White space around lines and letter case of A-Z do not count. Windows of
-    fewer than ``LEAST_WORDS`` words are left out, as they repeat by chance.
+    White space around lines and letter case of A-Z do not count. Short lines
+    count like long ones, so menus, lists and text without spaces are found too.
     """
     lines = [(at, line.encode().lower().split()) for at, line in enumerate(split_lines(text))]
     lines = [(at, words) for at, words in lines if words]
     for k in range(max(1, len(lines) - WINDOW_LINES + 1) if lines else 0):
         window = lines[k:k + WINDOW_LINES]
-        if sum(len(words) for _, words in window) >= LEAST_WORDS:
-            yield xxhash.xxh64_intdigest(b"\n".join(b" ".join(words) for _, words in window)), window[0][0], window[-1][0]
+        yield xxhash.xxh64_intdigest(b"\n".join(b" ".join(words) for _, words in window)), window[0][0], window[-1][0]
 
 
 def _window_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

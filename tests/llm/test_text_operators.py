@@ -79,13 +79,19 @@ def test_repeated_lines(docs, rows):
         for at in range(max(1, len(full) - 2) if full else 0):
             window = full[at:at + 3]
             key = tuple(tuple(parts[n].lower().split()) for n in window)
-            if sum(map(len, key)) >= lines.LEAST_WORDS:
-                seen.setdefault(key, []).append((k, window[0], window[-1]))
+            seen.setdefault(key, []).append((k, window[0], window[-1]))
     gone = {(k, n) for places in seen.values() for k, a, b in places[1:] for n in range(a, b + 1)}
     got = {r.doc_id: r.text for r in lines.without_repeated_lines(docs.withColumn("covered", F.lit(1))).collect()}
     assert got == {k: None if text is None else "".join(p for n, p in enumerate(split[k]) if (k, n) not in gone) for k, text, *_ in rows}
 
 
+def test_repeated_short_lines_go(spark):
+    menu, chinese = "Home\nNews\nAbout us\nContact\n", "电池的健康状况\n每天都会检查\n结果写入表格\n"
+    frame = spark.createDataFrame([(1, menu + chinese + "one"), (2, menu + "two"), (3, chinese + "three")], "doc_id long, text string")
+    got = {r.doc_id: r.text for r in lines.without_repeated_lines(frame).collect()}
+    assert got == {1: menu + chinese + "one", 2: "two", 3: "three"}
+
+
 def test_reordered_benchmark_passage_is_found(spark):
     rng = random.Random(1)
     a, b, rest = (made_up_text(rng, 12).replace("a", "q" * n) for n in (1, 2, 3))
