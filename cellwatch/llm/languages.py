@@ -27,7 +27,7 @@ LONGEST_GROUP = 5
 PIECE_WORDS = 20
 STEPS = 50
 STEP_WORDS = 20_000
-SLICE_WORDS = 1 << 18
+SLICE_BYTES = 1 << 21
 UNKNOWN = "und"
 
 
@@ -121,7 +121,8 @@ def word_shares(scores: np.ndarray, change: np.ndarray, first: np.ndarray) -> np
 def _word_scores(model: Model, words: pa.Array) -> np.ndarray:
     """Score of each language for each word on its own."""
     cells, owners = _gram_cells(words)
-    return _sum_by(owners, model.grams[cells], len(words)) + model.member[codes_of(words, model.lexicon)] @ model.lexical
+    own = [np.bincount(owners, column[cells], len(words)) for column in model.grams.T]
+    return np.column_stack(own) + model.member[codes_of(words, model.lexicon)] @ model.lexical
 
 
 def _slopes(scores: np.ndarray, change: np.ndarray, truth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -212,13 +213,16 @@ def fit(labelled: DataFrame, sample: int = SAMPLE_DOCS) -> Model | None:
     return train(texts, np.array([place[x] for x in rows["lang"].to_pylist()]), names, words, member)
 
 
-def _slices(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Ranges of texts with about ``SLICE_WORDS`` words; no text is cut."""
-    start = 0
-    while start < len(offsets) - 1:
-        end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + SLICE_WORDS, "right")) - 1)
-        yield start, end
-        start = end
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches with about ``SLICE_BYTES`` of text, which bound the memory of the arrays made from them; no text is cut.
+
+    Rows are copied: lower-casing goes wrong on texts that begin inside a larger buffer.
+    """
+    for batch in batches:
+        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy(zero_copy_only=False)
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_BYTES, prepend=0)).tolist()
+        for start, end in zip([0, *cuts], [*cuts, len(batch)]):
+            yield batch.take(pa.array(np.arange(start, end)))
 
 
 def languages(docs: DataFrame, labelled: DataFrame, sample: int = SAMPLE_DOCS) -> DataFrame:
@@ -238,35 +242,28 @@ def languages(docs: DataFrame, labelled: DataFrame, sample: int = SAMPLE_DOCS) -
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for batch in batches:
+        names = pa.array((model.names if model else []) + [UNKNOWN], pa.string())
+        for batch in _slices(batches):
             flat, offsets = plain_words(batch["text"])
-            best, score = np.full(len(batch), -1), np.zeros(len(batch))
-            runs, ends = [], [np.zeros(1, np.int64)]
-            encoded = flat.dictionary_encode()
-            by_word = _word_scores(model, encoded.dictionary) if model else None
-            for a, b in _slices(offsets):
-                codes = encoded.indices.to_numpy()[offsets[a]:offsets[b]]
-                own = offsets[a:b + 1] - offsets[a]
-                if not model or not len(codes):
-                    ends.append(np.full(b - a, ends[-1][-1]))
-                    continue
-                first = np.zeros(len(codes), bool)
-                first[own[:-1][np.diff(own) > 0]] = True
-                shares = word_shares(by_word[codes], model.change, first)
-                doc = np.repeat(np.arange(b - a), np.diff(own))
-                held = _sum_by(doc, shares, b - a) / np.maximum(np.diff(own), 1)[:, None]
-                best[a:b] = np.where(np.diff(own) > 0, held.argmax(axis=1), -1)
-                score[a:b] = held.max(axis=1)
+            best, score, ends = np.full(len(batch), len(names) - 1), np.zeros(len(batch)), np.zeros(len(offsets), int)
+            label = begin = length = np.zeros(0, np.int64)
+            if model and len(flat):
+                encoded = flat.dictionary_encode()
+                filled, sizes = np.diff(offsets) > 0, np.diff(offsets)
+                first = np.zeros(len(flat), bool)
+                first[offsets[:-1][filled]] = True
+                shares = word_shares(_word_scores(model, encoded.dictionary)[encoded.indices.to_numpy()], model.change, first)
+                doc = np.repeat(np.arange(len(batch)), sizes)
+                held = _sum_by(doc, shares, len(batch)) / np.maximum(sizes, 1)[:, None]
+                best, score = np.where(filled, held.argmax(axis=1), best), np.clip(held.max(axis=1), 0, 1)
                 label = shares.argmax(axis=1)
                 starts = np.flatnonzero(first | (np.diff(label, prepend=-1) != 0))
-                runs.append((label[starts], starts - own[doc[starts]], np.diff(np.append(starts, len(codes)))))
-                ends.append(ends[-1][-1] + np.searchsorted(starts, own[1:]))
-            names = pa.array((model.names if model else []) + [UNKNOWN], pa.string())
-            lang, begin, length = (np.concatenate([r[k] for r in runs]) if runs else np.zeros(0, np.int64) for k in range(3))
-            parts = pa.StructArray.from_arrays([names.take(pa.array(lang)), pa.array(begin, pa.int64()), pa.array(length, pa.int64())], fields=list(run))
-            found = pa.array(np.where(best < 0, len(names) - 1, best))
-            lists = pa.ListArray.from_arrays(pa.array(np.concatenate(ends), pa.int32()), parts)
-            yield pa.RecordBatch.from_arrays([*batch.columns, names.take(found), pa.array(np.clip(score, 0, 1)), lists], names=[*batch.schema.names, *added])
+                ends = np.searchsorted(starts, offsets)
+                label, begin, length = label[starts], starts - offsets[doc[starts]], np.diff(np.append(starts, len(flat)))
+            runs = pa.StructArray.from_arrays([names.take(pa.array(label)), pa.array(begin), pa.array(length)], fields=list(run))
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, names.take(pa.array(best)), pa.array(score), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), runs)],
+                names=[*batch.schema.names, *added])
 
     kinds = ["lang_pred string", "lang_score double", "lang_runs array<struct<lang:string,first_word:bigint,n_words:bigint>>"]
     out = docs.mapInArrow(judge, ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema] + kinds))

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cellwatch.llm import languages as module
 from cellwatch.llm.languages import languages, word_shares
 
 WORDS = {"aa": ["lorka", "menka", "tirka", "solka"], "bb": ["dufoi", "rinoi", "paxoi", "vemoi"]}
@@ -42,6 +43,15 @@ def test_mixed_and_odd_texts(spark, labelled):
     assert got[3].lang_score == 0 and 0.5 < got[2].lang_score < 0.75 and got[0].lang_score > 0.9
 
 
+def test_slices_of_a_batch_do_not_matter(spark, labelled, monkeypatch):
+    docs = spark.createDataFrame([(k, f"menka é{k} dufoi " * (k + 1)) for k in range(50)], "doc_id long, text string").coalesce(1)
+    whole = {r.doc_id: r for r in languages(docs, labelled).collect()}
+    monkeypatch.setattr(module, "SLICE_BYTES", 300)
+    for r in languages(docs, labelled).collect():
+        assert (r.text, r.lang_runs, r.lang_pred) == (whole[r.doc_id].text, whole[r.doc_id].lang_runs, whole[r.doc_id].lang_pred)
+        assert r.lang_score == pytest.approx(whole[r.doc_id].lang_score)
+
+
 def test_without_labels_or_documents(spark, labelled):
     docs = spark.createDataFrame([(1, "menka")], "doc_id long, text string")
     assert [r.lang_pred for r in languages(docs, labelled.limit(0)).collect()] == ["und"]
