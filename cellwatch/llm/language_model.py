@@ -102,12 +102,12 @@ def _frequent_pairs(place: np.ndarray, rare: np.ndarray, codes: np.ndarray) -> t
     return both, place[before[both]].astype(np.uint64) << np.uint64(32) | place[codes[both]].astype(np.uint64)
 
 
-def _heavy_candidates(batches: Iterator[pa.RecordBatch], frequent, share: float) -> Iterator[pa.RecordBatch]:
-    """The most frequent pairs of a task, by Misra-Gries counters.
+def _heavy_candidates(batches: Iterator[pa.RecordBatch], frequent, leading, share: float) -> Iterator[pa.RecordBatch]:
+    """The most frequent pairs of two leading words in a task, by Misra-Gries counters.
 
     Counts, added up over all tasks, are too low by less than half of ``share`` of all tokens.
     """
-    table, most = frequent.value[0], 4 * HEAVY_PAIRS
+    table, lead, most = frequent.value[0], leading.value, 4 * HEAVY_PAIRS
     pending, waiting, total = [], 0, 0
 
     def merged():
@@ -119,7 +119,8 @@ def _heavy_candidates(batches: Iterator[pa.RecordBatch], frequent, share: float)
 
     for batch in _slices(batches):
         hashes, codes, _ = _tokens(batch["text"])
-        pending.append(np.unique(_frequent_pairs(*_find(table, hashes), codes)[1], return_counts=True))
+        place, rare = _find(table, hashes)
+        pending.append(np.unique(_frequent_pairs(place, rare | ~lead[place], codes)[1], return_counts=True))
         total += len(codes)
         waiting += len(pending[-1][0])
         if waiting > 2 * most:
@@ -131,13 +132,14 @@ def _heavy_candidates(batches: Iterator[pa.RecordBatch], frequent, share: float)
         yield pa.RecordBatch.from_arrays([pa.array(pairs[enough].view(np.int64)), pa.array(counts[enough])], names=["pair", "n"])
 
 
-def _count_heavy(batches: Iterator[pa.RecordBatch], frequent, pairs) -> Iterator[pa.RecordBatch]:
+def _count_heavy(batches: Iterator[pa.RecordBatch], frequent, leading, pairs) -> Iterator[pa.RecordBatch]:
     """Exact counts of the given pairs in one task."""
-    table, heavy = frequent.value[0], pairs.value
+    table, lead, heavy = frequent.value[0], leading.value, pairs.value
     counts = np.zeros((3, len(heavy)), np.int64)
     for batch in _slices(batches):
         hashes, codes, ends = _tokens(batch["text"])
-        where, pair = _frequent_pairs(*_find(table, hashes), codes)
+        place, rare = _find(table, hashes)
+        where, pair = _frequent_pairs(place, rare | ~lead[place], codes)
         at, other = _find(heavy, pair)
         part = np.repeat(batch["part"].to_numpy(), np.diff(ends))[where[~other]]
         for k in (KEPT, DELETED, UNSEEN):
@@ -146,19 +148,23 @@ def _count_heavy(batches: Iterator[pa.RecordBatch], frequent, pairs) -> Iterator
     yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[KEPT][found]), pa.array(counts[DELETED][found])], names=["at", "kept", "deleted"])
 
 
-def _heavy_pairs(docs: DataFrame, frequent, tokens: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs, sorted, that hold a large part of a bucket, and how often they occur in kept and in deleted documents."""
-    least = max(BUCKET_TOKENS / 8, tokens / HEAVY_PAIRS)
+def _heavy_pairs(docs: DataFrame, frequent, seen: np.ndarray, tokens: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs, sorted, that hold a large part of a bucket, and how often they occur in kept and in deleted documents.
+
+    ``seen`` counts the frequent words. A pair is no more frequent than either of its words, so only leading words can form one.
+    """
+    spark, least = docs.sparkSession, max(BUCKET_TOKENS / 8, tokens / HEAVY_PAIRS)
     pairs = np.zeros(0, np.uint64)
-    if tokens >= least:
-        found = (docs.mapInArrow(lambda batches: _heavy_candidates(batches, frequent, least / tokens), "pair long, n long")
+    if (seen >= least).any():
+        leading = spark.sparkContext.broadcast(seen >= least)
+        found = (docs.mapInArrow(lambda batches: _heavy_candidates(batches, frequent, leading, least / tokens), "pair long, n long")
                  .groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least / 2).toArrow())
         pairs = np.sort(found["pair"].to_numpy().view(np.uint64))
     if not len(pairs):
         # No two words have this number, so nothing matches it.
         return np.full(1, np.iinfo(np.uint64).max), np.zeros(1, np.int64), np.zeros(1, np.int64)
-    sent = docs.sparkSession.sparkContext.broadcast(pairs)
-    counted = (docs.mapInArrow(lambda batches: _count_heavy(batches, frequent, sent), "at long, kept long, deleted long")
+    sent = spark.sparkContext.broadcast(pairs)
+    counted = (docs.mapInArrow(lambda batches: _count_heavy(batches, frequent, leading, sent), "at long, kept long, deleted long")
                .groupBy("at").agg(F.sum("kept").alias("kept"), F.sum("deleted").alias("deleted")).toArrow())
     counts = np.zeros((2, len(pairs)), np.int64)
     counts[:, counted["at"].to_numpy()] = counted["kept"].to_numpy(), counted["deleted"].to_numpy()
@@ -175,7 +181,6 @@ def _deal_batches(batches: Iterator[pa.RecordBatch], frequent, heavy, buckets: i
     Ids are stored as differences, which compress well.
     """
     table = frequent.value[0]
-    small = np.int16 if buckets < 1 << 15 else np.int32
     for batch in _slices(batches):
         hashes, codes, ends = _tokens(batch["text"])
         place, rare = _find(table, hashes)
@@ -190,23 +195,22 @@ def _deal_batches(batches: Iterator[pa.RecordBatch], frequent, heavy, buckets: i
         after = ~rare & rare_before
         groups = [(tokens[rare], [tokens[rare], own_before[rare], docs[rare]]), (pair * MIX, [pair, docs[both]]),
                   (before[after], [before[after], own[after], docs[after]])]
+        keys = [((key >> np.uint64(20)) % np.uint64(buckets)).astype(np.int32) for key, _ in groups]
+        present = np.unique(np.concatenate(keys))
         dealt = []
-        for key, arrays in groups:
-            bucket = ((key >> np.uint64(20)) % np.uint64(buckets)).astype(small)
+        for bucket, (_, arrays) in zip(keys, groups):
             order = np.argsort(bucket, kind="stable")
-            cuts = np.searchsorted(bucket[order], np.arange(1, buckets, dtype=small))
+            cuts = np.searchsorted(bucket[order], present[1:])
             dealt += [np.split(a[order], cuts) for a in arrays]
         ids, part = batch["doc_id"].to_numpy(zero_copy_only=False).astype(np.int64), batch["part"].to_numpy().astype(np.uint8)
         rows = []
-        for k in range(buckets):
-            arrays = [split[k] for split in dealt]
+        for k, arrays in zip(present.tolist(), map(list, zip(*dealt))):
             own = [arrays[at] for at in DOC_ARRAYS]
             held = np.unique(np.concatenate(own))
-            if len(held):
-                for at, docs in zip(DOC_ARRAYS, own):
-                    arrays[at] = np.searchsorted(held, docs).astype(np.uint16)
-                rows.append((k, *(a.tobytes() for a in (np.diff(ids[held], prepend=0), part[held], *arrays))))
-            if len(rows) == 64 or rows and k == buckets - 1:
+            for at, docs in zip(DOC_ARRAYS, own):
+                arrays[at] = np.searchsorted(held, docs).astype(np.uint16)
+            rows.append((k, *(a.tobytes() for a in (np.diff(ids[held], prepend=0), part[held], *arrays))))
+            if len(rows) == 64 or k == present[-1]:
                 columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), [pa.int32()] + [pa.binary()] * len(PACKED_TYPES))]
                 yield pa.RecordBatch.from_arrays(columns, names=[field.split()[0] for field in PACKED.split(", ")])
                 rows = []
@@ -216,7 +220,7 @@ class _Bucket:
     """All tokens of one bucket with their counts."""
 
     def __init__(self, rows, frequent):
-        self.n, self.n_kept, self.total = frequent[1:]
+        self.n, self.n_kept, self.total, self.total_kept = frequent[1:]
         columns, shift = [[] for _ in PACKED_TYPES], 0
         for row in rows:
             arrays = [np.frombuffer(value, kind) for value, kind in zip(row[1:], PACKED_TYPES)]
@@ -271,7 +275,7 @@ def _ratio_counts(rows, frequent) -> Iterator[np.ndarray]:
     out = np.zeros((64, RATIO_BINS), np.int64)
     for bucket in _by_bucket(rows, frequent):
         held = (bucket.part == DELETED)[bucket.doc]
-        out += _ratios(*(counts[held] for counts in bucket.counts([KEPT])), bucket.total)
+        out += _ratios(*(counts[held] for counts in bucket.counts([KEPT])), bucket.total_kept)
     yield out
 
 
@@ -370,7 +374,7 @@ def _add_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _frequent_sums(batches: Iterator[pa.RecordBatch], frequent, heavy, weights: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Token counts, and the part of the sums that frequent words and heavy pairs give."""
-    table, n, _, total = frequent.value
+    table, n, _, total, _ = frequent.value
     heavy, kept, deleted = heavy.value
     before, word = _pair_words(heavy, n)
     heavy_logs = _logs(kept + deleted, before, word, total, weights)
@@ -388,7 +392,7 @@ def _frequent_sums(batches: Iterator[pa.RecordBatch], frequent, heavy, weights:
 
 def _counted_rare_pairs(docs: DataFrame, counts: DataFrame, frequent) -> DataFrame:
     """Every place where two rare words meet, with how often the pair, its first and its second word occur."""
-    found = docs.mapInArrow(lambda batches: _rare_pairs(batches, frequent), RARE_PAIRS)
+    found = saved(docs.mapInArrow(lambda batches: _rare_pairs(batches, frequent), RARE_PAIRS))
     pairs = found.groupBy("before", "word").agg(F.count_if(F.col("part") != UNSEEN).alias("pairs"), F.count_if(F.col("part") == KEPT).alias("pairs_kept"))
     for key, name in (("before", "contexts"), ("word", "words")):
         pairs = pairs.join(counts.select(F.col("word").alias(key), F.col("n").alias(name), F.col("kept").alias(f"{name}_kept")), key)
@@ -409,24 +413,25 @@ def scored(docs: DataFrame) -> DataFrame:
     docs = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text", part.cast("int").alias("part"))
     counts = (docs.mapInArrow(_count_batches, "word long, seen long, n long, kept long")
               .groupBy("word").agg(*[F.sum(c).alias(c) for c in ("seen", "n", "kept")]).persist(StorageLevel.DISK_ONLY))
-    everywhere, total, distinct = counts.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("seen", "n")], F.count_if(F.col("n") > 0)).first()
+    everywhere, total, total_kept, distinct = counts.agg(
+        *[F.coalesce(F.sum(c), F.lit(0)) for c in ("seen", "n", "kept")], F.count_if(F.col("n") > 0)).first()
     common = counts.where((F.col("seen") >= everywhere / FREQUENT_WORDS) & (F.col("seen") > 1) | (F.col("word") == 0)).toArrow()
-    table, n, kept = (np.concatenate([common[c].to_numpy(), np.zeros(0 if len(common) else 1, np.int64)]) for c in ("word", "n", "kept"))
+    table, seen, n, kept = (np.concatenate([common[c].to_numpy(), np.zeros(0 if len(common) else 1, np.int64)]) for c in ("word", "seen", "n", "kept"))
     order = np.argsort(table.view(np.uint64))
-    everything = total + SMOOTHING * (distinct + 1)
-    frequent = spark.sparkContext.broadcast((table.view(np.uint64)[order], n[order], kept[order], everything))
+    everything, everything_kept = total + SMOOTHING * (distinct + 1), total_kept + SMOOTHING * (distinct + 1)
+    frequent = spark.sparkContext.broadcast((table.view(np.uint64)[order], n[order], kept[order], everything, everything_kept))
     rare = _counted_rare_pairs(docs, counts, frequent)
     counts.unpersist()
-    pairs, pairs_kept, pairs_deleted = _heavy_pairs(docs, frequent, everywhere)
+    pairs, pairs_kept, pairs_deleted = _heavy_pairs(docs, frequent, seen[order], everywhere)
     heavy = spark.sparkContext.broadcast((pairs, pairs_kept, pairs_deleted))
     buckets = 1 + total // BUCKET_TOKENS
     dealt = (docs.mapInArrow(lambda batches: _deal_batches(batches, frequent, heavy, buckets), PACKED)
              .repartition(-(-buckets // PARTITION_BUCKETS), "bucket").sortWithinPartitions("bucket").rdd)
     ratios = dealt.mapPartitions(lambda rows: _ratio_counts(rows, frequent)).fold(np.zeros((64, RATIO_BINS), np.int64), np.add)
-    more = (rare.where(F.col("part") == DELETED).mapInArrow(lambda batches: _rare_ratios(batches, everything), "at long, n long")
+    more = (rare.where(F.col("part") == DELETED).mapInArrow(lambda batches: _rare_ratios(batches, everything_kept), "at long, n long")
             .groupBy("at").agg(F.sum("n").alias("n")).toArrow())
     np.add.at(ratios.reshape(-1), more["at"].to_numpy(), more["n"].to_numpy())
-    weights = mixture_weights(ratios + _ratios(pairs_kept, *_pair_words(pairs, kept[order]), everything, pairs_deleted))
+    weights = mixture_weights(ratios + _ratios(pairs_kept, *_pair_words(pairs, kept[order]), everything_kept, pairs_deleted))
     slices = 1 + total // SLICE_TOKENS
     sums = (spark.createDataFrame(dealt.mapPartitions(lambda rows: _score(rows, frequent, weights, slices)), "slice long, packed binary")
             .repartition("slice").sortWithinPartitions("slice").mapInArrow(_add_slices, SUMS)
