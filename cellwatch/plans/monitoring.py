@@ -11,9 +11,10 @@ from cellwatch.functions.columns import round_half_up
 from cellwatch.operators.forecast import DAILY_LOSS, FLOOR
 from cellwatch.operators.ingest import clean_rows
 from cellwatch.operators.sequence import carry_backward, with_positions
-from cellwatch.plans.store import LOG_COLUMNS, dedup_predictions
+from cellwatch.plans.fleet_store import dedup_predictions
 from cellwatch.session import job_dir
 from cellwatch.sources.sinks import write_csv
+from cellwatch.sources.store import LOG_COLUMNS
 from cellwatch.sources.tables import CLEAN_CTE_SQL, load_unique_predictions, nulls_for_nan, read_table
 
 HORIZONS = (7, 14, 30, 60, 90)

@@ -58,6 +58,11 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def job_dir_below(root: str, name: str) -> str:
+    """A new folder for one run's ``name`` output below ``root``."""
+    return os.path.join(root, name, uuid.uuid4().hex)
+
+
 def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A new output folder for one run of ``job`` below the shared folder."""
     return os.path.join(shared_dir(spark), "cellwatch", job, run_id or uuid.uuid4().hex)

@@ -42,6 +42,24 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         raise IOError(f"could not commit {path}")
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """Content of a small text file on any Hadoop file system."""
+    fs, target = _hadoop_fs(spark, path)
+    stream = fs.open(target)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
+def list_names(spark: SparkSession, root: str, suffix: str = ".json") -> list[str]:
+    """Names of the files in a folder that end in ``suffix``, sorted; none if there is no folder."""
+    fs, path = _hadoop_fs(spark, root)
+    if not fs.exists(path):
+        return []
+    return sorted(n for s in fs.listStatus(path) if (n := s.getPath().getName()).endswith(suffix))
+
+
 def table_root(spark: SparkSession, name: str, source: str | None = None) -> str:
     """Stable location of a managed table below the shared folder.
 

@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 from cellwatch.functions.bands import CRITICAL, WARNING, alert_band
 from cellwatch.operators import fleet, ingest
 from cellwatch.operators.snapshot import event_order
+from cellwatch.plans.fleet_store import dedup_predictions
 from cellwatch.session import job_dir
 from cellwatch.sources.schemas import SNAPSHOT_VALUE_COLUMNS, TELEMETRY_COLUMNS
 from cellwatch.sources.sinks import read_current, write_version
+from cellwatch.sources.store import LOG_COLUMNS
 from cellwatch.streaming.common import (as_event_time, committed, run_available, table_stream,
                                         write_batch)
 
-LOG_COLUMNS = ["prediction_id", "vehicle_id", "model_name", "run_id", "predicted_soh", "actual_soh",
-               "confidence_lower", "confidence_upper", "reading_timestamp", "prediction_timestamp"]
 MONITOR_LATENESS = "10 days"
 
 
@@ -155,12 +155,11 @@ def live_fleet_snapshot(spark: SparkSession, data_dir: str, warning: float = WAR
 
 def prediction_log_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append predictions to the date-partitioned log, skipping (vehicle, time) keys already logged."""
-    from cellwatch.plans.store import dedup_predictions
     root = _root(spark, "prediction_log_stream", out_dir)
     log_root = os.path.join(root, "log")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = dedup_predictions(batch.select(*LOG_COLUMNS))
+        rows = dedup_predictions(batch.select(*LOG_COLUMNS)).withColumn("date", F.to_date("prediction_timestamp"))
         seen = committed(spark, log_root, before=batch_id)
         if seen is not None:
             dates = [r[0] for r in rows.select("date").distinct().collect()]
