@@ -183,14 +183,17 @@ def annual_rate(readings: DataFrame) -> DataFrame:
 
 
 def head_tail(readings: DataFrame, n: int = 10) -> DataFrame:
-    numbered = with_positions(readings.select("reading_id", "vehicle_id", "timestamp", "soh"))
-    head = numbered.filter(F.col("pos") <= n).select(
-        "vehicle_id", F.lit("head").alias("end"), F.col("pos").cast("int").alias("position"),
-        "reading_id", "timestamp", "soh")
-    tail = numbered.filter(F.col("n") - F.col("pos") + 1 <= n).select(
-        "vehicle_id", F.lit("tail").alias("end"), (F.col("n") - F.col("pos") + 1).cast("int").alias("position"),
-        "reading_id", "timestamp", "soh")
-    return head.unionByName(tail)
+    """The first and the last ``n`` readings of every vehicle.
+
+    Spark limits each vehicle to ``n`` rows in every task before it shuffles, so a
+    busy vehicle sends ``n`` rows a task and no reading needs a number.
+    """
+    ends = []
+    for end, order in (("head", [F.asc("timestamp"), F.asc("reading_id")]), ("tail", [F.desc("timestamp"), F.desc("reading_id")])):
+        place = F.row_number().over(Window.partitionBy("vehicle_id").orderBy(*order))
+        ends.append(readings.select("vehicle_id", F.lit(end).alias("end"), place.alias("position"), "reading_id", "timestamp", "soh")
+                    .where(F.col("position") <= n))
+    return ends[0].unionByName(ends[1])
 
 
 HOURLY_MEANS = ["soh", "voltage", "current", "power", "temperature", "humidity", "internal_resistance",

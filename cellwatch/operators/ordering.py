@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellwatch.functions.columns import hour_index
+from cellwatch.session import saved
 
 DEFAULT_BUCKETS = 512
 
@@ -65,3 +66,49 @@ def positions(df: DataFrame, group_cols: list[str], order: list[Column | str],
     joined = numbered.join(renamed, [numbered[k].eqNullSafe(renamed[f"_o{k}"]) for k in keys], "inner")
     return (joined.withColumn(name, (F.col("_off") + F.col("_rn")).cast("long"))
             .drop("_rn", "_off", *[f"_o{k}" for k in keys]))
+
+
+def value_ranks(rows: DataFrame, groups: list[str], value: str) -> DataFrame:
+    """Every distinct value of a group with ``equal``, how often it occurs, and ``below``, how many smaller ones there are.
+
+    Nulls are left out. The counted values are dealt to tasks by ranges of (group,
+    value), so a group may span many tasks, and a frequent value is one row. The
+    sizes of the ranges before give each task its start.
+    """
+    counts = rows.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count("*").alias("equal"))
+    placed = saved(counts.repartitionByRange(*groups, value).withColumn("_range", F.spark_partition_id()))
+    sizes = placed.groupBy(*groups, "_range").agg(F.sum("equal").alias("_size"))
+    earlier = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(*[F.col(g).alias(f"_start_{g}") for g in groups], F.col("_range").alias("_start_range"),
+                          F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_start"))
+    own = [F.col(g).eqNullSafe(F.col(f"_start_{g}")) for g in groups]
+    within = Window.partitionBy(*groups, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    inside = placed.withColumn("_inside", F.coalesce(F.sum("equal").over(within), F.lit(0)))
+    return inside.join(starts, [F.col("_range") == F.col("_start_range"), *own]).select(
+        *groups, value, "equal", (F.col("_start") + F.col("_inside")).alias("below"))
+
+
+def grouped_quantiles(rows: DataFrame, groups: list[str], value: str, probs: list[float]) -> DataFrame:
+    """One row per group that has a value: ``n``, and ``quantiles``, exact with linear interpolation.
+
+    No task needs to hold all values of a group.
+    """
+    ranks = value_ranks(rows, groups, value)
+    totals = ranks.groupBy(*groups).agg(F.sum("equal").alias("n"))
+    totals = totals.select(*[F.col(g).alias(f"_total_{g}") for g in groups], "n")
+    placed = ranks.join(totals, [F.col(g).eqNullSafe(F.col(f"_total_{g}")) for g in groups])
+
+    def at(rank: Column) -> Column:
+        return F.max(F.when((F.col("below") <= rank) & (rank < F.col("below") + F.col("equal")), F.col(value).cast("double")))
+
+    found = []
+    for k, p in enumerate(probs):
+        place = (F.col("n") - 1) * F.lit(float(p))
+        found += [at(F.floor(place)).alias(f"_low_{k}"), at(F.ceil(place)).alias(f"_high_{k}")]
+    one = placed.groupBy(*groups, "n").agg(*found)
+    values = []
+    for k, p in enumerate(probs):
+        place = (F.col("n") - 1) * F.lit(float(p))
+        share, low, high = place - F.floor(place), F.col(f"_low_{k}"), F.col(f"_high_{k}")
+        values.append(F.when(low == high, low).otherwise((1 - share) * low + share * high))
+    return one.select(*groups, "n", F.array(*values).alias("quantiles"))

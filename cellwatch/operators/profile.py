@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from cellwatch.functions.bands import BAND_LABELS, alert_band, band_label, equal_width_band, fleet_band, health_status
 from cellwatch.functions.columns import norm_type
+from cellwatch.operators.ordering import grouped_quantiles
+from cellwatch.session import saved
 from cellwatch.sources.schemas import NUMERIC_COLUMNS
 
 CORRELATED = ["soh", "voltage", "current", "power", "temperature", "internal_resistance",
@@ -175,11 +177,9 @@ def grouped_distribution(readings: DataFrame, variables: list[str] = DISTRIBUTED
     long = (readings.withColumn("vehicle_type", norm_type())
             .unpivot(["vehicle_type"], variables, "variable", "value")
             .filter(F.col("value").isNotNull()))
-    stats = (long.groupBy("vehicle_type", "variable")
-             .agg(F.count("*").alias("n"), F.min("value").alias("min"), F.max("value").alias("max"),
-                  F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"))
-             .select("vehicle_type", "variable", "n", "min", F.col("_q")[0].alias("q1"),
-                     F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"), "max"))
+    q = F.col("quantiles")
+    stats = saved(grouped_quantiles(long, ["vehicle_type", "variable"], "value", [0, 0.25, 0.5, 0.75, 1])).select(
+        "vehicle_type", "variable", "n", q[0].alias("min"), q[1].alias("q1"), q[2].alias("median"), q[3].alias("q3"), q[4].alias("max"))
     lo = F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))
     hi = F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
     limits = stats.select(F.col("vehicle_type").alias("_lt"), F.col("variable").alias("_lv"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellwatch.functions.columns import round_half_up
+from cellwatch.operators.ordering import grouped_quantiles
 from cellwatch.session import saved
 from cellwatch.sources.schemas import NUMERIC_COLUMNS, READING_COLUMNS
 
@@ -96,8 +97,10 @@ def time_gaps(readings: DataFrame) -> DataFrame:
     from cellwatch.functions.columns import epoch_seconds
     paired = with_previous(readings.select("reading_id", "timestamp", "vehicle_id"), ["timestamp"])
     iv = paired.withColumn("_iv", epoch_seconds("timestamp") - epoch_seconds("prev_timestamp"))
-    per = iv.groupBy("vehicle_id").agg(F.count("*").alias("readings"), F.count("_iv").alias("intervals"),
-                                       F.percentile("_iv", 0.5).alias("median_interval_seconds"))
+    iv = saved(iv.select("vehicle_id", "_iv"))
+    medians = grouped_quantiles(iv, ["vehicle_id"], "_iv", [0.5]).select("vehicle_id", F.col("quantiles")[0].alias("median_interval_seconds"))
+    per = (iv.groupBy("vehicle_id").agg(F.count("*").alias("readings"), F.count("_iv").alias("intervals"))
+           .join(medians, "vehicle_id", "left"))
     gaps = (iv.join(per.select("vehicle_id", "median_interval_seconds"), "vehicle_id")
             .groupBy("vehicle_id")
             .agg(F.count_if(F.col("_iv") > 2 * F.col("median_interval_seconds")).alias("gaps")))

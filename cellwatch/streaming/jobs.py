@@ -22,7 +22,7 @@ from cellwatch.session import job_dir
 from cellwatch.sources.schemas import SNAPSHOT_VALUE_COLUMNS, TELEMETRY_COLUMNS
 from cellwatch.sources.sinks import read_current, write_version
 from cellwatch.sources.store import LOG_COLUMNS
-from cellwatch.streaming.common import (as_event_time, committed, run_available, table_stream,
+from cellwatch.streaming.common import (as_event_time, committed, first_arrivals, run_available, table_stream,
                                         write_batch)
 
 MONITOR_LATENESS = "10 days"
@@ -74,18 +74,20 @@ def live_alerts_stream(spark: SparkSession, data_dir: str, warning: float = WARN
             alert_band("predicted_soh", warning, critical).alias("band"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        alerts = alerts_of(batch).dropDuplicates(["prediction_id"])
+        # Copies share the prediction's day, so only the stored alerts of this batch's days are compared.
+        alerts = alerts_of(batch).dropDuplicates(["prediction_id"]).withColumn("date", F.to_date("prediction_timestamp"))
         seen = committed(spark, alerts_root, before=batch_id)
         if seen is not None:
-            alerts = alerts.join(seen.select("prediction_id"), "prediction_id", "left_anti")
-        write_batch(alerts, alerts_root, batch_id)
+            seen = seen.where(F.col("date").isin([r[0] for r in alerts.select("date").distinct().collect()]))
+            alerts = alerts.join(seen.select("date", "prediction_id"), ["date", "prediction_id"], "left_anti")
+        write_batch(alerts, alerts_root, batch_id, ["date"])
 
     preds = table_stream(spark, data_dir, "prediction_log")
     run_available(preds.writeStream.foreachBatch(process).option("checkpointLocation", os.path.join(root, "_checkpoint"))
                   .trigger(availableNow=True).start())
     columns = alerts_of(preds).schema
-    alerts = committed(spark, alerts_root, columns)
-    return spark.createDataFrame([], columns) if alerts is None else alerts
+    alerts = committed(spark, alerts_root)
+    return spark.createDataFrame([], columns) if alerts is None else alerts.select(*columns.names)
 
 
 def _merge_rows(spark: SparkSession, table: str, updates: DataFrame, keys: list[str]) -> DataFrame:
@@ -132,6 +134,7 @@ def live_fleet_snapshot(spark: SparkSession, data_dir: str, warning: float = WAR
     root = _root(spark, "live_fleet_snapshot", out_dir)
     table, kpi_root = os.path.join(root, "snapshot"), os.path.join(root, "kpis")
     readings = ingest.with_reason(table_stream(spark, data_dir, "telemetry")).filter(F.col("reason").isNull())
+    readings = first_arrivals(readings)
     order = event_order()
     aggs = [F.max("timestamp").alias("timestamp"),
             *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order)).alias(c) for c in SNAPSHOT_VALUE_COLUMNS],
