@@ -68,14 +68,14 @@ def positions(df: DataFrame, group_cols: list[str], order: list[Column | str],
             .drop("_rn", "_off", *[f"_o{k}" for k in keys]))
 
 
-def value_ranks(rows: DataFrame, groups: list[str], value: str) -> DataFrame:
+def value_ranks(rows: DataFrame, groups: list[str], value: str, times: str | None = None) -> DataFrame:
     """Every distinct value of a group with ``equal``, how often it occurs, and ``below``, how many smaller ones there are.
 
-    Nulls are left out. The counted values are dealt to tasks by ranges of (group,
+    Nulls are left out. Column ``times``, if named, says how often a row counts. The counted values are dealt to tasks by ranges of (group,
     value), so a group may span many tasks, and a frequent value is one row. The
     sizes of the ranges before give each task its start.
     """
-    counts = rows.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count("*").alias("equal"))
+    counts = rows.where(F.col(value).isNotNull()).groupBy(*groups, value).agg((F.sum(times) if times else F.count("*")).alias("equal"))
     placed = saved(counts.repartitionByRange(*groups, value).withColumn("_range", F.spark_partition_id()))
     sizes = placed.groupBy(*groups, "_range").agg(F.sum("equal").alias("_size"))
     earlier = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)

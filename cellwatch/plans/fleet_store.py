@@ -21,7 +21,7 @@ from cellwatch.operators.snapshot import latest_reading, latest_snapshot
 from cellwatch.session import job_dir, job_dir_below, saved
 from cellwatch.sources.sinks import path_exists, rename, write_csv
 from cellwatch.sources.store import LOG_COLUMNS, Store, open_store
-from cellwatch.sources.tables import nulls_for_nan, read_table
+from cellwatch.sources.tables import CLEAN_CTE_SQL, nulls_for_nan, read_table
 
 LOG_KEYS = ["vehicle_id", "prediction_timestamp"]
 LEAST_SOH, MOST_SOH, LOSS_PER_DAY = 70.0, 100.0, 0.01
@@ -186,3 +186,22 @@ def nightly_fleet_run(spark: SparkSession, data_dir: str, store: str | None = No
               job_dir_below(kept.root, "reports"))
     forecast = F.greatest(F.lit(LEAST_SOH), F.col("predicted_soh") - LOSS_PER_DAY * horizon)
     return predicted.select("*", round_half_up(forecast, 2).alias("forecast_soh"), alert_band("predicted_soh", warning, critical).alias("alert_band"))
+
+
+# ---- reference SQL (DuckDB) for the query checks ------------------------------------------
+
+STORE_BUILD_SQL = CLEAN_CTE_SQL + """
+, log AS (SELECT DISTINCT ON (vehicle_id, prediction_timestamp) * FROM prediction_log ORDER BY vehicle_id, prediction_timestamp, prediction_id),
+profiled AS (SELECT DISTINCT vehicle_id FROM vehicle_profiles),
+seen AS (SELECT DISTINCT vehicle_id FROM clean),
+counts AS (
+  SELECT 'telemetry' AS table_name, (SELECT count(*) FROM telemetry) AS received, (SELECT count(*) FROM clean) AS stored,
+    (SELECT count(DISTINCT reading_id) FROM telemetry WHERE reading_id NOT IN (SELECT reading_id FROM clean)) AS rejected,
+    (SELECT count(*) FROM clean ANTI JOIN profiled USING (vehicle_id)) AS unknown_vehicle, NULL AS unknown_model
+  UNION ALL SELECT 'vehicle_profiles', (SELECT count(*) FROM vehicle_profiles), (SELECT count(*) FROM profiled), 0,
+    (SELECT count(*) FROM profiled ANTI JOIN seen USING (vehicle_id)), NULL
+  UNION ALL SELECT 'model_results', (SELECT count(*) FROM model_results), (SELECT count(*) FROM model_results), 0, NULL, NULL
+  UNION ALL SELECT 'prediction_log', (SELECT count(*) FROM prediction_log), (SELECT count(*) FROM log), 0,
+    (SELECT count(*) FROM log ANTI JOIN seen USING (vehicle_id)), (SELECT count(*) FROM log ANTI JOIN model_results USING (run_id, model_name)))
+SELECT *, received - stored - rejected AS merged FROM counts
+"""

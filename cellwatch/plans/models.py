@@ -18,7 +18,7 @@ def _registry(spark, data_dir):
     return read_table(spark, data_dir, "model_results")
 
 
-def _scored(spark, data_dir):
+def scored_predictions(spark, data_dir):
     """Unique predictions with a measured soh.
 
     The null test runs before the deduplication (copies are identical), so it is
@@ -74,7 +74,7 @@ def importance_by_category(spark: SparkSession, data_dir: str, n: int = 10) -> D
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.regression_metrics(_scored(spark, data_dir))
+    return E.regression_metrics(scored_predictions(spark, data_dir))
 
 
 def vehicle_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def vehicle_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metrics_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.metrics_by_type(_scored(spark, data_dir), vehicle_types(spark, data_dir))
+    return E.metrics_by_type(scored_predictions(spark, data_dir), vehicle_types(spark, data_dir))
 
 
 def accuracy_by_type_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,23 +93,23 @@ def accuracy_by_type_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def residual_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.residual_summary(_scored(spark, data_dir))
+    return E.residual_summary(scored_predictions(spark, data_dir))
 
 
 def qq_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.qq_table(_scored(spark, data_dir))
+    return E.qq_table(scored_predictions(spark, data_dir))
 
 
 def error_by_health_band(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.error_by_band(_scored(spark, data_dir))
+    return E.error_by_band(scored_predictions(spark, data_dir))
 
 
 def logged_error_per_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.error_per_vehicle(_scored(spark, data_dir))
+    return E.error_per_vehicle(scored_predictions(spark, data_dir))
 
 
 def logged_error_per_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    return E.error_per_model(_scored(spark, data_dir))
+    return E.error_per_model(scored_predictions(spark, data_dir))
 
 
 def recent_predictions(spark: SparkSession, data_dir: str, vehicle_id: str | None = None,
@@ -119,7 +119,7 @@ def recent_predictions(spark: SparkSession, data_dir: str, vehicle_id: str | Non
 
 def model_comparison_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Logged and registered scores side by side, with the recommendation; written as CSV."""
-    logged = E.regression_metrics(_scored(spark, data_dir)).select(
+    logged = E.regression_metrics(scored_predictions(spark, data_dir)).select(
         F.col("model").alias("model_name"), F.col("n").alias("logged_n"), F.col("mae").alias("logged_mae"),
         F.col("rmse").alias("logged_rmse"), F.col("r2").alias("logged_r2"),
         F.col("accuracy").alias("logged_accuracy"))

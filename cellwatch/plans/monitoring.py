@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cellwatch.functions.columns import round_half_up
 from cellwatch.operators.forecast import DAILY_LOSS, FLOOR
 from cellwatch.operators.ingest import clean_rows
+from cellwatch.operators.ordering import value_ranks
 from cellwatch.operators.sequence import carry_backward, with_positions
 from cellwatch.plans.fleet_store import dedup_predictions
 from cellwatch.session import job_dir
@@ -22,20 +23,23 @@ BAND = 2.0
 QUESTION_TIE = -(1 << 62)   # questions sort before readings taken at the same instant
 
 
-def drift(predictions: DataFrame, telemetry: DataFrame, registry: DataFrame) -> DataFrame:
-    """Accuracy per model, run and month against the error registered for that run.
+def with_actual(predictions: DataFrame, telemetry: DataFrame) -> DataFrame:
+    """Predictions with ``actual``, the logged soh or else the one that their reading measured, and the first day of their ``month``.
 
-    A prediction without a logged actual value takes the soh that its reading
-    measured. Copies of a reading are equal, so telemetry needs no deduplication.
+    Copies of a reading are equal, so telemetry needs no deduplication.
     """
     measured = (telemetry.where("soh is not null").groupBy("vehicle_id", F.col("timestamp").alias("reading_timestamp"))
                 .agg(F.min_by("soh", "reading_id").alias("measured")))
+    return predictions.join(measured, ["vehicle_id", "reading_timestamp"], "left").withColumns(
+        {"actual": F.coalesce("actual_soh", "measured"), "month": F.trunc(F.to_date("prediction_timestamp"), "month")})
+
+
+def drift(predictions: DataFrame, telemetry: DataFrame, registry: DataFrame) -> DataFrame:
+    """Accuracy per model, run and month against the error registered for that run."""
     actual, error = F.col("actual"), F.col("predicted_soh") - F.col("actual")
     inside = (F.col("confidence_lower") <= actual) & (actual <= F.col("confidence_upper"))
     both_bounds = F.col("confidence_lower").isNotNull() & F.col("confidence_upper").isNotNull() & actual.isNotNull()
-    monthly = (predictions.join(measured, ["vehicle_id", "reading_timestamp"], "left")
-               .withColumn("actual", F.coalesce("actual_soh", "measured"))
-               .groupBy("model_name", "run_id", F.trunc(F.to_date("prediction_timestamp"), "month").alias("month"))
+    monthly = (with_actual(predictions, telemetry).groupBy("model_name", "run_id", "month")
                .agg(F.count("*").alias("predictions"), F.count("actual").alias("scored"), F.avg(F.abs(error)).alias("mae"),
                     F.avg(error).alias("bias"), (100 * F.avg(F.when(both_bounds, inside.cast("double")))).alias("coverage")))
     registered = registry.groupBy("model_name", "run_id").agg(F.min_by("mae", "result_id").alias("registered_mae"))
@@ -48,6 +52,37 @@ def model_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return drift(load_unique_predictions(spark, data_dir), telemetry, read_table(spark, data_dir, "model_results"))
 
 
+def calibration(scored: DataFrame, level: float = 95.0) -> DataFrame:
+    """Per model and month, the interval half-width that earlier errors call for, and how it and the logged intervals did.
+
+    ``scored`` holds predictions with ``actual`` and ``month``. The half-width is the
+    smallest earlier error that at least ``level`` percent of the earlier ones don't
+    exceed. Errors are counted by value and month, so no prediction is repeated.
+    """
+    keys = ["model_name", "month"]
+    scored = scored.where("actual is not null").withColumn("error", F.round(F.abs(F.col("predicted_soh") - F.col("actual")), 4))
+    span = F.sequence(F.min("month"), F.add_months(F.max("month"), 1), F.expr("INTERVAL 1 MONTH"))
+    months = scored.groupBy("model_name").agg(span.alias("months")).select("model_name", F.explode("months").alias("month"))
+    counts = scored.groupBy("model_name", F.col("month").alias("seen"), "error").agg(F.count("*").alias("times"))
+    ranks = value_ranks(counts.join(months, "model_name").where("seen < month"), keys, "error", "times")
+    sizes = ranks.groupBy(*keys).agg(F.sum("equal").alias("size"))
+    enough = (F.col("below") + F.col("equal")) * 100 >= F.lit(level) * F.col("size")
+    widths = ranks.join(sizes, keys).groupBy(*keys).agg(F.min(F.when(enough, F.col("error"))).alias("half_width"))
+    low, high, actual = F.col("confidence_lower"), F.col("confidence_upper"), F.col("actual")
+    stated = F.when(low.isNotNull() & high.isNotNull(), ((low <= actual) & (actual <= high)).cast("double"))
+    own = scored.join(widths, keys, "left").groupBy(*keys).agg(
+        F.count("*").alias("scored"), (100 * F.avg((F.col("error") <= F.col("half_width")).cast("double"))).alias("coverage"),
+        (100 * F.avg(stated)).alias("stated_coverage"), F.avg(high - low).alias("stated_width"))
+    return months.join(widths, keys, "left").join(own, keys, "left").select(
+        *keys, F.coalesce("scored", F.lit(0)).alias("scored"), "half_width", "coverage", "stated_coverage", "stated_width")
+
+
+def interval_calibration(spark: SparkSession, data_dir: str, level: float = 95.0) -> DataFrame:
+    """How wide each model's intervals must be to keep ``level`` percent, month by month, against what was logged."""
+    telemetry = nulls_for_nan(read_table(spark, data_dir, "telemetry").select("reading_id", "vehicle_id", "timestamp", "soh"))
+    return calibration(with_actual(load_unique_predictions(spark, data_dir), telemetry), level)
+
+
 def backtest(predictions: DataFrame, readings: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
     """Error per model and horizon of the linear forecast, measured by the first reading of the day it was made for.
 
@@ -110,6 +145,27 @@ r AS (SELECT model_name, run_id, arg_min(mae, result_id) AS registered_mae FROM
 SELECT m.*, registered_mae, mae > registered_mae AS drifted FROM m LEFT JOIN r USING (model_name, run_id)
 """
 
+INTERVAL_CALIBRATION_SQL = """
+WITH p AS (SELECT DISTINCT ON (prediction_id) * FROM prediction_log),
+t AS (SELECT vehicle_id, "timestamp" AS at, arg_min(soh, reading_id) AS soh FROM telemetry
+      WHERE soh IS NOT NULL AND NOT isnan(soh) GROUP BY ALL),
+s AS (SELECT model_name, CAST(date_trunc('month', prediction_timestamp) AS DATE) AS month,
+        coalesce(CASE WHEN isnan(actual_soh) THEN NULL ELSE actual_soh END, t.soh) AS actual, predicted_soh,
+        CASE WHEN isnan(confidence_lower) THEN NULL ELSE confidence_lower END AS lo,
+        CASE WHEN isnan(confidence_upper) THEN NULL ELSE confidence_upper END AS hi
+      FROM p LEFT JOIN t ON t.vehicle_id = p.vehicle_id AND t.at = p.reading_timestamp),
+e AS (SELECT *, round(abs(predicted_soh - actual), 4) AS error FROM s WHERE actual IS NOT NULL),
+m AS (SELECT model_name, CAST(unnest(generate_series(min(month), max(month) + INTERVAL 1 MONTH, INTERVAL 1 MONTH)) AS DATE) AS month
+      FROM e GROUP BY model_name),
+w AS (SELECT m.model_name, m.month, list_sort(list(e.error)) AS errors FROM m JOIN e ON e.model_name = m.model_name AND e.month < m.month GROUP BY ALL),
+h AS (SELECT model_name, month, errors[CAST(ceil(len(errors) * 95 / 100) AS BIGINT)] AS half_width FROM w)
+SELECT m.model_name, m.month, count(e.error) AS scored, any_value(half_width) AS half_width,
+  100 * avg(CASE WHEN error <= half_width THEN 1.0 WHEN error > half_width THEN 0.0 END) AS coverage,
+  100 * avg(CASE WHEN lo IS NULL OR hi IS NULL OR error IS NULL THEN NULL WHEN actual BETWEEN lo AND hi THEN 1.0 ELSE 0.0 END) AS stated_coverage,
+  avg(hi - lo) AS stated_width
+FROM m LEFT JOIN h USING (model_name, month) LEFT JOIN e USING (model_name, month) GROUP BY m.model_name, m.month
+"""
+
 FORECAST_BACKTEST_SQL = CLEAN_CTE_SQL + """
 , p AS (SELECT DISTINCT ON (prediction_id) * FROM prediction_log),
 q AS (SELECT prediction_id, vehicle_id, model_name, predicted_soh, h AS horizon_days, prediction_timestamp + to_days(h) AS due

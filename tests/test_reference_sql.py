@@ -6,13 +6,14 @@ import os
 import duckdb
 import pytest
 
-from cellwatch.plans import anomalies, fleet, history, models, monitoring, planning, profile, quality, rollups, store
+from cellwatch.plans import anomalies, fleet, fleet_store, history, models, monitoring, planning, profile, quality, rollups, store
 
 TABLES = ["telemetry", "vehicle_profiles", "vehicle_regions", "model_results", "prediction_log", "score_requests"]
 
 CASES = [
     (monitoring.model_drift_report, monitoring.MODEL_DRIFT_REPORT_SQL),
     (monitoring.forecast_backtest, monitoring.FORECAST_BACKTEST_SQL),
+    (monitoring.interval_calibration, monitoring.INTERVAL_CALIBRATION_SQL),
     (planning.health_by_usage_cohort, planning.HEALTH_BY_USAGE_COHORT_SQL),
     (planning.replacement_plan, planning.REPLACEMENT_PLAN_SQL),
     (fleet.latest_snapshot_job, fleet.LATEST_SNAPSHOT_SQL),
@@ -105,6 +106,7 @@ STORE_CASES = [
     (monitoring.prediction_history_export, monitoring.PREDICTION_HISTORY_SQL),
     (planning.fleet_dashboard_report, planning.FLEET_DASHBOARD_REPORT_SQL),
     (rollups.telemetry_rollups, rollups.TELEMETRY_ROLLUPS_SQL),
+    (fleet_store.store_build, fleet_store.STORE_BUILD_SQL),
     (store.telemetry_ingest, store.TELEMETRY_INGEST_SQL),
     (store.store_statistics, store.STORE_STATISTICS_SQL),
     (store.retention_cleanup, store.RETENTION_CLEANUP_SQL),
@@ -161,6 +163,8 @@ def test_store_job_matches_reference_sql(spark, data_root, tmp_path, job, sql):
     kwargs = {}
     if "table" in params:
         kwargs["table"] = str(tmp_path / "table")
+    if "store" in params:
+        kwargs["store"] = str(tmp_path / "store")
     if "out_dir" in params:
         kwargs["out_dir"] = str(tmp_path / "out")
     data_dir = os.path.join(data_root, "sf0.01")

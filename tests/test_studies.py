@@ -6,11 +6,13 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from cellwatch.operators.anomalies import anomaly_feed
 from cellwatch.operators.history import holdout_split
 from cellwatch.operators.ingest import clean_rows
 from cellwatch.plans import studies
+from cellwatch.plans.dossier import vehicle_dossier
 from cellwatch.sources.store import open_store
-from cellwatch.sources.tables import read_table
+from cellwatch.sources.tables import load_readings, read_table
 
 QUICK = {"maxIter": 5}
 
@@ -59,3 +61,25 @@ def test_monthly_retraining(spark, small, tmp_path):
     assert sum(r.challenger_mae * r.readings for r in rows) < sum(r.baseline_mae * r.readings for r in rows)
     before = read_table(spark, small, "model_results").agg(F.max("run_id")).first()[0]
     assert open_store(spark, small, root).read("model_results").agg(F.max("run_id")).first()[0] == before + sum(r.promoted for r in rows)
+
+
+def test_type_transfer(spark, small):
+    rows = studies.type_transfer_study(spark, small, params=QUICK).collect()
+    by = {(r.vehicle_type, r.trained_on): r for r in rows}
+    for kind in {r.vehicle_type for r in rows}:
+        own, every, others = by.get((kind, "own")), by[kind, "all"], by[kind, "others"]
+        assert every.training_rows == others.training_rows + (own.training_rows if own else 0)
+        assert len({r.holdout_rows for r in (own or every, every, others)}) == 1 and not others.chosen
+        assert every.chosen == (own is None or every.mae <= own.mae) and (own is None or own.chosen != every.chosen)
+    assert all(r.rmse >= r.mae for r in rows)
+
+
+def test_dossiers_hold_one_row_per_vehicle(spark, small, tmp_path):
+    rows = {r.vehicle_id: r for r in vehicle_dossier(spark, small, out_dir=str(tmp_path / "dossiers")).collect()}
+    raw = read_table(spark, small, "telemetry")
+    assert rows.keys() == {r.vehicle_id for r in raw.select("vehicle_id").distinct().collect()}
+    assert sum(r.anomalies for r in rows.values()) == anomaly_feed(load_readings(spark, small)).count()
+    for kind in {r.vehicle_type for r in rows.values()}:
+        assert sum(r.type_gap or 0 for r in rows.values() if r.vehicle_type == kind) == pytest.approx(0, abs=1e-6)
+    history = spark.read.parquet(str(tmp_path / "dossiers" / "history"))
+    assert history.agg(F.sum("readings")).first()[0] == clean_rows(raw).count()
