@@ -3,7 +3,9 @@
 A passage that repeats across documents is found by the hashes of its windows of
 consecutive lines. The first occurrence stays; in later ones, every line that a
 repeated window covers goes. Prose is often stored with a whole paragraph or
-more in one physical line, so a line ends at a line break or a sentence end.
+more in one physical line, so a line ends at a line break or a sentence end, and
+long sentences are cut further at words picked by their letters. A passage of
+sixty words so nearly always holds three whole lines.
 """
 
 from __future__ import annotations
@@ -19,45 +21,67 @@ from pyspark.sql import functions as F
 from cellwatch.llm.text import read, saved
 
 WINDOW_LINES = 3
-SENTENCE_END = ". "
+LINE_ENDS = ("\n", ". ", "? ", "! ", "。", "？", "！")
+LONG_LINE = 16
+LEAST_PIECE = 8
+MIX = np.uint64(0x9E3779B97F4A7C15)
+
+
+def pieces(line: str) -> Iterator[str]:
+    """A long line cut behind words that their length and last letter pick, so that equal passages are soon cut alike wherever they stand."""
+    words, start = line.split(" "), 0
+    while (at := start + LEAST_PIECE - 1) < len(words) - 1:
+        while at < len(words) - 1 and (not words[at] or (len(words[at]) + (ord(words[at][-1]) | 32)) % 3):
+            at += 1
+        yield " ".join(words[start:at + 1]) + (" " if at < len(words) - 1 else "")
+        start = at + 1
+    if start < len(words):
+        yield " ".join(words[start:])
 
 
 def split_lines(text: str) -> list[str]:
     """The lines of a text with what ends them; joined they are the text."""
+    mark = "\x1e"
+    while mark in text:
+        mark += "\x1e"
+    for end in LINE_ENDS:
+        text = text.replace(end, end + mark)
     lines = []
-    for line in text.split("\n"):
-        *sentences, rest = line.split(SENTENCE_END)
-        lines += [sentence + SENTENCE_END for sentence in sentences]
-        lines.append(rest + "\n")
-    lines[-1] = lines[-1][:-1]
+    for line in text.split(mark):
+        if line.count(" ") > LONG_LINE:
+            lines += pieces(line)
+        else:
+            lines.append(line)
     return lines
 
 
-def windows(text: str) -> Iterator[tuple[int, int, int]]:
-    """(hash, first line, last line) of every window of three lines with words, or of all if there are fewer.
+def windows(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, first line and last line of every window of three lines with words, or of all such lines if there are fewer.
 
     White space around lines and letter case of A-Z do not count. Short lines
     count like long ones, so menus, lists and text without spaces are found too.
     """
-    lines = [(at, line.encode().lower().split()) for at, line in enumerate(split_lines(text))]
-    lines = [(at, words) for at, words in lines if words]
-    for k in range(max(1, len(lines) - WINDOW_LINES + 1) if lines else 0):
-        window = lines[k:k + WINDOW_LINES]
-        yield xxhash.xxh64_intdigest(b"\n".join(b" ".join(words) for _, words in window)), window[0][0], window[-1][0]
+    hashes, places = [], []
+    for at, line in enumerate(split_lines(text)):
+        if words := line.encode().lower().split():
+            hashes.append(xxhash.xxh64_intdigest(b" ".join(words)))
+            places.append(at)
+    lines, at = np.array(hashes, np.uint64), np.array(places, np.int32)
+    size = min(WINDOW_LINES, len(lines))
+    count = len(lines) - size + 1 if size else 0
+    codes = np.zeros(count, np.uint64)
+    for k in range(size):
+        codes = codes * MIX + lines[k:k + count]
+    return codes, at[:count], at[size - 1:] if size else at
 
 
 def _window_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        columns = [[], [], [], []]
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-            found = list(windows(text.as_py() or ""))
-            if doc_id is not None and found:
-                columns[0] += [doc_id] * len(found)
-                for column, values in zip(columns[1:], zip(*found)):
-                    column += values
-        codes = np.array(columns[1], np.uint64).view(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.int64()), pa.array(codes), *(pa.array(c, pa.int32()) for c in columns[2:])],
-                                         names=["doc_id", "code", "start", "stop"])
+        found = [windows(text.as_py() or "") if known else windows("") for text, known in zip(batch["text"], batch["doc_id"].is_valid().to_pylist())]
+        if found:
+            codes, start, stop = map(np.concatenate, zip(*found))
+            doc_ids = batch["doc_id"].take(pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found])))
+            yield pa.RecordBatch.from_arrays([doc_ids, pa.array(codes.view(np.int64)), pa.array(start), pa.array(stop)], names=["doc_id", "code", "start", "stop"])
 
 
 def _drop_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -73,7 +73,7 @@ def test_vantage_leaves_hold_every_near_pair():
 
 
 def test_repeated_lines(docs, rows):
-    seen, split = {}, {k: re.split(r"(?<=\n)|(?<=\. )", text or "") for k, text, *_ in rows}
+    seen, split = {}, {k: lines.split_lines(text or "") for k, text, *_ in rows}
     for k, parts in split.items():
         full = [n for n, part in enumerate(parts) if part.split()]
         for at in range(max(1, len(full) - 2) if full else 0):
