@@ -123,5 +123,6 @@ def mixed(docs: DataFrame) -> DataFrame:
     Rows that share a ``doc_id`` are all taken as often as the most wanted one.
     """
     copies = copies_to_take(docs).where("copies > 0").groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("taken_copies"))
-    return (docs.drop("copy").join(copies, F.col("doc_id") == F.col("taken_id"))
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("taken_copies")))).drop("taken_id", "taken_copies"))
+    # The caller's columns travel in a struct, so none of their names can clash.
+    rows = docs.drop("copy").select(F.struct("*").alias("row"))
+    return rows.join(copies, F.col("row.doc_id") == F.col("taken_id")).select("row.*", F.explode(F.sequence(F.lit(1), F.col("taken_copies"))).alias("copy"))

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from cellwatch.llm.text import read
 
 CONTEXT_CHARS = 40
+BLOCK_SPANS = 128
+SPAN = "struct<start:int,order:int,end:int,kind:string,score:double>"
 LEAST_SCORE = 0.5
 OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 # Characters of an IBAN after its first four, by country.
@@ -68,28 +70,29 @@ def _confirmed(kind: Kind, text: Column) -> Column:
 
 
 def _spans(kind: Kind, order: int) -> Column:
-    """Confirmed matches of one kind: the text between the matches tells where each of them stands."""
+    """Confirmed and scored matches of one kind: the text between the matches tells where each of them stands.
+
+    Spans are gathered in blocks, and only the characters close before a match are
+    carried along, so the work grows with the text and not with the square of its findings.
+    """
     hits, gaps = F.col(f"hits_{kind.name}"), F.split("text", kind.pattern, -1)
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,order:int,end:int,hit:string>>").alias("spans"))
+    none, near = F.array().cast(f"array<{SPAN}>"), F.lit(CONTEXT_CHARS)
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("tail"), none.alias("spans"), F.array().cast(f"array<array<{SPAN}>>").alias("blocks"))
 
     def step(state, pair):
         begin = state["at"] + F.length(pair["gap"])
         end = begin + F.length(pair["hit"])
-        span = F.struct(begin.alias("start"), F.lit(order).alias("order"), end.alias("end"), pair["hit"].alias("hit"))
-        spans = F.when(_confirmed(kind, pair["hit"]), F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
-        return F.struct(end.alias("at"), spans.alias("spans"))
+        before = F.right(F.concat(state["tail"], F.right(pair["gap"], near)), near)
+        score = F.lit(kind.score) + F.when(F.lower(before).rlike(kind.context), kind.bonus).otherwise(0.0)
+        span = F.struct(begin.alias("start"), F.lit(order).alias("order"), end.alias("end"), F.lit(kind.name).alias("kind"), score.alias("score"))
+        found, full = F.when(_confirmed(kind, pair["hit"]), F.array(span)).otherwise(none), F.size(state["spans"]) >= BLOCK_SPANS
+        return F.struct(end.alias("at"), F.right(F.concat(before, pair["hit"]), near).alias("tail"),
+                        F.when(full, found).otherwise(F.concat(state["spans"], found)).alias("spans"),
+                        F.when(full, F.concat(state["blocks"], F.array(state["spans"]))).otherwise(state["blocks"]).alias("blocks"))
 
     pairs = F.zip_with(hits, F.slice(gaps, 1, F.size(hits)), lambda hit, gap: F.struct(hit.alias("hit"), gap.alias("gap")))
-    placed = F.aggregate(pairs, start, step, lambda state: state["spans"])
-
-    def scored(span):
-        before = F.lower(F.substring(F.col("text"), F.greatest(span["start"] - CONTEXT_CHARS + 1, F.lit(1)), F.least(span["start"], F.lit(CONTEXT_CHARS))))
-        score = F.lit(kind.score) + F.when(before.rlike(kind.context), kind.bonus).otherwise(0.0)
-        return F.struct(span["start"].alias("start"), span["order"].alias("order"), span["end"].alias("end"),
-                        F.lit(kind.name).alias("kind"), score.alias("score"))
-
-    return F.when(F.size(hits) > 0, F.transform(placed, scored)).otherwise(
-        F.array().cast("array<struct<start:int,order:int,end:int,kind:string,score:double>>"))
+    placed = F.aggregate(pairs, start, step, lambda state: F.flatten(F.concat(state["blocks"], F.array(state["spans"]))))
+    return F.when(F.size(hits) > 0, placed).otherwise(none)
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
@@ -101,15 +104,17 @@ def personal_data(docs: DataFrame) -> DataFrame:
     findings of the other kinds that score ``LEAST_SCORE`` and do not overlap
     them. Null texts count as empty. Both columns replace existing ones.
     """
-    docs = docs.drop("base_spans", "spans").withColumn("text", F.coalesce("text", F.lit("")))
-    found = docs.select("*", *[F.regexp_extract_all("text", F.lit(k.pattern), F.lit(0)).alias(f"hits_{k.name}") for k in KINDS])
+    text = F.coalesce("text", F.lit(""))
+    rows = docs.drop("base_spans", "spans").withColumn("text", text)
+    # The caller's columns travel in a struct, so none of their names can clash.
+    found = rows.select(F.struct("*").alias("row"), "text").select("*", *[F.regexp_extract_all("text", F.lit(k.pattern), F.lit(0)).alias(f"hits_{k.name}") for k in KINDS])
     found = found.select("*", *[_spans(k, n).alias(f"spans_{k.name}") for n, k in enumerate(KINDS)])
     base = F.sort_array(F.concat(*[f"spans_{k.name}" for k in KINDS[:BASE]]))
     more = reduce(F.concat, [F.col(f"spans_{k.name}") for k in KINDS[BASE:]])
-    placed = found.select(*docs.columns, base.alias("base_spans"), more.alias("more"))
+    placed = found.select("row", base.alias("base_spans"), more.alias("more"))
     fresh = F.filter("more", lambda span: (span["score"] >= LEAST_SCORE) & ~F.exists(
         "base_spans", lambda known: (known["start"] < span["end"]) & (span["start"] < known["end"])))
-    return placed.select(*docs.columns, "base_spans", F.sort_array(F.concat("base_spans", fresh)).alias("spans"))
+    return placed.select("row.*", "base_spans", F.sort_array(F.concat("base_spans", fresh)).alias("spans"))
 
 
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
