@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,12 +31,13 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 def pieces(line: str) -> Iterator[str]:
     """A long line cut behind words that their length and last letter pick, so that equal passages are soon cut alike wherever they stand."""
     words, start = line.split(" "), 0
-    while (at := start + LEAST_PIECE - 1) < len(words) - 1:
-        while at < len(words) - 1 and (not words[at] or (len(words[at]) + (ord(words[at][-1]) | 32)) % 3):
+    last = len(words) - 1
+    while (at := start + LEAST_PIECE - 1) < last:
+        while at < last and (not (word := words[at]) or (len(word) + (ord(word[-1]) | 32)) % 3):
             at += 1
-        yield " ".join(words[start:at + 1]) + (" " if at < len(words) - 1 else "")
+        yield " ".join(words[start:at + 1]) + (" " if at < last else "")
         start = at + 1
-    if start < len(words):
+    if start <= last:
         yield " ".join(words[start:])
 
 
@@ -44,11 +46,11 @@ def split_lines(text: str) -> list[str]:
     mark = "\x1e"
     while mark in text:
         mark += "\x1e"
-    for end in LINE_ENDS:
+    for end in LINE_ENDS if not text.isascii() else LINE_ENDS[:4]:
         text = text.replace(end, end + mark)
     lines = []
     for line in text.split(mark):
-        if line.count(" ") > LONG_LINE:
+        if len(line) > LONG_LINE and line.count(" ") > LONG_LINE:
             lines += pieces(line)
         else:
             lines.append(line)
@@ -61,10 +63,10 @@ def windows(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     White space around lines and letter case of A-Z do not count. Short lines
     count like long ones, so menus, lists and text without spaces are found too.
     """
-    hashes, places = [], []
+    hashes, places, digest = [], [], xxhash.xxh64_intdigest
     for at, line in enumerate(split_lines(text)):
         if words := line.encode().lower().split():
-            hashes.append(xxhash.xxh64_intdigest(b" ".join(words)))
+            hashes.append(digest(b" ".join(words)))
             places.append(at)
     lines, at = np.array(hashes, np.uint64), np.array(places, np.int32)
     size = min(WINDOW_LINES, len(lines))
@@ -75,27 +77,36 @@ def windows(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return codes, at[:count], at[size - 1:] if size else at
 
 
+def repeats(codes: np.ndarray) -> np.ndarray:
+    """True for windows that occur earlier in the same text."""
+    again = np.ones(len(codes), bool)
+    again[np.unique(codes, return_index=True)[1]] = False
+    return again
+
+
 def _window_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [windows(text.as_py() or "") if known else windows("") for text, known in zip(batch["text"], batch["doc_id"].is_valid().to_pylist())]
         if found:
             codes, start, stop = map(np.concatenate, zip(*found))
+            again = np.concatenate([repeats(f[0]) for f in found])
             doc_ids = batch["doc_id"].take(pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found])))
-            yield pa.RecordBatch.from_arrays([doc_ids, pa.array(codes.view(np.int64)), pa.array(start), pa.array(stop)], names=["doc_id", "code", "start", "stop"])
+            yield pa.RecordBatch.from_arrays([doc_ids, pa.array(codes.view(np.int64)), pa.array(start), pa.array(stop), pa.array(again)],
+                                             names=["doc_id", "code", "start", "stop", "again"])
 
 
 def _drop_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Take the covered lines out of ``text``."""
+    """Take the covered lines out of ``text``; texts without any are not looked into."""
     for batch in batches:
-        at = batch.schema.get_field_index("text")
-        texts, counts = batch["text"].to_pylist(), []
-        for k, spans in enumerate(batch["covered"].to_pylist()):
-            covered = {line for span in spans or () for line in range(span["start"], span["stop"] + 1)}
-            counts.append(len(covered))
-            if covered:
-                texts[k] = "".join(line for n, line in enumerate(split_lines(texts[k] or "")) if n not in covered)
-        columns = [pa.array(texts, column.type) if k == at else column for k, column in enumerate(batch.columns[:-1])]
-        yield pa.RecordBatch.from_arrays([*columns, pa.array(counts, pa.int64())], names=[*batch.schema.names[:-1], "removed_lines"])
+        at, cut, counts = batch.schema.get_field_index("text"), [], np.zeros(len(batch), np.int64)
+        touched = batch["covered"].is_valid()
+        for k in np.flatnonzero(touched.to_numpy(zero_copy_only=False)).tolist():
+            covered = {line for span in batch["covered"][k].as_py() for line in range(span["start"], span["stop"] + 1)}
+            text, counts[k] = batch["text"][k].as_py(), len(covered)
+            cut.append(text and "".join(line for n, line in enumerate(split_lines(text)) if n not in covered))
+        columns = batch.columns[:-1]
+        columns[at] = pc.replace_with_mask(columns[at], touched, pa.array(cut, columns[at].type))
+        yield pa.RecordBatch.from_arrays([*columns, pa.array(counts)], names=[*batch.schema.names[:-1], "removed_lines"])
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -103,16 +114,15 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
 
     Of equal windows, the one in the smallest ``doc_id``, there the first, stays.
     Null texts stay null, and rows with a null ``doc_id`` stay as they are. Rows
-    that share a ``doc_id`` lose the same lines. Existing columns named
+    that share a ``doc_id`` each keep their first, and lose the same lines. Existing columns named
     ``covered`` or ``removed_lines`` are replaced.
     """
     docs = docs.drop("covered", "removed_lines")
     found = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        _window_batches, "doc_id long, code long, start int, stop int")
-    place = F.struct("doc_id", "start")
-    repeated = saved(found.groupBy("code").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-                     .where("first != last").select("code", "first"))
-    later = found.join(repeated, "code").where(place != F.col("first"))
+        _window_batches, "doc_id long, code long, start int, stop int, again boolean")
+    repeated = saved(found.groupBy("code").agg(F.min("doc_id").alias("first"), F.count("*").alias("times"))
+                     .where("times > 1").select("code", "first"))
+    later = found.join(repeated, "code").where("again or doc_id != first")
     covered = later.groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("covered"))
     joined = docs.join(covered, "doc_id", "left").select(*docs.columns, "covered")
     types = ", ".join([f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema] + ["removed_lines long"])
