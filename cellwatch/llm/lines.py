@@ -5,7 +5,8 @@ consecutive lines. The first occurrence stays; in later ones, every line that a
 repeated window covers goes. Prose is often stored with a whole paragraph or
 more in one physical line, so a line ends at a line break or a sentence end, and
 long sentences are cut further at words picked by their letters. A passage of
-sixty words so nearly always holds three whole lines.
+sixty words so mostly holds three whole lines, though one without any sentence end
+may not.
 """
 
 from __future__ import annotations
