@@ -35,9 +35,8 @@ def measured(docs: DataFrame) -> DataFrame:
     """``docs`` without ``text``, with its measures.
 
     Words stand between ASCII white space. ``n_repeat_words`` counts the words
-    in three-word windows that occur twice or more. Each window becomes one
-    number, its hash above its position, so a plain sort of numbers makes equal
-    windows neighbours and shows where they stand. Null texts have no words.
+    in three-word windows that occur twice or more. Sorting the windows by their
+    64-bit hashes makes equal ones neighbours. Null texts have no words.
     """
     names = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words"]
     kept = [c for c in docs.columns if c not in ("text", *names)]
@@ -50,12 +49,10 @@ def measured(docs: DataFrame) -> DataFrame:
         *kept, F.size("words").cast("long").alias("n_words"), F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         "n_symbols", F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.expr("length(bin(size(words)))").alias("bits"),
-        F.expr("""sort_array(transform(slice(words, 1, greatest(size(words) - 2, 0)), (word, at) -> coalesce(
-            shiftleft(xxhash64(word, get(words, at + 1), get(words, at + 2)), length(bin(size(words)))) | at, 0L)))""").alias("codes"))
+        F.expr("""sort_array(transform(slice(words, 1, greatest(size(words) - 2, 0)), (word, at) ->
+            named_struct('hash', xxhash64(word, get(words, at + 1), get(words, at + 2)), 'at', bigint(at))))""").alias("codes"))
     places = F.expr("""sort_array(transform(filter(codes, (code, at) ->
-        shiftright(code, bits) = shiftright(get(codes, at - 1), bits) or shiftright(code, bits) = shiftright(get(codes, at + 1), bits)),
-        code -> code & (shiftleft(1L, bits) - 1)))""")
+        code.hash = get(codes, at - 1).hash or code.hash = get(codes, at + 1).hash), code -> code.at))""")
     covered = F.expr("""aggregate(places, named_struct('end', 0L, 'total', 0L), (state, place) ->
         named_struct('end', place + 3, 'total', state.total + place + 3 - greatest(state.end, place)), state -> state.total)""")
     return coded.withColumn("places", places).select(*kept, *names[:-1], covered.alias(names[-1]))
