@@ -2,7 +2,8 @@
 
 For each word the automaton gives the longest run ending there that also stands
 in a licence text (matching statistics). Long runs are chained in order into the
-part of the template that the document covers.
+part of the template that the document covers. Short phrases and statements are
+sequences of the same automaton and count where they stand whole.
 """
 
 from __future__ import annotations
@@ -79,9 +80,13 @@ MATCHES = ("doc_id long, n_words long, n_base long, first_word long, last_word l
 
 
 class SuffixAutomaton:
-    """All runs of words of several sequences; each state keeps where its run first ends in every sequence."""
+    """All runs of words of several sequences.
 
-    def __init__(self, sequences: list[list[int]]):
+    Each state keeps where its run first ends in every sequence, and which of the
+    sequences named in ``short`` its run ends with.
+    """
+
+    def __init__(self, sequences: list[list[int]], short: range):
         self.next, self.link, self.length, self.ends = [{}], [-1], [0], [{}]
         for name, sequence in enumerate(sequences):
             last = 0
@@ -92,6 +97,14 @@ class SuffixAutomaton:
             for name, end in self.ends[state].items():
                 above = self.ends[self.link[state]]
                 above[name] = min(end, above.get(name, end))
+        self.whole = [[] for _ in self.next]
+        for name in short:
+            state = 0
+            for symbol in sequences[name]:
+                state = self.next[state][symbol]
+            self.whole[state].append((len(sequences[name]), name))
+        for state in sorted(range(1, len(self.next)), key=lambda s: self.length[s]):
+            self.whole[state] += self.whole[self.link[state]]
 
     def _state(self, length: int, following: dict, link: int) -> int:
         self.next.append(following)
@@ -123,8 +136,14 @@ class SuffixAutomaton:
             self.link[new] = self._split(last, symbol)
         return new
 
-    def runs(self, words: list[int]) -> Iterator[tuple[int, int, dict]]:
-        """(end, length, ends by sequence) of each longest matching run that the next word doesn't extend."""
+    def matches(self, words: list[int]) -> tuple[list[tuple[int, int, dict]], list[tuple[int, int]]]:
+        """What of the sequences stands in ``words``.
+
+        First (end, length, ends by sequence) of each run of ``LEAST_RUN`` words or
+        more that the next word doesn't extend, then (end, sequence) of each short
+        sequence that stands there whole.
+        """
+        runs, found = [], []
         state, length = 0, 0
         for at, word in enumerate(words):
             before = state, length
@@ -133,10 +152,12 @@ class SuffixAutomaton:
                 length = self.length[state]
             state = self.next[state].get(word, 0)
             length = length + 1 if state else 0
-            if before[1] and length <= before[1]:
-                yield at, before[1], self.ends[before[0]]
-        if length:
-            yield len(words), length, self.ends[state]
+            if before[1] >= LEAST_RUN and length <= before[1]:
+                runs.append((at, before[1], self.ends[before[0]]))
+            found += [(at + 1, name) for size, name in self.whole[state] if size <= length]
+        if length >= LEAST_RUN:
+            runs.append((len(words), length, self.ends[state]))
+        return runs, found
 
 
 def chain(runs: list[tuple[int, int, int]], slack: int) -> tuple[int, int, int]:
@@ -158,49 +179,43 @@ def chain(runs: list[tuple[int, int, int]], slack: int) -> tuple[int, int, int]:
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = [*TEMPLATES, *(label for label, _ in PASSAGES)]
+    names = [*TEMPLATES, *(label for label, _ in PASSAGES), *PHRASES.values(), *STATEMENTS.values()]
+    long = len(TEMPLATES) + len(PASSAGES)
     flat, offsets = plain_words(pa.array([*TEMPLATES.values(), *(text for _, text in PASSAGES), *PHRASES, *STATEMENTS]))
     vocabulary = flat.unique()
-    sequences = [codes.tolist() for codes in np.split(codes_of(flat, vocabulary), offsets[1:-1])]
-    templates = sequences[:len(names)]
-    phrases = list(zip([*PHRASES.values(), *STATEMENTS.values()], sequences[len(names):]))
-    automaton = SuffixAutomaton(templates)
+    templates = [codes.tolist() for codes in np.split(codes_of(flat, vocabulary), offsets[1:-1])]
+    automaton = SuffixAutomaton(templates, range(long, len(templates)))
+    neighbours = np.zeros((len(vocabulary) + 1, len(vocabulary) + 1), bool)
+    for template in templates:
+        neighbours[template[:-1], template[1:]] = True
     for batch in batches:
         flat, offsets = plain_words(batch["text"])
         codes = codes_of(flat, vocabulary)
         rows = [{"doc_id": i, "n_words": int(b - a), "n_base": 0, "base_labels": set(), "labels": set(), "score": 0.0, "spans": []}
                 for i, a, b in zip(batch["doc_id"].to_pylist(), offsets, offsets[1:])]
-
-        def document(word):
-            return int(np.searchsorted(offsets, word, side="right")) - 1
-
-        for number, (label, phrase) in enumerate(phrases):
-            places = np.flatnonzero(codes[:max(0, len(codes) - len(phrase) + 1)] == phrase[0])
-            for k, word in enumerate(phrase):
-                places = places[codes[places + k] == word]
-            for place in places.tolist():
-                d = document(place)
-                if place + len(phrase) <= offsets[d + 1]:
-                    row, start = rows[d], int(place - offsets[d])
-                    if number < len(PHRASES):
-                        row["n_base"] += 1
-                        row["first_word"] = min(row.get("first_word", start), start)
-                        row["last_word"] = max(row.get("last_word", start), start)
-                        row["base_labels"].add(label)
-                    row["labels"].add(label)
-                    row["score"] = 1.0
-                    row["spans"].append((start, start + len(phrase), label))
-        known = np.concatenate([[0], (codes > 0).astype(np.int8), [0]])
-        begins, ends = np.flatnonzero(np.diff(known) == 1), np.flatnonzero(np.diff(known) == -1)
-        long = ends - begins >= LEAST_RUN
+        # Only stretches of one text in which every two neighbours are neighbours in a template can hold a match.
+        joined = np.zeros(len(codes) + 1, np.int8)
+        joined[1:-1] = neighbours[codes[:-1], codes[1:]]
+        joined[offsets] = 0
+        begins, ends = np.flatnonzero(np.diff(joined) == 1), np.flatnonzero(np.diff(joined) == -1) + 1
         matches = {}
-        for a, b in zip(begins[long].tolist(), ends[long].tolist()):
-            for d in range(document(a), document(b - 1) + 1):
-                low, high = max(a, int(offsets[d])), min(b, int(offsets[d + 1]))
-                for end, length, places in automaton.runs(codes[low:high].tolist()):
-                    if length >= LEAST_RUN:
-                        for k, at in places.items():
-                            matches.setdefault((d, k), []).append((low - int(offsets[d]) + end, length, at))
+        for a, b, d in zip(begins.tolist(), ends.tolist(), (np.searchsorted(offsets, begins, side="right") - 1).tolist()):
+            row, first = rows[d], a - int(offsets[d])
+            runs, found = automaton.matches(codes[a:b].tolist())
+            for end, length, places in runs:
+                for k, at in places.items():
+                    if k < long:
+                        matches.setdefault((d, k), []).append((first + end, length, at))
+            for end, k in found:
+                start = first + end - len(templates[k])
+                if k < long + len(PHRASES):
+                    row["n_base"] += 1
+                    row["first_word"] = min(row.get("first_word", start), start)
+                    row["last_word"] = max(row.get("last_word", start), start)
+                    row["base_labels"].add(names[k])
+                row["labels"].add(names[k])
+                row["score"] = 1.0
+                row["spans"].append((start, first + end, names[k]))
         for (d, k), runs in matches.items():
             covered, start, end = chain(runs, len(templates[k]) // 4)
             share = min(1.0, covered / len(templates[k]))

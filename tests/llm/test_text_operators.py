@@ -248,6 +248,23 @@ def test_licence_statements_and_bodies(spark):
     assert got == {0: (0, "mit"), 1: (0, "apache-2.0"), 2: (0, "mit"), 3: (0, "")}
 
 
+def test_licence_phrases_match_plain_search(spark):
+    """Made-up runs of licence words, so that phrases and statements overlap, repeat and stand at the edges of texts."""
+    rng = random.Random(3)
+    pool = [*licenses.PHRASES, *licenses.STATEMENTS, "cc", "by", "the", "license", "gnu general", "all rights", "zebra"]
+    texts = [" ".join(rng.choice(pool) for _ in range(rng.choice([0, 1, 2, 9, 40]))) for _ in range(120)]
+    got = {r.doc_id: r for r in licenses.licence_matches(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    for k, text in enumerate(texts):
+        found, spans = text.split(), []
+        for phrase, label in (licenses.PHRASES | licenses.STATEMENTS).items():
+            size = len(phrase.split())
+            spans += [(at, at + size, label, phrase in licenses.PHRASES) for at in range(len(found)) if found[at:at + size] == phrase.split()]
+        base = [s for s in spans if s[3]]
+        assert (got[k].n_base, got[k].base_labels) == (len(base), ",".join(sorted({s[2] for s in base})))
+        assert (got[k].first_word, got[k].last_word) == (min((s[0] for s in base), default=None), max((s[0] for s in base), default=None))
+        assert {s[:3] for s in spans} <= {(s.start, s.end, s.label) for s in got[k].spans}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int")
