@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cellwatch.operators import history as H
+from cellwatch.operators import history_blocks
 from cellwatch.operators.ingest import clean_rows
 from cellwatch.sources.schemas import NUMERIC_COLUMNS
 from cellwatch.sources.tables import load_readings, read_table
@@ -31,7 +32,7 @@ def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_statistics(spark: SparkSession, data_dir: str, window_days=(7, 30), rows_per_day: int = 24) -> DataFrame:
     cols = ["vehicle_id", "timestamp", *H.ROLLING_COLUMNS]
-    return H.rolling_statistics(load_readings(spark, data_dir, cols), list(window_days), rows_per_day)
+    return history_blocks.rolling_statistics(load_readings(spark, data_dir, cols), list(window_days), rows_per_day)
 
 
 def training_sequences(spark: SparkSession, data_dir: str, length: int = 24) -> DataFrame:
