@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellwatch.functions.columns import round_half_up
 from cellwatch.operators.forecast import DAILY_LOSS, FLOOR
-from cellwatch.operators.ingest import clean_rows
+from cellwatch.operators.ingest import valid_rows
 from cellwatch.operators.ordering import value_ranks
-from cellwatch.operators.sequence import carry_backward, with_positions
 from cellwatch.plans.fleet_store import dedup_predictions
 from cellwatch.session import job_dir
 from cellwatch.sources.sinks import write_csv
@@ -20,7 +19,6 @@ from cellwatch.sources.tables import CLEAN_CTE_SQL, load_unique_predictions, nul
 
 HORIZONS = (7, 14, 30, 60, 90)
 BAND = 2.0
-QUESTION_TIE = -(1 << 62)   # questions sort before readings taken at the same instant
 
 
 def with_actual(predictions: DataFrame, telemetry: DataFrame) -> DataFrame:
@@ -86,16 +84,21 @@ def interval_calibration(spark: SparkSession, data_dir: str, level: float = 95.0
 def backtest(predictions: DataFrame, readings: DataFrame, horizons: Sequence[int] = HORIZONS) -> DataFrame:
     """Error per model and horizon of the linear forecast, measured by the first reading of the day it was made for.
 
-    Forecast times and readings form one ordered stream per vehicle, and the next
-    reading is carried back to each forecast, so none is paired with many readings.
+    Forecast times and readings are ordered per vehicle and calendar day, and the next
+    reading is carried back to each forecast, so none is paired with many readings. The
+    first reading of the following day stands in each day too. Copies of a reading are equal and change nothing.
     """
-    asked = predictions.select("*", F.posexplode(F.array(*[F.lit(h) for h in horizons])).alias("k", "horizon_days")).select(
+    asked = predictions.select("*", F.explode(F.array(*[F.lit(h) for h in horizons])).alias("horizon_days")).select(
         "vehicle_id", "model_name", "predicted_soh", "horizon_days",
-        F.timestamp_add("DAY", F.col("horizon_days"), F.col("prediction_timestamp")).alias("timestamp"),
-        (F.col("prediction_id") * len(horizons) + F.col("k") + F.lit(QUESTION_TIE)).alias("reading_id"))
-    measured = readings.where("soh is not null").select(
-        "vehicle_id", "timestamp", "reading_id", F.struct(F.col("timestamp").alias("at"), "soh").alias("next"))
-    found = carry_backward(with_positions(asked.unionByName(measured, allowMissingColumns=True)), ["next"]).where("horizon_days is not null")
+        F.timestamp_add("DAY", F.col("horizon_days"), F.col("prediction_timestamp")).alias("timestamp")).withColumn("day", F.to_date("timestamp"))
+    measured = readings.where("soh is not null").select("vehicle_id", F.to_date("timestamp").alias("day"), "timestamp", "reading_id", "soh")
+    firsts = measured.groupBy("vehicle_id", "day").agg(F.min(F.struct("timestamp", "reading_id", "soh")).alias("first")).select(
+        "vehicle_id", F.date_sub("day", 1).alias("day"), "first.*")
+    known = measured.unionByName(firsts).withColumn("next", F.struct(F.col("timestamp").alias("at"), "soh")).drop("soh")
+    # From the latest time back; forecasts have no reading_id and so come after the readings of the same instant.
+    back = Window.partitionBy("vehicle_id", "day").orderBy(F.desc("timestamp"), F.desc_nulls_last("reading_id")).rowsBetween(Window.unboundedPreceding, 0)
+    found = asked.unionByName(known, allowMissingColumns=True).withColumn("next_filled", F.last("next", ignorenulls=True).over(back)).where(
+        "horizon_days is not null")
     in_time = F.col("next_filled.at") < F.timestamp_add("DAY", F.lit(1), F.col("timestamp"))
     scored = found.withColumn("measured", F.when(in_time, F.col("next_filled.soh")))
     forecast = F.greatest(F.lit(FLOOR), F.col("predicted_soh") - DAILY_LOSS * F.col("horizon_days"))
@@ -108,7 +111,7 @@ def backtest(predictions: DataFrame, readings: DataFrame, horizons: Sequence[int
 
 def forecast_backtest(spark: SparkSession, data_dir: str, horizons: Sequence[int] = HORIZONS) -> DataFrame:
     """Past health forecasts against what the batteries later measured."""
-    return backtest(load_unique_predictions(spark, data_dir), clean_rows(read_table(spark, data_dir, "telemetry")), horizons)
+    return backtest(load_unique_predictions(spark, data_dir), valid_rows(read_table(spark, data_dir, "telemetry")), horizons)
 
 
 def prediction_history_export(spark: SparkSession, data_dir: str, vehicle_ids: Sequence[str] = (), model_names: Sequence[str] = (),
