@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellwatch.plans.store import telemetry_ingest
@@ -36,16 +36,27 @@ def daily_partials(readings: DataFrame) -> DataFrame:
 
 
 def rollup(partials: DataFrame, frequency: str) -> DataFrame:
-    """One row per vehicle and period from its first to its last, empty periods included."""
+    """One row per vehicle and period from its first to its last, empty periods included.
+
+    ``partials`` that are dealt to tasks by vehicle are not moved again. A vehicle has
+    one partial result per day and batch, however many readings it sends.
+    """
     start = F.col("day") if frequency == "day" else F.trunc("day", frequency)
     merged = partials.groupBy("vehicle_id", start.alias("period_start")).agg(
         F.sum("readings").alias("readings"), *[F.try_divide(F.sum(f"sum_{c}"), F.sum(f"count_{c}")).alias(c) for c in MEANS],
         F.sum("sum_energy_consumed").alias("energy_consumed"), *[F.max(c)["value"].alias(c) for c in LAST], *[F.min(c)["value"].alias(c) for c in FIRST])
-    periods = merged.groupBy("vehicle_id").agg(F.min("period_start").alias("a"), F.max("period_start").alias("b")).select(
-        "vehicle_id", F.explode(F.sequence("a", "b", F.expr(f"interval 1 {frequency}"))).alias("period_start"))
-    return periods.join(merged, ["vehicle_id", "period_start"], "left").select(
-        "vehicle_id", "period_start", F.coalesce("readings", F.lit(0)).cast("long").alias("readings"), *MEANS,
-        F.coalesce("energy_consumed", F.lit(0.0)).alias("energy_consumed"), *LAST, *FIRST)
+    following = F.lead("period_start").over(Window.partitionBy("vehicle_id").orderBy("period_start"))
+    until_next = F.sequence("period_start", "following", F.expr(f"interval 1 {frequency}"))
+    covered = F.when(F.col("following").isNull(), F.array("period_start")).otherwise(F.slice(until_next, 1, F.size(until_next) - 1))
+    periods = merged.withColumn("following", following).select("*", F.explode(covered).alias("period"))
+
+    def own(c: str) -> Column:
+        return F.when(F.col("period") == F.col("period_start"), F.col(c))
+
+    return periods.select(
+        "vehicle_id", F.col("period").alias("period_start"), F.coalesce(own("readings"), F.lit(0)).cast("long").alias("readings"),
+        *[own(c).alias(c) for c in MEANS], F.coalesce(own("energy_consumed"), F.lit(0.0)).alias("energy_consumed"),
+        *[own(c).alias(c) for c in [*LAST, *FIRST]])
 
 
 def telemetry_rollups(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
@@ -61,12 +72,13 @@ def telemetry_rollups(spark: SparkSession, data_dir: str, table: str | None = No
     for part in list_dirs(spark, root, "part="):
         if os.path.basename(part) not in done:
             append_part(spark, daily_partials(spark.read.schema(TELEMETRY).parquet(part)), partial_root, name=os.path.basename(part))
-    partials = read_parts(spark, partial_root)
+    partials = read_parts(spark, partial_root).repartition("vehicle_id").persist()
     out = None
     for frequency in FREQUENCIES:
         write_version(spark, rollup(partials, frequency), f"{root}_{frequency}")
         rows = read_current(spark, f"{root}_{frequency}").select(F.lit(frequency).alias("frequency"), "*")
         out = rows if out is None else out.unionByName(rows)
+    partials.unpersist()
     return out
 
 
