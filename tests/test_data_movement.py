@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import gzip
+import os
 
 from cellwatch.plans.monitoring import backtest
 from cellwatch.plans.rollups import daily_partials, rollup
+from cellwatch.plans.store import telemetry_export
 from cellwatch.sources.schemas import TELEMETRY
 
 
@@ -39,3 +43,13 @@ def test_rollup_fills_empty_periods_without_a_join(spark):
     assert "Join" not in plan(out)
     assert [(str(r.period_start), r.readings, r.soh, r.energy_consumed) for r in out.orderBy("period_start").collect()] == [
         ("2025-01-01", 2, 85.0, 2.0), ("2025-02-01", 0, None, 0.0), ("2025-03-01", 0, None, 0.0), ("2025-04-01", 1, 70.0, 1.0)]
+
+
+def test_exported_text_is_compressed_unless_asked_otherwise(spark, tmp_path):
+    row = {"reading_id": 1, "vehicle_id": "a", "timestamp": at("2025-01-31 10:00:00"), "created_at": at("2025-01-31 10:00:00")}
+    spark.createDataFrame([tuple(row.get(f.name) for f in TELEMETRY.fields)], TELEMETRY).write.parquet(str(tmp_path / "telemetry.parquet"))
+    telemetry_export(spark, str(tmp_path), out_dir=str(tmp_path / "small"))
+    telemetry_export(spark, str(tmp_path), out_dir=str(tmp_path / "plain"), compression="none")
+    for kind in ("csv", "json"):
+        packed, plain = (glob.glob(os.path.join(tmp_path, folder, kind, "part-*")) for folder in ("small", "plain"))
+        assert [gzip.open(f, "rt").read() for f in packed] == [open(f).read() for f in plain]
