@@ -26,20 +26,23 @@ WINDOW_LINES = 3
 LINE_ENDS = ("\n", ". ", "? ", "! ", "。", "？", "！")
 LONG_LINE = 16
 LEAST_PIECE = 8
+WHITE_SPACE = " \t\n\r\x0b\f"
+UNEVEN_GAPS = ("  ", "\t", "\r", "\x0b", "\f")
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def pieces(line: str) -> Iterator[str]:
+def pieces(line: str) -> list[str]:
     """A long line cut behind words that their length and last letter pick, so that equal passages are soon cut alike wherever they stand."""
-    words, start = line.split(" "), 0
+    words, start, found = line.split(" "), 0, []
     last = len(words) - 1
     while (at := start + LEAST_PIECE - 1) < last:
         while at < last and (not (word := words[at]) or (len(word) + (ord(word[-1]) | 32)) % 3):
             at += 1
-        yield " ".join(words[start:at + 1]) + (" " if at < last else "")
+        found.append(" ".join(words[start:at + 1]) + (" " if at < last else ""))
         start = at + 1
     if start <= last:
-        yield " ".join(words[start:])
+        found.append(" ".join(words[start:]))
+    return found
 
 
 def split_lines(text: str) -> list[str]:
@@ -61,13 +64,16 @@ def split_lines(text: str) -> list[str]:
 def windows(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, first line and last line of every window of three lines with words, or of all such lines if there are fewer.
 
-    White space around lines and letter case of A-Z do not count. Short lines
+    White space around words and letter case of A-Z do not count. Short lines
     count like long ones, so menus, lists and text without spaces are found too.
     """
     hashes, places, digest = [], [], xxhash.xxh64_intdigest
+    # Lines are cut alike in either case, so the text is lower-cased once. Where single spaces part all words, a line needs only its ends stripped.
+    text = text.lower() if text.isascii() else text.encode().lower().decode()
+    even = not any(gap in text for gap in UNEVEN_GAPS)
     for at, line in enumerate(split_lines(text)):
-        if words := line.encode().lower().split():
-            hashes.append(digest(b" ".join(words)))
+        if line := line.strip(WHITE_SPACE):
+            hashes.append(digest(line if even else b" ".join(line.encode().split())))
             places.append(at)
     lines, at = np.array(hashes, np.uint64), np.array(places, np.int32)
     size = min(WINDOW_LINES, len(lines))
@@ -80,6 +86,8 @@ def windows(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def repeats(codes: np.ndarray) -> np.ndarray:
     """True for windows that occur earlier in the same text."""
+    if len(set(codes.tolist())) == len(codes):
+        return np.zeros(len(codes), bool)
     again = np.ones(len(codes), bool)
     again[np.unique(codes, return_index=True)[1]] = False
     return again

@@ -28,6 +28,15 @@ def test_lines_joined_are_the_text():
         assert "".join(lines.split_lines(text)) == text
 
 
+def test_windows_ignore_spacing_and_case():
+    text = "Open the É door. then wait here? Now go on\nand close it. last line"
+    spread = text.replace(" the ", " \t THE  ").replace(" go ", "\x0b gO\r ").replace("\n", " \n ").replace("last", "  LAST")
+    codes = lines.windows(text)[0].tolist()
+    assert len(codes) == 3 and lines.windows(spread)[0].tolist() == codes
+    assert lines.windows(text.replace("É", "é"))[0][0] != codes[0]
+    assert lines.repeats(lines.windows("a\nb\nc\n" * 2)[0]).tolist() == [False, False, False, True]
+
+
 def test_work_grows_with_the_findings(spark):
     def seconds(n):
         docs = spark.createDataFrame([(1, "host 10.0.0.1 up\n" * n)], "doc_id long, text string")
